@@ -59,7 +59,7 @@ def winner_order() -> list[Column]:
 
 def batch_winners(records: DataFrame, keys=KEY, columns=ORDER_COLUMNS) -> DataFrame:
     """One row per key: the record with the greatest ts, ties to the later arrival."""
-    cols = list(dict.fromkeys([*keys, *columns]))
+    cols = list(dict.fromkeys([*columns, *keys]))
     slim = records.select(*cols, "arrival")
     return latest_per_key(slim, keys, winner_order()).select(*cols)
 
