@@ -87,10 +87,10 @@ def compact(spark: SparkSession, table: str, new_location: str,
                         F.col("_metadata.file_size").alias("s"))
              .groupBy(*TRIP_PARTITIONS, "f").agg(F.max("s").alias("s"))
              .groupBy(*TRIP_PARTITIONS).agg(F.sum("s").alias("bytes")))
-    buckets = sizes.select(*TRIP_PARTITIONS, F.greatest(
+    buckets = sizes.select(*[F.col(p).alias(f"_{p}") for p in TRIP_PARTITIONS], F.greatest(
         F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int").alias("k"))
-    keyed = src.join(buckets, [src[p].eqNullSafe(buckets[p]) for p in TRIP_PARTITIONS]).select(
-        *[src[c] for c in TRIP_COLUMNS], "k")
+    keyed = src.join(buckets, [F.col(p).eqNullSafe(F.col(f"_{p}")) for p in TRIP_PARTITIONS]
+                     ).select(*TRIP_COLUMNS, "k")
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in TRIP_COLUMNS]), F.col("k"))
     spread = keyed.repartition(*[F.col(p) for p in TRIP_PARTITIONS], bucket).drop("k")
     tables.write_parquet(spread.select(*TRIP_COLUMNS), new_location, TRIP_PARTITIONS)

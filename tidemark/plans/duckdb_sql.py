@@ -314,8 +314,8 @@ SELECT substr(ts, 1, 7) AS month, count(DISTINCT customer_id) AS customers, coun
 FROM v WHERE day IS NOT NULL GROUP BY 1
 """
 
-_TRIP_MONTH_DIFFERS = ("(year(pickup_datetime) <> TRY_CAST(year AS INTEGER) OR "
-                       "month(pickup_datetime) <> TRY_CAST(month AS INTEGER))")
+_TRIP_MONTH_DIFFERS = ("(year(pickup_datetime) <> TRY_CAST(taxi_trips.year AS INTEGER) OR "
+                       "month(pickup_datetime) <> TRY_CAST(taxi_trips.month AS INTEGER))")
 
 TRIP_ROLLUP = """
 SELECT year, month, count(*) AS total_rides,
@@ -357,16 +357,16 @@ WITH d AS (
              trip_distance, fare_amount, total_amount, payment_type, year, month, type
   ) GROUP BY ALL
 )
-SELECT t.year, t.month, t.type, count(*) AS rows,
+SELECT taxi_trips.year, taxi_trips.month, taxi_trips.type, count(*) AS rows,
   count(*) FILTER (WHERE dropoff_datetime < pickup_datetime) AS dropoff_before_pickup,
   count(*) FILTER (WHERE total_amount < 0) AS negative_amount,
   count(*) FILTER (WHERE total_amount IS NULL) AS missing_amount,
   count(*) FILTER (WHERE trip_distance = 0) AS zero_distance,
   count(*) FILTER (WHERE {_TRIP_MONTH_DIFFERS}) AS out_of_partition,
   any_value(d.repeats)::BIGINT AS repeats
-FROM taxi_trips t JOIN d ON t.year = d.year AND t.month = d.month
-  AND t.type IS NOT DISTINCT FROM d.type
-GROUP BY t.year, t.month, t.type
+FROM taxi_trips JOIN d ON taxi_trips.year = d.year AND taxi_trips.month = d.month
+  AND taxi_trips.type IS NOT DISTINCT FROM d.type
+GROUP BY taxi_trips.year, taxi_trips.month, taxi_trips.type
 """
 
 TRIP_PARTITION_MISMATCH = f"""
