@@ -392,3 +392,56 @@ SELECT type, isodow(pickup_datetime)::INTEGER AS weekday,
        avg(total_amount) AS avg_amount
 FROM taxi_trips GROUP BY ALL
 """
+
+INGEST_AUDIT = """
+WITH d AS (
+  SELECT *, CASE WHEN landed_at < TIMESTAMPTZ '2024-04-01 00:00:00+00' THEN 1 ELSE 2 END AS run
+  FROM landing_files WHERE NOT regexp_matches(file_path, '(^|/)[_.]')
+), per_file AS (
+  SELECT file_path,
+    count(*) FILTER (WHERE
+      CASE WHEN json_valid(body) THEN json_type(body::JSON) = 'OBJECT' ELSE false END) AS recs,
+    count(*) FILTER (WHERE NOT regexp_matches(body, '^\\s*$') AND NOT
+      (CASE WHEN json_valid(body) THEN json_type(body::JSON) = 'OBJECT' ELSE false END)) AS bad
+  FROM order_lines GROUP BY file_path
+)
+SELECT run::INTEGER AS run, count(*) AS files, coalesce(sum(recs), 0)::BIGINT AS records,
+       coalesce(sum(bad), 0)::BIGINT AS bad_lines,
+       arg_max(d.file_path, (modified_at, d.file_path)) AS newest_file,
+       max(modified_at) AS newest_modified_at
+FROM d LEFT JOIN per_file USING (file_path) GROUP BY run
+"""
+
+INGEST_TRANSFORM = _LINES + """,
+t AS (
+  SELECT orderid, customer_id, ts,
+    CASE WHEN regexp_matches(order_value, '^-?[0-9]+(\\.[0-9]+)?$')
+         THEN TRY_CAST(order_value AS DECIMAL(12, 2)) END AS order_value,
+    upper(regexp_replace(priority, '^[ \\t]+|[ \\t]+$', '', 'g')) AS priority,
+    landed_at, file_path, line_no
+  FROM valid
+)
+SELECT orderid, customer_id, ts, order_value, priority FROM t
+QUALIFY row_number() OVER (PARTITION BY orderid ORDER BY (ts IS NOT NULL) DESC, ts DESC,
+                           landed_at DESC, file_path DESC, line_no DESC) = 1
+"""
+
+BASE_ONLY = _BASE_INCOMING + "SELECT * FROM base"
+
+RESTART_DAILY_SUMMARY = _BASE_INCOMING + """,
+cur AS (
+  SELECT * FROM incoming
+  UNION ALL
+  SELECT * FROM base WHERE orderid NOT IN (SELECT orderid FROM incoming)
+), v AS (
+  SELECT *,
+    CASE WHEN regexp_matches(order_value, '^-?[0-9]+(\\.[0-9]+)?$')
+         THEN order_value::DECIMAL(38, 10) END AS val,
+    CASE WHEN regexp_matches(ts, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN try_strptime(substr(ts, 1, 10), '%Y-%m-%d')::DATE END AS day,
+    upper(regexp_replace(priority, '^[ \\t]+|[ \\t]+$', '', 'g')) AS npriority
+  FROM cur
+)
+SELECT day, npriority AS priority, count(*) AS orders, sum(val)::DOUBLE AS order_value_sum
+FROM v GROUP BY ALL
+"""
