@@ -56,7 +56,8 @@ def check_compatible(current: DataFrame, incoming: DataFrame) -> None:
     """Raise ``SchemaConflict`` when a shared column has different types."""
     stored = {f.name: f.dataType for f in current.schema.fields}
     for f in incoming.schema.fields:
-        if f.name in stored and stored[f.name] != f.dataType:
+        # Types compare without nullability: a nullable field may receive non-null data.
+        if f.name in stored and stored[f.name].simpleString() != f.dataType.simpleString():
             raise SchemaConflict(
                 f"column {f.name!r} is {stored[f.name].simpleString()} in the table "
                 f"but {f.dataType.simpleString()} in the batch")

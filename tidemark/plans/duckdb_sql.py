@@ -445,3 +445,27 @@ cur AS (
 SELECT day, npriority AS priority, count(*) AS orders, sum(val)::DOUBLE AS order_value_sum
 FROM v GROUP BY ALL
 """
+
+_BY_ORDERING = _LINES + f""",
+arr AS (
+  SELECT orderid, customer_id, ts, order_value, priority, NULL::VARCHAR AS channel,
+         NULL::BOOLEAN AS gift, NULL::STRUCT(qty BIGINT, sku VARCHAR)[] AS items,
+         NULL::VARCHAR AS note, 0 AS src, NULL::TIMESTAMPTZ AS landed_at,
+         NULL::VARCHAR AS file_path, NULL::INTEGER AS line_no
+  FROM order_snapshot
+  UNION ALL
+  SELECT {_ORDER_COLS}, 1, landed_at, file_path, line_no FROM valid
+), cur AS (
+  SELECT * FROM arr
+  QUALIFY row_number() OVER (PARTITION BY orderid ORDER BY (ts IS NOT NULL) DESC, ts DESC,
+            src DESC, landed_at DESC, file_path DESC, line_no DESC) = 1
+)
+"""
+
+STREAMING_TABLE = _BY_ORDERING + f"SELECT {_ORDER_COLS} FROM cur"
+
+STREAMING_PRIORITY_COUNTS = _BY_ORDERING + """
+SELECT upper(regexp_replace(priority, '^[ \\t]+|[ \\t]+$', '', 'g')) AS priority,
+       count(*) AS orders
+FROM cur GROUP BY 1
+"""
