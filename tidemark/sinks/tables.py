@@ -93,8 +93,9 @@ def empty_partition(spark: SparkSession, table: str, values: dict) -> None:
     A static ``INSERT OVERWRITE`` of no rows clears the partition's files
     through the catalog; the partition is then dropped from the catalog.
     """
-    cols = [f"`{c}`" for c in spark.table(table).columns if c not in values]
+    cols = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+            for f in spark.table(table).schema.fields if f.name not in values]
     part = partition_spec(values)
     spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({part}) "
-              f"SELECT {', '.join(cols)} FROM {table} WHERE false")
+              f"SELECT {', '.join(cols)} WHERE false")
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({part})")
