@@ -66,30 +66,36 @@ def spelled(body: Column, field: str, parsed: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, schema: StructType = ORDER_SCHEMA) -> DataFrame:
-    """Classify each line and extract the record fields of ``schema``.
-
-    ``lines`` needs ``body``; all its columns are kept.  The ``orderid`` is
-    parsed as a variant so that its JSON kind is known exactly.
+    """Classify each line and extract the record fields of ``schema``, parsing once.
+
+    The line is parsed as the JSON array ``[<line>]``: exactly one object
+    gives one element, several values give several (or a syntax error), and
+    anything that is not an object gives a null element.  A line must also
+    end with ``}`` so that nothing trails the object.  ``orderid`` is parsed
+    as a variant so that its JSON kind is known exactly.  ``lines`` needs
+    ``body``; all its columns are kept.
     """
     fields = [f for f in schema.fields if f.name != "orderid"]
-    parse_schema = StructType([StructField("orderid", VariantType())] + fields)
+    element = StructType([StructField("orderid", VariantType())] + fields)
     body = F.col("body")
-    parsed = F.from_json(body, parse_schema)
-    with_parsed = lines.withColumn("_obj", is_one_object(body)).withColumn(
-        "_rec", F.when(F.col("_obj"), parsed))
-    oid = F.col("_rec.orderid")
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(element))
+    with_parsed = lines.withColumn("_arr", wrapped)
+    rec = F.get(F.col("_arr"), 0)
+    one_object = F.coalesce((F.size("_arr") == 1) & rec.isNotNull()
+                            & body.rlike(r"\}\s*$"), F.lit(False))
+    oid = rec["orderid"]
     oid_kind = F.schema_of_variant(oid)
     oid_text = oid.cast("string")
     status = (F.when(is_blank(body), F.lit("blank"))
-              .when(~F.col("_obj"), F.lit("malformed"))
+              .when(~one_object, F.lit("malformed"))
               .when(oid.isNull() | (oid_kind != "STRING") | (oid_text == ""), F.lit("no_key"))
               .otherwise(F.lit("valid")))
     out_cols = [F.when(oid_kind == "STRING", oid_text).alias("orderid")]
     for f in fields:
-        c = F.col(f"_rec.{f.name}")
+        c = rec[f.name]
         if isinstance(f.dataType, StringType):
             c = spelled(body, f.name, c)
-        out_cols.append(c.alias(f.name))
+        out_cols.append(F.when(one_object, c).alias(f.name))
     return with_parsed.select(*[F.col(c) for c in lines.columns], status.alias("status"),
                               *out_cols)
 
