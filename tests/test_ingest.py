@@ -212,3 +212,29 @@ def test_partition_scoped_keeps_a_row_per_priority(spark, tmp_dir):
     assert sorted(glob.glob(f"{spec.path}/priority=LOW/*.parquet")) == low_files
     rows = spark.table(spec.table).select("orderid", "priority").collect()
     assert sorted(map(tuple, rows)) == [("o1", " HIGH"), ("o1", "LOW")]
+
+
+@pytest.mark.parametrize("method,expected", [
+    ("insert", [("o1", "HIGH", "2"), ("o1", "LOW", "1"), ("o2", "HIGH", "1")]),
+    ("delete", [("o2", "HIGH", "1")]),
+    ("replace_partitions", [("o1", "HIGH", "2"), ("o1", "LOW", "1")]),
+])
+def test_write_methods_on_partitioned_table(spark, tmp_dir, method, expected):
+    files = spark.createDataFrame([("a.json", t(1), t(1)), ("b.json", t(2), t(2))],
+                                  "file_path string, modified_at timestamp, landed_at timestamp")
+    lines = spark.createDataFrame(
+        [("a.json", 1, rec("o1", "1", priority="LOW")),
+         ("a.json", 2, rec("o2", "1", priority="HIGH")),
+         ("b.json", 1, rec("o1", "2", priority="HIGH"))],
+        "file_path string, line_no int, body string")
+    land = from_tables(files, lines)
+    first = spec_for(tmp_dir, f"m_{method}", partition_by=("priority",), key_scope="global")
+    run_ingest(spark, land.visible_at(F.lit(t(2))), first)
+    first.method = method
+    run_ingest(spark, land, first)
+    rows = spark.table(first.table).select("orderid", "priority", "ts").collect()
+    assert sorted(map(tuple, rows)) == expected
+    held = {r[0] for r in spark.table(first.table).select("priority").distinct().collect()}
+    listed = {r[0].split("=", 1)[1] for r in
+              spark.sql(f"SHOW PARTITIONS {first.table}").collect()}
+    assert held == listed

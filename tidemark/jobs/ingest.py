@@ -32,6 +32,7 @@ import argparse
 from dataclasses import dataclass, field
 from typing import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -62,7 +63,9 @@ class IngestSpec:
     whatever its ``ts``; ``"ordering"`` - the greater ``ts`` wins, incoming
     on a tie.  ``key_scope``: ``"partition"`` - the key is unique within its
     partition; ``"global"`` - unique across partitions, rows move when their
-    partition value changes.  ``schema``: ``"fixed"`` parses the order
+    partition value changes.  ``method``: ``"upsert"``, ``"insert"`` (append
+    without key matching), ``"delete"`` (remove stored rows whose key is in the
+    batch) or ``"replace_partitions"`` (the batch replaces whole partitions).  ``schema``: ``"fixed"`` parses the order
     schema; ``"infer"`` infers each batch's schema from its own records.
     """
 
@@ -73,6 +76,7 @@ class IngestSpec:
     partition_by: Sequence[str] = ()
     key_scope: str = "partition"
     resolve: str = "arrival"
+    method: str = "upsert"
     compression: str = "gzip"
     transform_sql: str | None = None
     schema: str = "fixed"
@@ -161,7 +165,9 @@ def _batch(spark: SparkSession, landing: Landing, files: DataFrame, spec: Ingest
         valid_bodies = probe.where(F.col("status") == "valid").select("body")
         inferred = infer_schema(valid_bodies)
         schema = StructType([f for f in inferred.fields])
-    parsed = parse_lines(lines, schema)
+    # Parsed once per run and reused by the guard, quarantine, audit and merge; a
+    # lost cached block is recomputed from the run's fixed file list.
+    parsed = parse_lines(lines, schema).persist(StorageLevel.MEMORY_AND_DISK)
     records = parsed.where(F.col("status") == "valid").drop("status").withColumn(
         "_arrival", order_src.arrival(1))
     return parsed, schema, records
@@ -204,36 +210,48 @@ def _audit_df(spark: SparkSession, audit: dict) -> DataFrame:
 
 
 def _merge(spark: SparkSession, spec: IngestSpec, winners: DataFrame):
-    """New rows to publish and the partitions left empty.
+    """New rows to publish and the partitions they replace.
 
-    Unpartitioned: the whole merged table.  Partitioned: the new content of
-    every touched partition only.
+    Unpartitioned: the whole new table.  Partitioned: the new content of every
+    touched partition only (a partition missing from the new rows is emptied).
     """
     current = read_current(spark, spec)
     if current is None and spec.initial is not None:
         current = spec.initial
     if current is None:
-        return winners, []
+        return (winners.limit(0) if spec.method == "delete" else winners), []
     keys = list(spec.keys)
-    if not spec.partition_by:
-        if spec.resolve == "ordering":
-            return merge.upsert_by_ordering(current, winners, keys,
-                                            [merge.text_rank("ts")]), []
-        return merge.upsert(current, winners, keys), []
     parts = list(spec.partition_by)
     merge.check_compatible(current, winners)
+    if not parts:
+        return _apply_method(spec, current, winners, keys), []
     touched = winners.select(*parts).distinct()
-    if spec.key_scope == "global":
+    if spec.method == "delete":
+        k = winners.select(*keys)
+        touched = current.join(k, merge.keys_match(current, k, keys), "left_semi").select(
+            *parts).distinct()
+    elif spec.key_scope == "global" and spec.method == "upsert":
         moved = merge.moved_rows(current, winners, keys, parts)
         left = moved.select(*[F.col(f"old_{p}").alias(p) for p in parts])
         touched = touched.unionByName(left).distinct()
     scoped = keys + (parts if spec.key_scope == "partition" else [])
     in_touched = current.join(touched, merge.keys_match(current, touched, parts), "left_semi")
+    return _apply_method(spec, in_touched, winners, scoped), touched
+
+
+def _apply_method(spec: IngestSpec, current: DataFrame, winners: DataFrame, keys) -> DataFrame:
+    """The write method: upsert (by arrival or ordering), insert, delete or replace."""
+    if spec.method == "insert":
+        return merge.union_evolving(current, winners)
+    if spec.method == "delete":
+        return merge.delete_keys(current, winners, keys)
+    if spec.method == "replace_partitions":
+        if spec.partition_by:
+            return merge.replace_partitions(current, winners, list(spec.partition_by))
+        return winners
     if spec.resolve == "ordering":
-        new_rows = merge.upsert_by_ordering(in_touched, winners, scoped, [merge.text_rank("ts")])
-    else:
-        new_rows = merge.upsert(in_touched, winners, scoped)
-    return new_rows, touched
+        return merge.upsert_by_ordering(current, winners, keys, [merge.text_rank("ts")])
+    return merge.upsert(current, winners, keys)
 
 
 def _replaced(spark: SparkSession, spec: IngestSpec, winners: DataFrame) -> DataFrame | None:
@@ -259,10 +277,13 @@ def _stage(spark, spec, store, run, files, parsed, winners) -> dict:
     tables.write_parquet(new_rows, store.stage_path(run, "table"), spec.partition_by,
                          spec.compression, mode="overwrite")
     if spec.partition_by and not isinstance(touched, list):
-        staged = spark.read.parquet(store.stage_path(run, "table")).select(
-            *spec.partition_by).distinct()
-        emptied = touched.join(staged, merge.keys_match(touched, staged, spec.partition_by),
-                               "left_anti")
+        staged = read_stage_partitioned(spark, store.stage_path(run, "table"), spec)
+        if staged is None:
+            emptied = touched
+        else:
+            staged = staged.select(*spec.partition_by).distinct()
+            emptied = touched.join(staged, merge.keys_match(touched, staged,
+                                                            spec.partition_by), "left_anti")
         emptied.write.mode("overwrite").parquet(store.stage_path(run, "emptied"))
     bad = quarantine_rows(parsed)
     known = read_quarantine(spark, spec)
@@ -283,16 +304,17 @@ def _publish(spark, spec, store, run, fail_at) -> dict:
     commit_id = f"{store.store_id()}-{run}"
     kind = store.manifest(run).get("kind")
     if kind == "table":
-        staged = spark.read.parquet(store.stage_path(run, "table"))
         if spec.partition_by:
             staged = read_stage_partitioned(spark, store.stage_path(run, "table"), spec)
-            tables.write_parquet(staged, spec.path, spec.partition_by, spec.compression,
-                                 mode="overwrite", dynamic=True)
+            if staged is not None:
+                tables.write_parquet(staged, spec.path, spec.partition_by, spec.compression,
+                                     mode="overwrite", dynamic=True)
             emptied = _emptied(spark, store, run)
             for values in emptied:
                 if spark.catalog.tableExists(spec.table):
                     tables.empty_partition(spark, spec.table, values)
         else:
+            staged = spark.read.parquet(store.stage_path(run, "table"))
             tables.write_parquet(staged, spec.path, (), spec.compression, mode="overwrite")
     _maybe_fail(fail_at, "published_table")
     q = spark.read.parquet(store.stage_path(run, "quarantine"))
@@ -320,8 +342,12 @@ def _emptied(spark: SparkSession, store: ProgressStore, run: int) -> list[dict]:
     return [] if emptied is None else [r.asDict() for r in emptied.collect()]
 
 
-def read_stage_partitioned(spark: SparkSession, path: str, spec: IngestSpec) -> DataFrame:
-    df = spark.read.parquet(path)
+def read_stage_partitioned(spark: SparkSession, path: str, spec: IngestSpec
+                           ) -> DataFrame | None:
+    """Staged partition folders with partition values read as text (None when empty)."""
+    df = tables.try_read_parquet(spark, path)
+    if df is None:
+        return None
     data = [f for f in df.schema.fields if f.name not in spec.partition_by]
     schema = StructType(data + [StructField(p, StringType()) for p in spec.partition_by])
     return spark.read.schema(schema).parquet(path)
@@ -351,7 +377,13 @@ def run_ingest(spark: SparkSession, landing: Landing, spec: IngestSpec,
     candidates.write.mode("overwrite").parquet(store.stage_path(run, "files"))
     files = spark.read.parquet(store.stage_path(run, "files"))
     parsed, schema, records = _batch(spark, landing, files, spec)
+    try:
+        return _run_batch(spark, spec, store, run, files, parsed, records, fail_at)
+    finally:
+        parsed.unpersist()
+
 
+def _run_batch(spark, spec, store, run, files, parsed, records, fail_at) -> RunResult:
     if records.isEmpty():
         # Empty-batch guard: nothing to transform or write; the files still count as read.
         bad = quarantine_rows(parsed)
@@ -388,6 +420,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--partition-by", action="append", default=[])
     p.add_argument("--key-scope", choices=["partition", "global"], default="partition")
     p.add_argument("--resolve", choices=["arrival", "ordering"], default="arrival")
+    p.add_argument("--method", choices=["upsert", "insert", "delete", "replace_partitions"],
+                   default="upsert")
     p.add_argument("--compression", default="gzip")
     p.add_argument("--transform-sql", help="file holding a SQL query over view temp")
     p.add_argument("--infer-schema", action="store_true")
@@ -396,7 +430,7 @@ def main(argv: list[str] | None = None) -> None:
     sql = open(args.transform_sql).read() if args.transform_sql else None
     spec = IngestSpec(table=args.table, path=args.target, progress=args.progress,
                       keys=tuple(args.key or ["orderid"]), partition_by=tuple(args.partition_by),
-                      key_scope=args.key_scope, resolve=args.resolve,
+                      key_scope=args.key_scope, resolve=args.resolve, method=args.method,
                       compression=args.compression, transform_sql=sql,
                       schema="infer" if args.infer_schema else "fixed")
     result = run_ingest(spark, from_directory(spark, args.source), spec)
