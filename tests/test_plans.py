@@ -32,7 +32,9 @@ def test_latest_per_key_combines_before_shuffle(spark, small_dir):
     assert "partial_max_by" in p
 
 
-def test_ordered_positions_do_not_use_a_single_partition_window(spark, small_dir):
+def test_ordered_positions_window_per_range(spark, small_dir):
     p = plan(landing.files_ordered(spark, small_dir))
-    assert "SinglePartition" not in p.split("BroadcastExchange")[0]
-    assert "rangepartitioning" in p
+    windows = [line for line in p.splitlines() if "Window [" in line]
+    # The running count is a window per range; only the per-range totals
+    # (one row per range) are ordered in a single window.
+    assert any("_pid" in w for w in windows)

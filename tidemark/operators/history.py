@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemark.operators.merge import latest_per_key
+from tidemark.operators.scan import number_within
 
 
 def number_versions(arrivals: DataFrame, keys: Sequence[str], arrival: str = "arrival",
                     version: str = "version", current: str | None = "is_current") -> DataFrame:
-    """Number each key's arrivals from 1 in arrival order and flag the last one."""
-    w = Window.partitionBy(*keys).orderBy(F.col(arrival))
-    out = arrivals.withColumn(version, F.row_number().over(w).cast("int"))
+    """Number each key's arrivals from 1 in arrival order and flag the last one.
+
+    Uses range-partitioned numbering, so a key with very many versions is
+    numbered by several tasks.
+    """
+    out = number_within(arrivals, keys, [arrival], version, count_name="_versions")
     if current:
-        n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-        out = out.withColumn(current, F.col(version) == n)
-    return out
+        out = out.withColumn(current, F.col(version) == F.col("_versions"))
+    return out.drop("_versions")
 
 
 def keep_newest(rows: DataFrame, keys: Sequence[str], newest_first: Sequence[Column],
@@ -67,11 +70,9 @@ def same(a: Column, b: Column) -> Column:
 def changed_fields(arrivals: DataFrame, keys: Sequence[str], fields: Sequence[str],
                    arrival: str = "arrival", version: str = "version") -> DataFrame:
     """One row per re-arrival and per field whose text differs from the previous arrival."""
-    w = Window.partitionBy(*keys).orderBy(F.col(arrival))
-    numbered = arrivals.select(*keys, F.row_number().over(w).cast("int").alias(version),
-                               *[F.col(f) for f in fields],
-                               *[F.lag(F.col(f)).over(w).alias(f"_prev_{f}") for f in fields])
-    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"_prev_{f}").alias("old_value"),
+    numbered = number_within(arrivals.select(*keys, arrival, *fields), keys, [arrival], version,
+                             previous=fields)
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"prev_{f}").alias("old_value"),
                                F.col(f).alias("new_value")) for f in fields])
     diffs = F.filter(pairs, lambda p: ~p["old_value"].eqNullSafe(p["new_value"]))
     return (numbered.where(F.col(version) >= 2)

@@ -14,6 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidemark.workspace import scratch_root
+
+
+def _ranged(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
+    """Rows range-partitioned on ``order`` and tagged with their range number.
+
+    The tagged rows are checkpointed (written once under the session's
+    checkpoint folder) so every later use sees the same range numbers: range
+    bounds come from a sample, and two recomputations must not disagree.
+    """
+    scratch_root(df.sparkSession)
+    tagged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    return tagged.checkpoint(eager=True)
+
 
 def running(df: DataFrame, order: Sequence[str], value: Column, how: str = "sum",
             name: str = "running", inclusive: bool = True,
@@ -28,8 +42,7 @@ def running(df: DataFrame, order: Sequence[str], value: Column, how: str = "sum"
         raise ValueError("how must be 'sum' or 'max'")
     agg = F.sum if how == "sum" else F.max
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.withColumn("_v", value).repartitionByRange(n, *order)
-              .withColumn("_pid", F.spark_partition_id()))
+    ranged = _ranged(df.withColumn("_v", value), n, order)
     frame = Window.partitionBy("_pid").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
     local = ranged.withColumn("_local", agg("_v").over(frame))
@@ -48,3 +61,47 @@ def position(df: DataFrame, order: Sequence[str], name: str = "position",
              partitions: int | None = None) -> DataFrame:
     """1-based position of each row in ``order`` (rows unique on ``order``)."""
     return running(df, order, F.lit(1).cast("bigint"), "sum", name, True, partitions)
+
+
+def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  name: str = "version", previous: Sequence[str] = (),
+                  partitions: int | None = None, count_name: str | None = None) -> DataFrame:
+    """Number each key's rows from 1 in ``order`` and carry the previous row's values.
+
+    Rows are range-partitioned on (keys, order), so a key that holds a large
+    share of the rows is spread over consecutive ranges instead of one task.
+    Each range numbers its rows locally; a per-(range, key) summary (row count
+    and last row) supplies the offset and the previous value across range
+    boundaries.  ``order`` must be unique within a key.  For every column in
+    ``previous`` the result has ``prev_<column>`` (null on a key's first row);
+    ``count_name`` adds the key's total row count.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys, order, previous = list(keys), list(order), list(previous)
+    ranged = _ranged(df, n, [*keys, *order])
+    w = Window.partitionBy("_pid", *keys).orderBy(*order)
+    local = ranged.withColumn("_rn", F.row_number().over(w))
+    for c in previous:
+        local = local.withColumn(f"_lag_{c}", F.lag(c).over(w))
+    last = F.max_by(F.struct(*[F.col(c) for c in previous]) if previous else F.lit(None),
+                    F.struct(*[F.col(c) for c in order]))
+    per = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"), last.alias("_last"))
+    wk = Window.partitionBy(*keys).orderBy("_pid")
+    per = (per.withColumn("_before", F.coalesce(
+               F.sum("_n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+           .withColumn("_prev_last", F.lag("_last").over(wk))
+           .withColumn("_total", F.sum("_n").over(Window.partitionBy(*keys)))
+           .select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_pid").alias("_p"),
+                   "_before", "_prev_last", "_total"))
+    cond = F.col("_pid") == F.col("_p")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    out = local.join(per, cond).withColumn(name, (F.col("_before") + F.col("_rn")).cast("int"))
+    for c in previous:
+        out = out.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col(f"_prev_last.{c}"))
+                             .otherwise(F.col(f"_lag_{c}")))
+    if count_name:
+        out = out.withColumn(count_name, F.col("_total"))
+    drop = ["_pid", "_p", "_rn", "_before", "_prev_last", "_total", *[f"_k_{k}" for k in keys],
+            *[f"_lag_{c}" for c in previous]]
+    return out.drop(*drop)

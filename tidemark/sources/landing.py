@@ -54,7 +54,21 @@ class Landing:
         """
         files = self.data_files() if files is None else files
         meta = files.select("file_path", "landed_at", "modified_at")
-        return self.lines.select("file_path", "line_no", "body").join(meta, "file_path")
+        lines = self.lines.select("file_path", "line_no", "body")
+        return spread(lines).join(meta, "file_path")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy work at least one task per core.
+
+    Large inputs already have far more splits than cores and are left as
+    they are; an input with fewer splits (for instance a file stored as one
+    row group) is spread round-robin so that parsing uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def from_tables(files: DataFrame, lines: DataFrame) -> Landing:
