@@ -38,3 +38,9 @@ def test_ordered_positions_window_per_range(spark, small_dir):
     # The running count is a window per range; only the per-range totals
     # (one row per range) are ordered in a single window.
     assert any("_pid" in w for w in windows)
+
+
+def test_retention_limits_each_key_before_the_shuffle(spark, small_dir):
+    p = plan(orders.history_retention(spark, small_dir))
+    before_shuffle = p.split("Exchange hashpartitioning(orderid")[1]
+    assert "WindowGroupLimit" in before_shuffle and "Partial" in before_shuffle
