@@ -39,8 +39,8 @@ def test_listing_and_line_numbers_across_splits(spark, tmp_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
 
-def _stream_table(spark, tmp_dir, per_trigger):
-    root = os.path.join(tmp_dir, f"landing-{per_trigger}")
+def _stream_table(spark, tmp_dir, per_trigger, buckets=None):
+    root = os.path.join(tmp_dir, f"landing-{per_trigger}-{buckets}")
     base = 1_700_000_000
     # Made-up order versions; o1 gets an older ts later and a tie on ts.
     write(root, "a.json", ['{"orderid":"o1","ts":"2","priority":"LOW"}',
@@ -49,10 +49,10 @@ def _stream_table(spark, tmp_dir, per_trigger):
           base + 10)
     write(root, "d2/c.json", ['{"orderid":"o1","ts":"2","priority":" urgent"}',
                               '{"orderid":"o3","priority":"LOW"}'], base + 20)
-    work = os.path.join(tmp_dir, f"work-{per_trigger}")
-    spec = streaming.StreamSpec(table=f"stream_tests_{per_trigger}.orders",
+    work = os.path.join(tmp_dir, f"work-{per_trigger}-{buckets}")
+    spec = streaming.StreamSpec(table=f"stream_tests_{per_trigger}_{buckets or 0}.orders",
                                 path=f"{work}/orders", checkpoint=f"{work}/cp",
-                                counts_path=f"{work}/counts")
+                                counts_path=f"{work}/counts", key_buckets=buckets)
     q = streaming.start(spark, root, spec, per_trigger)
     q.awaitTermination()
     assert q.exception() is None
@@ -72,6 +72,8 @@ def _stream_table(spark, tmp_dir, per_trigger):
 def test_stream_result_does_not_depend_on_micro_batches(spark, tmp_dir):
     one, c1, q1 = _stream_table(spark, tmp_dir, 1)
     all_, c2, q2 = _stream_table(spark, tmp_dir, 10)
-    assert one == all_ == {"o1": ("2", " urgent"), "o2": ("1", "HIGH"), "o3": (None, "LOW")}
-    assert c1 == c2 == {"URGENT": 1, "HIGH": 1, "LOW": 1}
-    assert q1 == q2 == [("d1/b.json", 2)]
+    bucketed, c3, q3 = _stream_table(spark, tmp_dir, 1, buckets=3)
+    assert one == all_ == bucketed == {"o1": ("2", " urgent"), "o2": ("1", "HIGH"),
+                                       "o3": (None, "LOW")}
+    assert c1 == c2 == c3 == {"URGENT": 1, "HIGH": 1, "LOW": 1}
+    assert q1 == q2 == q3 == [("d1/b.json", 2)]

@@ -238,3 +238,26 @@ def test_write_methods_on_partitioned_table(spark, tmp_dir, method, expected):
     listed = {r[0].split("=", 1)[1] for r in
               spark.sql(f"SHOW PARTITIONS {first.table}").collect()}
     assert held == listed
+
+
+def test_key_buckets_rewrite_only_touched_buckets(spark, landing, tmp_dir):
+    plain = spec_for(tmp_dir + "/plain", "plain_b")
+    run_ingest(spark, until(landing, 3), plain)
+    run_ingest(spark, landing, plain)
+    spec = spec_for(tmp_dir + "/buckets", "buckets", key_buckets=4)
+    run_ingest(spark, until(landing, 3), spec)
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{spec.path}/key_bucket=*/*.parquet")}
+    run_ingest(spark, landing, spec)
+    after = {f: os.path.getmtime(f) for f in glob.glob(f"{spec.path}/key_bucket=*/*.parquet")}
+    got = {r["orderid"]: r.asDict() for r in spark.table(spec.table).drop("key_bucket").collect()}
+    want = {k: r.asDict() for k, r in table(spark, plain).items()}
+    assert got == want
+    # Run 2 touches o1 and o4 only; buckets holding neither keep their files.
+    touched = {r[0] for r in spark.createDataFrame([("o1",), ("o4",)], "orderid string")
+               .select(spec.bucket()).collect()}
+    kept = 0
+    for f, mtime in before.items():
+        if f.split("key_bucket=")[1].split("/")[0] not in touched:
+            assert after.get(f) == mtime
+            kept += 1
+    assert kept >= 1

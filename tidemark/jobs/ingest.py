@@ -33,7 +33,7 @@ from dataclasses import dataclass, field
 from typing import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -51,6 +51,9 @@ QUARANTINE_SCHEMA = StructType([StructField("file_path", StringType()),
                                 StructField("status", StringType()),
                                 StructField("body", StringType())])
 
+# Partition column of a table stored in key-hash buckets.
+BUCKET_COLUMN = "key_bucket"
+
 # Points at which a run can be made to fail on purpose (tests of recovery).
 FAIL_POINTS = ("staged", "published_table", "published", "registered")
 
@@ -83,6 +86,26 @@ class IngestSpec:
     quarantine: str | None = None
     audit: str | None = None
     initial: DataFrame | None = field(default=None, repr=False)
+    key_buckets: int | None = None
+
+    def __post_init__(self):
+        if self.key_buckets:
+            if self.partition_by:
+                raise ValueError("key_buckets applies to tables without partition columns")
+            # The bucket is a function of the key, so uniqueness per bucket is
+            # uniqueness across the table.
+            self.partition_by = (BUCKET_COLUMN,)
+            self.key_scope = "partition"
+
+    def bucket(self) -> Column:
+        """Hash bucket of the key, stored as the ``key_bucket`` partition value."""
+        h = F.xxhash64(*[F.col(k) for k in self.keys])
+        return F.pmod(h, F.lit(self.key_buckets)).cast("string")
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        if not self.key_buckets or BUCKET_COLUMN in df.columns:
+            return df
+        return df.withColumn(BUCKET_COLUMN, self.bucket())
 
     @property
     def quarantine_path(self) -> str:
@@ -184,6 +207,7 @@ def _winners(records: DataFrame, spec: IngestSpec) -> DataFrame:
     if "_arrival" not in batch.columns:
         # The transform dropped the arrival order: fall back to a hash of the row.
         batch = batch.withColumn("_arrival", F.xxhash64(*[F.col(c) for c in batch.columns]))
+    batch = spec.with_bucket(batch)
     order = [merge.text_rank("ts"), F.col("_arrival")]
     return merge.latest_per_key(batch, keys, order).drop("_arrival")
 
@@ -217,7 +241,7 @@ def _merge(spark: SparkSession, spec: IngestSpec, winners: DataFrame):
     """
     current = read_current(spark, spec)
     if current is None and spec.initial is not None:
-        current = spec.initial
+        current = spec.with_bucket(spec.initial)
     if current is None:
         return (winners.limit(0) if spec.method == "delete" else winners), []
     keys = list(spec.keys)
@@ -425,6 +449,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--compression", default="gzip")
     p.add_argument("--transform-sql", help="file holding a SQL query over view temp")
     p.add_argument("--infer-schema", action="store_true")
+    p.add_argument("--key-buckets", type=int, help="store an unpartitioned table in N key-hash "
+                   "buckets so a run rewrites only the buckets it touches")
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName("tidemark-ingest").getOrCreate()
     sql = open(args.transform_sql).read() if args.transform_sql else None
@@ -432,7 +458,8 @@ def main(argv: list[str] | None = None) -> None:
                       keys=tuple(args.key or ["orderid"]), partition_by=tuple(args.partition_by),
                       key_scope=args.key_scope, resolve=args.resolve, method=args.method,
                       compression=args.compression, transform_sql=sql,
-                      schema="infer" if args.infer_schema else "fixed")
+                      schema="infer" if args.infer_schema else "fixed",
+                      key_buckets=args.key_buckets)
     result = run_ingest(spark, from_directory(spark, args.source), spec)
     print(result)
 
