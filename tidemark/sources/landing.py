@@ -65,10 +65,13 @@ def spread(df: DataFrame) -> DataFrame:
     they are; an input with fewer splits (for instance a file stored as one
     row group) is spread round-robin so that parsing uses every core.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan's own splits.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def from_tables(files: DataFrame, lines: DataFrame) -> Landing:
@@ -83,7 +86,7 @@ def read_tables(spark: SparkSession, data_dir: str) -> Landing:
                        spark.read.parquet(f"{data_dir}/order_lines.parquet"))
 
 
-def _qualified_root(root: str) -> str:
+def qualified_root(root: str) -> str:
     if "://" in root or root.startswith("file:"):
         return root.rstrip("/")
     return "file:" + os.path.abspath(root).rstrip("/")
@@ -97,7 +100,7 @@ def list_directory(spark: SparkSession, root: str) -> DataFrame:
     is the modification time.  Spark's listing leaves out hidden names and
     empty files.
     """
-    prefix = _qualified_root(root) + "/"
+    prefix = qualified_root(root) + "/"
     listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
               .load(root).select("path", "modificationTime", "length"))
     rel = F.when(F.col("path").startswith(prefix),
@@ -115,7 +118,7 @@ def read_directory_lines(spark: SparkSession, root: str) -> DataFrame:
     the same file (a small per-split aggregate) plus its position in its own
     split.  No file is gathered into one task.
     """
-    prefix = _qualified_root(root) + "/"
+    prefix = qualified_root(root) + "/"
     raw = (spark.read.option("recursiveFileLookup", "true").text(root)
            .select(F.col("value").alias("body"),
                    F.col("_metadata.file_path").alias("path"),

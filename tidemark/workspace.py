@@ -9,7 +9,6 @@ and registered as the checkpoint directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -22,8 +21,7 @@ def scratch_root(spark: SparkSession) -> str:
     """Return the shared scratch root, creating a local one only when unset."""
     root = spark.conf.get(_CONF_KEY, None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="tidemark-")
         spark.sparkContext.setCheckpointDir(root)
@@ -34,13 +32,3 @@ def scratch_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the scratch root (not created yet)."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_exists(path: str) -> bool:
-    """Existence check for marker files written by this library."""
-    p = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.exists(p)
