@@ -27,14 +27,16 @@ def trips(spark):
 
 def test_rollup_reads_partitions_as_text_and_fails_when_present(spark, tmp_dir):
     write_partitioned(trips(spark), f"{tmp_dir}/trips")
+    spark.sql("DROP TABLE IF EXISTS trip_jobs_a.summary")
+    spark.sql("DROP TABLE IF EXISTS trip_jobs_a.nyctaxi")
     spark.sql("CREATE DATABASE IF NOT EXISTS trip_jobs_a")
     out = jobs.monthly_rollup(spark, "trip_jobs_a.nyctaxi", f"{tmp_dir}/trips",
-                              "trip_jobs_a.summary")
+                              "trip_jobs_a.summary", f"{tmp_dir}/summary")
     got = sorted(map(tuple, out.collect()))
     assert got == [("2023", "12", 1, 7.25), ("2024", "01", 3, 22.0), ("2024", "3", 1, None)]
     with pytest.raises(Exception):
         jobs.monthly_rollup(spark, "trip_jobs_a.nyctaxi", f"{tmp_dir}/trips",
-                            "trip_jobs_a.summary")
+                            "trip_jobs_a.summary", f"{tmp_dir}/summary2")
 
 
 def test_discovery_and_compaction_keep_rows(spark, tmp_dir):

@@ -216,6 +216,7 @@ def current_state_view(spark: SparkSession, data_dir: str) -> DataFrame:
     history_sink.append_batch(path, incoming, 2)
     history_sink.append_batch(path, incoming, 2)
     db = "tm_" + path.rsplit("-", 1)[-1]
+    tables.ensure_database(spark, f"{db}.order_history", f"{path}_db")
     history_sink.register_history(spark, f"{db}.order_history", path)
     history_sink.register_current_view(spark, f"{db}.orders_current", f"{db}.order_history",
                                        src.KEY)

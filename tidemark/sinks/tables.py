@@ -49,9 +49,11 @@ def create_table_as(df: DataFrame, name: str, path: str | None = None) -> None:
     w.saveAsTable(name)
 
 
-def ensure_database(spark: SparkSession, name: str) -> None:
+def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create the database part of ``db.table`` if missing, optionally at ``location``."""
     if "." in name:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+        where = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}{where}")
 
 
 def register_table(spark: SparkSession, name: str, location: str, schema,
