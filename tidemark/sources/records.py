@@ -96,8 +96,11 @@ def parse_lines(lines: DataFrame, schema: StructType = ORDER_SCHEMA) -> DataFram
         if isinstance(f.dataType, StringType):
             c = spelled(body, f.name, c)
         out_cols.append(F.when(one_object, c).alias(f.name))
-    return with_parsed.select(*[F.col(c) for c in lines.columns], status.alias("status"),
-                              *out_cols)
+    # The status and fields leave through a generator: a later filter on them
+    # (for example status = 'valid') stays above it instead of being pushed
+    # down and re-parsing the line for every reference.
+    parsed = F.array(F.struct(status.alias("status"), *out_cols))
+    return with_parsed.select(*[F.col(c) for c in lines.columns], F.inline(parsed))
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
