@@ -60,3 +60,12 @@ def test_no_python_in_plan(spark):
     plan = parse_lines(df).where(F.col("status") == "valid")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_inferred_field_names_with_pattern_characters(spark):
+    from pyspark.sql.types import StringType, StructField, StructType
+    schema = StructType([StructField("orderid", StringType()), StructField("a.b(c", StringType())])
+    df = spark.createDataFrame([("f", 1, '{"orderid":"x","a.b(c":12.50}')],
+                               "file_path string, line_no int, body string")
+    row = parse_lines(df, schema).first()
+    assert row["status"] == "valid" and row["a.b(c"] == "12.50"

@@ -61,7 +61,8 @@ def spelled(body: Column, field: str, parsed: Column) -> Column:
     Spark renders parsed numbers canonically (``148.50`` -> ``148.5``); this
     recovers the original spelling of a top-level number token.
     """
-    token = F.regexp_extract(body, r'"' + field + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}]', 1)
+    name = r"\Q" + field.replace(r"\E", r"\E\\E\Q") + r"\E"
+    token = F.regexp_extract(body, r'"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}]', 1)
     return F.when(parsed.rlike(_NUMBER_TEXT) & (token != ""), token).otherwise(parsed)
 
 
