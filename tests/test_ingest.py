@@ -261,3 +261,31 @@ def test_key_buckets_rewrite_only_touched_buckets(spark, landing, tmp_dir):
             assert after.get(f) == mtime
             kept += 1
     assert kept >= 1
+
+
+def test_unreadable_source_or_progress_fails_without_moving_progress(spark, landing, tmp_dir):
+    from tidemark.jobs.progress import ProgressStore
+    from tidemark.sources.landing import from_directory
+    spec = spec_for(tmp_dir, "unreadable")
+    run_ingest(spark, until(landing, 3), spec)
+    with pytest.raises(Exception):
+        run_ingest(spark, from_directory(spark, f"{tmp_dir}/no-such-landing"), spec)
+    assert ProgressStore(spark, spec.progress).last_run() == 1
+    # A damaged commit record is an error, not "no progress".
+    with open(glob.glob(f"{spec.progress}/commits/run=1/*.parquet")[0], "wb") as fh:
+        fh.write(b"not parquet")  # deliberately corrupted for the test
+    with pytest.raises(Exception):
+        run_ingest(spark, landing, spec)
+    assert len(glob.glob(f"{spec.progress}/commits/run=*")) == 1
+
+
+def test_two_targets_on_one_source_each_get_every_row(spark, landing, tmp_dir):
+    a = spec_for(tmp_dir + "/a", "target_a")
+    b = spec_for(tmp_dir + "/b", "target_b")
+    # Interleaved runs: each target keeps its own progress.
+    run_ingest(spark, until(landing, 3), a)
+    run_ingest(spark, until(landing, 3), b)
+    run_ingest(spark, landing, a)
+    run_ingest(spark, landing, b)
+    assert table(spark, a) == table(spark, b)
+    assert read_audit(spark, a).count() == read_audit(spark, b).count() == 2
