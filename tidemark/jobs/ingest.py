@@ -143,19 +143,12 @@ def _maybe_fail(fail_at: str | Callable[[str], None] | None, point: str) -> None
 
 def read_current(spark: SparkSession, spec: IngestSpec) -> DataFrame | None:
     """The stored table, read by path with partition values kept as text."""
-    df = tables.try_read_parquet(spark, spec.path)
-    if df is None:
-        return None
-    if spec.partition_by:
-        data = [f for f in df.schema.fields if f.name not in spec.partition_by]
-        schema = StructType(data + [StructField(p, StringType()) for p in spec.partition_by])
-        df = spark.read.schema(schema).parquet(spec.path)
-    return df
+    return tables.read_partitioned(spark, spec.path, spec.partition_by)
 
 
 def read_quarantine(spark: SparkSession, spec: IngestSpec) -> DataFrame | None:
-    q = tables.try_read_parquet(spark, spec.quarantine_path)
-    return None if q is None else q
+    """Lines that could not be ingested, one folder per committed run."""
+    return tables.try_read_parquet(spark, spec.quarantine_path)
 
 
 def read_audit(spark: SparkSession, spec: IngestSpec) -> DataFrame | None:
@@ -186,8 +179,7 @@ def _batch(spark: SparkSession, landing: Landing, files: DataFrame, spec: Ingest
     if spec.schema == "infer":
         probe = parse_lines(lines, StructType([]))
         valid_bodies = probe.where(F.col("status") == "valid").select("body")
-        inferred = infer_schema(valid_bodies)
-        schema = StructType([f for f in inferred.fields])
+        schema = infer_schema(valid_bodies)
     # Parsed once per run and reused by the guard, quarantine, audit and merge; a
     # lost cached block is recomputed from the run's fixed file list.
     parsed = parse_lines(lines, schema).persist(StorageLevel.MEMORY_AND_DISK)
@@ -369,12 +361,7 @@ def _emptied(spark: SparkSession, store: ProgressStore, run: int) -> list[dict]:
 def read_stage_partitioned(spark: SparkSession, path: str, spec: IngestSpec
                            ) -> DataFrame | None:
     """Staged partition folders with partition values read as text (None when empty)."""
-    df = tables.try_read_parquet(spark, path)
-    if df is None:
-        return None
-    data = [f for f in df.schema.fields if f.name not in spec.partition_by]
-    schema = StructType(data + [StructField(p, StringType()) for p in spec.partition_by])
-    return spark.read.schema(schema).parquet(path)
+    return tables.read_partitioned(spark, path, spec.partition_by)
 
 
 def run_ingest(spark: SparkSession, landing: Landing, spec: IngestSpec,

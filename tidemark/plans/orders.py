@@ -80,7 +80,18 @@ def upsert_partition_scoped_report(spark: SparkSession, data_dir: str) -> DataFr
     """Key unique within its priority partition; other partitions of the key stay."""
     keys = [*src.KEY, *PARTITION]
     base, incoming = base_and_incoming(spark, data_dir, keys)
-    return merge.upsert(base, incoming, keys)
+    path = new_folder(spark, "orders-by-priority")
+    tables.write_parquet(base, path, PARTITION)
+    current = tables.read_partitioned(spark, path, PARTITION)
+    touched = incoming.select(*PARTITION).distinct()
+    in_touched = current.join(touched, merge.keys_match(current, touched, PARTITION),
+                              "left_semi")
+    # New content of the touched partitions only, staged because it reads the target.
+    stage = new_folder(spark, "orders-by-priority-stage")
+    tables.write_parquet(merge.upsert(in_touched, incoming, keys), stage, PARTITION)
+    tables.write_parquet(tables.read_partitioned(spark, stage, PARTITION), path, PARTITION,
+                         mode="overwrite", dynamic=True)
+    return tables.read_partitioned(spark, path, PARTITION).select(*ORDER_COLUMNS)
 
 
 def write_delete_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +109,11 @@ def write_insert_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_replace_partitions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priority partitions present in incoming replace the base rows of those partitions."""
     base, incoming = base_and_incoming(spark, data_dir)
-    return merge.replace_partitions(base, incoming, PARTITION)
+    path = new_folder(spark, "orders-replace-partitions")
+    tables.write_parquet(base, path, PARTITION)
+    # A dynamic overwrite replaces exactly the partitions present in the batch.
+    tables.write_parquet(incoming, path, PARTITION, mode="overwrite", dynamic=True)
+    return tables.read_partitioned(spark, path, PARTITION).select(*ORDER_COLUMNS)
 
 
 def history_retention(spark: SparkSession, data_dir: str, keep: int = KEEP_VERSIONS

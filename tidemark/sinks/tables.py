@@ -11,6 +11,7 @@ from typing import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -41,6 +42,17 @@ def try_read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame |
         raise
 
 
+def read_partitioned(spark: SparkSession, path: str, partition_by: Sequence[str]
+                     ) -> DataFrame | None:
+    """Read partition folders keeping partition values as text (None when absent)."""
+    df = try_read_parquet(spark, path)
+    if df is None or not partition_by:
+        return df
+    data = [f for f in df.schema.fields if f.name not in partition_by]
+    schema = StructType(data + [StructField(p, StringType()) for p in partition_by])
+    return spark.read.schema(schema).parquet(path)
+
+
 def create_table_as(df: DataFrame, name: str, path: str | None = None) -> None:
     """``CREATE TABLE name AS SELECT``: Parquet, fails if the table already exists."""
     w = df.write.format("parquet").mode("errorifexists")
