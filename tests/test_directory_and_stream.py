@@ -77,3 +77,22 @@ def test_stream_result_does_not_depend_on_micro_batches(spark, tmp_dir):
                                        "o3": (None, "LOW")}
     assert c1 == c2 == c3 == {"URGENT": 1, "HIGH": 1, "LOW": 1}
     assert q1 == q2 == q3 == [("d1/b.json", 2)]
+
+
+def test_ingest_command_line_on_a_directory(spark, tmp_dir):
+    from tidemark.jobs import ingest
+    root = os.path.join(tmp_dir, "raw")
+    # Made-up order lines.
+    write(root, "2024-01-01/a.json", ['{"orderid":"o1","ts":"1","priority":"LOW"}',
+                                      '{"orderid":"o2","ts":"1"}'], 1_700_000_000)
+    write(root, "2024-01-02/b.json", ['{"orderid":"o1","ts":"2","priority":"HIGH"}', "{bad"],
+          1_700_000_100)
+    target, progress = os.path.join(tmp_dir, "orders"), os.path.join(tmp_dir, "progress")
+    args = ["--source", root, "--target", target, "--progress", progress,
+            "--table", "cli_tests.orders"]
+    ingest.main(args)
+    rows = {r["orderid"]: r["ts"] for r in spark.table("cli_tests.orders").collect()}
+    assert rows == {"o1": "2", "o2": "1"}
+    ingest.main(args)  # nothing new: idle
+    assert spark.read.parquet(target + "_audit").count() == 1
+    assert spark.read.parquet(target + "_quarantine").count() == 1

@@ -43,8 +43,13 @@ def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that cannot be ingested, with the reason: ``malformed`` or ``no_key``."""
-    return src.quarantine(_landing(spark, data_dir))
+    """Lines that cannot be ingested, with the reason, written as a quarantine table.
+
+    ``status`` is ``malformed`` or ``no_key``; the table is read back.
+    """
+    path = new_folder(spark, "order-quarantine")
+    tables.write_parquet(src.quarantine(_landing(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 def latest_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
