@@ -19,6 +19,7 @@ CASES = [
     (orders.json_scan, sql.JSON_SCAN),
     (orders.line_problems, sql.LINE_PROBLEMS),
     (orders.sql_transform, sql.URGENT_ORDERS),
+    (orders.schema_drift, sql.SCHEMA_DRIFT),
     (orders.latest_per_order, sql.LATEST_PER_KEY),
     (orders.upsert_report, sql.UPSERT),
     (orders.upsert_by_ordering_report, sql.UPSERT_BY_ORDERING),

@@ -469,3 +469,13 @@ SELECT upper(regexp_replace(priority, '^[ \\t]+|[ \\t]+$', '', 'g')) AS priority
        count(*) AS orders
 FROM cur GROUP BY 1
 """
+
+SCHEMA_DRIFT = _LINES + """
+SELECT (landed_at AT TIME ZONE 'UTC')::DATE AS day, k AS field,
+  CASE json_type(j, '$."' || k || '"')
+    WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'
+    WHEN 'OBJECT' THEN 'object' WHEN 'NULL' THEN 'null' ELSE 'number' END AS kind,
+  count(*) AS records
+FROM objs, unnest(json_keys(j)) AS t(k)
+GROUP BY ALL
+"""
