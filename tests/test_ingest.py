@@ -289,3 +289,29 @@ def test_two_targets_on_one_source_each_get_every_row(spark, landing, tmp_dir):
     run_ingest(spark, landing, b)
     assert table(spark, a) == table(spark, b)
     assert read_audit(spark, a).count() == read_audit(spark, b).count() == 2
+
+
+def test_daily_summary_refresh_rewrites_touched_groups_and_drops_empty(spark, tmp_dir):
+    from tidemark.jobs import summaries
+    from tidemark.jobs.ingest import read_changes
+    files = spark.createDataFrame([("a.json", t(1), t(1)), ("b.json", t(2), t(2))],
+                                  "file_path string, modified_at timestamp, landed_at timestamp")
+    lines = spark.createDataFrame(
+        [("a.json", 1, rec("o1", "2024-01-01T01:00:00", value="10", priority="low")),
+         ("a.json", 2, rec("o2", "2024-01-03T01:00:00", value="5", priority="HIGH")),
+         ("b.json", 1, rec("o1", "2024-01-02T01:00:00", value="7.5", priority="HIGH "))],
+        "file_path string, line_no int, body string")
+    land = from_tables(files, lines)
+    spec = spec_for(tmp_dir, "daily")
+    name, path = "tests_daily.summary", f"{tmp_dir}/summary"
+    run_ingest(spark, land.visible_at(F.lit(t(2))), spec)
+    summaries.store(spark, spark.table(spec.table), name, path)
+    untouched = glob.glob(f"{path}/day=2024-01-03/priority=HIGH/*.parquet")
+    mtime = os.path.getmtime(untouched[0])
+    r2 = run_ingest(spark, land, spec)
+    changes = read_changes(spark, spec).where(F.col("commit").endswith(f"-{r2.run}"))
+    summaries.refresh(spark, spark.table(spec.table), changes, name, path)
+    got = sorted((str(r["day"]), r["priority"], r["orders"], r["order_value_sum"])
+                 for r in summaries.read(spark, name).collect())
+    assert got == [("2024-01-02", "HIGH", 1, 7.5), ("2024-01-03", "HIGH", 1, 5.0)]
+    assert os.path.getmtime(untouched[0]) == mtime
