@@ -29,18 +29,22 @@ class ProgressStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._id: str | None = None
 
     # ---- identity -------------------------------------------------------
     def store_id(self) -> str:
-        meta = try_read_parquet(self.spark, f"{self.path}/meta")
-        if meta is not None:
-            row = meta.first()
+        """The store's id, created with the store and read once per instance."""
+        if self._id is None:
+            meta = try_read_parquet(self.spark, f"{self.path}/meta")
+            row = meta.first() if meta is not None else None
             if row is not None:
-                return row["store_id"]
-        sid = uuid.uuid4().hex[:16]
-        self.spark.createDataFrame([(sid,)], "store_id string").coalesce(1).write.mode(
-            "overwrite").parquet(f"{self.path}/meta")
-        return sid
+                self._id = row["store_id"]
+            else:
+                sid = uuid.uuid4().hex[:16]
+                self.spark.createDataFrame([(sid,)], "store_id string").coalesce(1).write.mode(
+                    "overwrite").parquet(f"{self.path}/meta")
+                self._id = sid
+        return self._id
 
     # ---- commits --------------------------------------------------------
     def commits(self) -> DataFrame | None:
