@@ -54,3 +54,26 @@ def test_report_matches_sql(spark, small_dir, plan, statement):
     cols, expected = duck(small_dir, statement)
     assert df.columns == cols
     assert multiset(df.collect()) == multiset(expected)
+
+
+ZONE_SENSITIVE = [
+    (trips.hourly_profile, sql.TRIP_HOURLY_PROFILE),
+    (trips.daily_summary, sql.TRIP_DAILY_SUMMARY),
+    (landing.arrival_stats, sql.ARRIVAL_STATS),
+    (landing.files_after, sql.FILES_AFTER),
+    (orders.state_as_of, sql.STATE_AS_OF),
+]
+
+
+@pytest.mark.parametrize("plan,statement", ZONE_SENSITIVE,
+                         ids=[c[0].__name__ for c in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_session_zone(spark, data_root, plan, statement):
+    sf_dir = f"{data_root}/sf0.01"
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = plan(spark, sf_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    _, expected = duck(sf_dir, statement)
+    assert multiset(rows) == multiset(expected)

@@ -10,6 +10,7 @@ from tidemark.functions.columns import (
     iso_month,
     normalized_priority,
     utc_instant,
+    wall_clock_micros,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "iso_month",
     "normalized_priority",
     "utc_instant",
+    "wall_clock_micros",
 ]

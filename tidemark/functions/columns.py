@@ -72,3 +72,15 @@ def arrival_key(landed_at: str = "landed_at", file_path: str = "file_path",
     """Struct that orders records by arrival: landing time, then path, then line."""
     return F.struct(F.col(landed_at).alias("landed_at"), F.col(file_path).alias("file_path"),
                     F.col(line_no).alias("line_no"))
+
+
+def wall_clock_micros(col: Column) -> Column:
+    """Microseconds since the epoch of a ``timestamp_ntz`` read as UTC wall-clock time.
+
+    Built from the value's own fields, so the session time zone (and its
+    daylight-saving gaps and repeats) plays no part.
+    """
+    seconds = F.extract(F.lit("SECOND"), col)
+    utc = F.make_timestamp(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col),
+                           F.minute(col), seconds, F.lit("UTC"))
+    return F.unix_micros(utc)

@@ -12,6 +12,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import wall_clock_micros
 from tidemark.operators.summaries import approx_quantiles, count_rows, exact_sum_as_double
 from tidemark.sinks import tables
 from tidemark.sources import trips as trip_src
@@ -110,8 +111,9 @@ def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = trip_src.read_table(spark, data_dir)
     valid = F.col("dropoff_datetime").isNotNull() & (
         F.col("dropoff_datetime") >= F.col("pickup_datetime"))
-    minutes = (F.unix_micros(F.col("dropoff_datetime").cast("timestamp"))
-               - F.unix_micros(F.col("pickup_datetime").cast("timestamp"))) / F.lit(60e6)
+    # Difference of two wall-clock times, free of the session zone's daylight saving.
+    minutes = (wall_clock_micros(F.col("dropoff_datetime"))
+               - wall_clock_micros(F.col("pickup_datetime"))) / F.lit(60e6)
     weekday = ((F.dayofweek("pickup_datetime") + 5) % 7 + 1).cast("int")
     return t.groupBy("type", weekday.alias("weekday"),
                      F.hour("pickup_datetime").cast("int").alias("hour")).agg(
