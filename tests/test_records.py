@@ -19,6 +19,10 @@ LINES = [
     (11, '{"ts":"2024-01-01"}'),
     (12, '{"orderid":"E","note":"tab\\there \\u00e9 \\ud83d\\ude00","order_value":1e3}'),
     (13, '"just text"'),
+    (14, '{"orderid":"t1"}]'),
+    (15, '{"orderid":"t2"}]}'),
+    (16, '{"orderid":"t3"}}'),
+    (17, '{"orderid":"t4","items":[{"sku":"a","qty":1}]}'),
 ]
 
 
@@ -33,7 +37,8 @@ def test_statuses(spark):
     status = {n: r["status"] for n, r in rows.items()}
     assert status == {1: "valid", 2: "valid", 3: "malformed", 4: "malformed", 5: "malformed",
                       6: "blank", 7: "blank", 8: "no_key", 9: "no_key", 10: "no_key",
-                      11: "no_key", 12: "valid", 13: "malformed"}
+                      11: "no_key", 12: "valid", 13: "malformed", 14: "malformed",
+                      15: "malformed", 16: "malformed", 17: "valid"}
 
 
 def test_text_kept_as_written(spark):
@@ -69,3 +74,13 @@ def test_inferred_field_names_with_pattern_characters(spark):
                                "file_path string, line_no int, body string")
     row = parse_lines(df, schema).first()
     assert row["status"] == "valid" and row["a.b(c"] == "12.50"
+
+
+def test_object_check_agrees_with_classification(spark):
+    from tidemark.sources.records import is_one_object
+    df = spark.createDataFrame([("f.json", n, b) for n, b in LINES],
+                               "file_path string, line_no int, body string")
+    rows = parse_lines(df).select("line_no", "status",
+                                  is_one_object(F.col("body")).alias("obj")).collect()
+    for r in rows:
+        assert r["obj"] == (r["status"] in ("valid", "no_key")), r

@@ -48,10 +48,13 @@ def is_one_object(body: Column) -> Column:
     """True when the text is exactly one JSON object (nothing before or after it).
 
     ``json_object_keys`` accepts only objects; wrapping the text in brackets
-    and asking for the array length rejects a second value after the first.
+    and asking for the array length rejects a second value after the first,
+    and parsing it as the value of a wrapper object rejects a stray ``]``.
     """
     wrapped = F.concat(F.lit("["), body, F.lit("]"))
-    one = F.json_object_keys(body).isNotNull() & (F.json_array_length(wrapped) == 1)
+    wrapped_value = F.concat(F.lit('{"v":'), body, F.lit("}"))
+    one = (F.json_object_keys(body).isNotNull() & (F.json_array_length(wrapped) == 1)
+           & (~body.contains("]") | F.json_object_keys(wrapped_value).isNotNull()))
     return F.coalesce(one, F.lit(False))
 
 
@@ -72,7 +75,8 @@ def parse_lines(lines: DataFrame, schema: StructType = ORDER_SCHEMA) -> DataFram
     The line is parsed as the JSON array ``[<line>]``: exactly one object
     gives one element, several values give several (or a syntax error), and
     anything that is not an object gives a null element.  A line must also
-    end with ``}`` so that nothing trails the object.  ``orderid`` is parsed
+    end with ``}``, and a line holding ``]`` must parse as the value of a
+    wrapper object, so that nothing trails the object.  ``orderid`` is parsed
     as a variant so that its JSON kind is known exactly.  ``lines`` needs
     ``body``; all its columns are kept.
     """
@@ -82,8 +86,13 @@ def parse_lines(lines: DataFrame, schema: StructType = ORDER_SCHEMA) -> DataFram
     wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(element))
     with_parsed = lines.withColumn("_arr", wrapped)
     rec = F.get(F.col("_arr"), 0)
+    # Text after the object can slip past the array parse only by closing the
+    # array early with ']'; for such lines the object is also parsed as the
+    # value of a wrapper object, which rejects anything that follows it.
+    wrapped_value = F.concat(F.lit('{"v":'), body, F.lit("}"))
+    nothing_after = ~body.contains("]") | F.json_object_keys(wrapped_value).isNotNull()
     one_object = F.coalesce((F.size("_arr") == 1) & rec.isNotNull()
-                            & body.rlike(r"\}\s*$"), F.lit(False))
+                            & body.rlike(r"\}\s*$") & nothing_after, F.lit(False))
     oid = rec["orderid"]
     oid_kind = F.schema_of_variant(oid)
     oid_text = oid.cast("string")
