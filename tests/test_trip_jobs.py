@@ -74,3 +74,12 @@ def test_incremental_summary_rewrites_only_touched_months(spark, tmp_dir):
     summary = spark.read.schema("total_rides bigint, total_amount_earned double, "
                                 "year string, month string").parquet(f"{tmp_dir}/s")
     assert summary.count() == 3
+
+
+def test_rollup_command_line(spark, tmp_dir):
+    write_partitioned(trips(spark), f"{tmp_dir}/trips")
+    spark.sql("CREATE DATABASE IF NOT EXISTS trip_cli")
+    jobs.main(["rollup", "--table", "trip_cli.nyctaxi", "--location", f"{tmp_dir}/trips",
+               "--summary", "trip_cli.summary", "--summary-location", f"{tmp_dir}/summary"])
+    got = sorted(map(tuple, spark.table("trip_cli.summary").collect()))
+    assert got == [("2023", "12", 1, 7.25), ("2024", "01", 3, 22.0), ("2024", "3", 1, None)]

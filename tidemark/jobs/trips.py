@@ -111,11 +111,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--table", required=True)
     p.add_argument("--location", required=True)
     p.add_argument("--summary", help="summary table name (rollup) or folder (refresh)")
+    p.add_argument("--summary-location", help="folder of the rollup's summary table")
     p.add_argument("--new-location", help="target folder for compaction")
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"tidemark-trips-{args.action}").getOrCreate()
     if args.action == "rollup":
-        monthly_rollup(spark, args.table, args.location, args.summary)
+        monthly_rollup(spark, args.table, args.location, args.summary, args.summary_location)
     elif args.action == "refresh":
         trip_src.declare_table(spark, args.table, args.location)
         refresh_monthly_summary(spark, args.table, args.summary)
