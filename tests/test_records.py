@@ -84,3 +84,14 @@ def test_object_check_agrees_with_classification(spark):
                                   is_one_object(F.col("body")).alias("obj")).collect()
     for r in rows:
         assert r["obj"] == (r["status"] in ("valid", "no_key")), r
+
+
+def test_schema_inference_equals_spark_json_reader(spark, small_dir):
+    from tidemark.plans import orders
+    from tidemark.sources.landing import read_tables
+    from tidemark.sources.records import is_one_object
+    lines = read_tables(spark, small_dir).data_lines()
+    bodies = [r["body"] for r in lines.where(is_one_object(F.col("body"))).collect()]
+    reference = spark.read.json(spark.sparkContext.parallelize(bodies)).schema
+    got = {r["field"]: r["data_type"] for r in orders.schema_inference(spark, small_dir).collect()}
+    assert got == {f.name: f.dataType.simpleString() for f in reference.fields}
