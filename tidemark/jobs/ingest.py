@@ -35,7 +35,7 @@ from typing import Callable, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tidemark.jobs.progress import ProgressStore
 from tidemark.operators import merge
@@ -46,11 +46,6 @@ from tidemark.sources.landing import Landing, from_directory
 from tidemark.sources.records import ORDER_COLUMNS, ORDER_SCHEMA, parse_lines, quarantine_rows
 from tidemark.sources.schema import infer_schema
 
-QUARANTINE_SCHEMA = StructType([StructField("file_path", StringType()),
-                                StructField("line_no", StringType()),
-                                StructField("status", StringType()),
-                                StructField("body", StringType())])
-
 # Partition column of a table stored in key-hash buckets.
 BUCKET_COLUMN = "key_bucket"
 
@@ -179,7 +174,8 @@ def _batch(spark: SparkSession, landing: Landing, files: DataFrame, spec: Ingest
     if spec.schema == "infer":
         probe = parse_lines(lines, StructType([]))
         valid_bodies = probe.where(F.col("status") == "valid").select("body")
-        schema = infer_schema(valid_bodies)
+        stored = read_current(spark, spec)
+        schema = infer_schema(valid_bodies, known=stored.schema if stored is not None else None)
     # Parsed once per run and reused by the guard, quarantine, audit and merge; a
     # lost cached block is recomputed from the run's fixed file list.
     parsed = parse_lines(lines, schema).persist(StorageLevel.MEMORY_AND_DISK)
@@ -232,7 +228,8 @@ def _merge(spark: SparkSession, spec: IngestSpec, winners: DataFrame):
     touched partition only (a partition missing from the new rows is emptied).
     """
     current = read_current(spark, spec)
-    if current is None and spec.initial is not None:
+    first_write = current is None
+    if first_write and spec.initial is not None:
         current = spec.with_bucket(spec.initial)
     if current is None:
         return (winners.limit(0) if spec.method == "delete" else winners), []
@@ -241,6 +238,11 @@ def _merge(spark: SparkSession, spec: IngestSpec, winners: DataFrame):
     merge.check_compatible(current, winners)
     if not parts:
         return _apply_method(spec, current, winners, keys), []
+    if first_write:
+        # Nothing is stored yet, so the starting rows of all partitions are written.
+        scoped = keys + (parts if spec.key_scope == "partition" else [])
+        every = current.select(*parts).unionByName(winners.select(*parts)).distinct()
+        return _apply_method(spec, current, winners, scoped), every
     touched = winners.select(*parts).distinct()
     if spec.method == "delete":
         k = winners.select(*keys)
@@ -282,6 +284,16 @@ def _replaced(spark: SparkSession, spec: IngestSpec, winners: DataFrame) -> Data
     return current.join(k, merge.keys_match(current, k, keys), "left_semi")
 
 
+def _new_bad_lines(spark, spec, store, run, parsed) -> DataFrame:
+    """Bad lines of the batch that no other run has put into quarantine."""
+    bad = quarantine_rows(parsed)
+    known = read_quarantine(spark, spec)
+    if known is None:
+        return bad
+    others = known.where(F.col("commit") != f"{store.store_id()}-{run}")
+    return bad.join(others.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
+
+
 def _stage(spark, spec, store, run, files, parsed, winners) -> dict:
     replaced = _replaced(spark, spec, winners)
     changes = winners.withColumn("side", F.lit("after"))
@@ -301,14 +313,7 @@ def _stage(spark, spec, store, run, files, parsed, winners) -> dict:
             emptied = touched.join(staged, merge.keys_match(touched, staged,
                                                             spec.partition_by), "left_anti")
         emptied.write.mode("overwrite").parquet(store.stage_path(run, "emptied"))
-    bad = quarantine_rows(parsed)
-    known = read_quarantine(spark, spec)
-    if known is not None:
-        sid_run = f"{store.store_id()}-{run}"
-        known = known.where(F.col("commit") != sid_run)
-        bad = bad.join(known.select("file_path", "line_no"), ["file_path", "line_no"],
-                       "left_anti")
-    bad.write.mode("overwrite").parquet(store.stage_path(run, "quarantine"))
+    _new_bad_lines(spark, spec, store, run, parsed).write.mode("overwrite").parquet(store.stage_path(run, "quarantine"))
     audit = _audit_row(run, parsed, files)
     _audit_df(spark, audit).coalesce(1).write.mode("overwrite").parquet(
         store.stage_path(run, "audit"))
@@ -397,8 +402,7 @@ def run_ingest(spark: SparkSession, landing: Landing, spec: IngestSpec,
 def _run_batch(spark, spec, store, run, files, parsed, records, fail_at) -> RunResult:
     if records.isEmpty():
         # Empty-batch guard: nothing to transform or write; the files still count as read.
-        bad = quarantine_rows(parsed)
-        bad.write.mode("overwrite").parquet(store.stage_path(run, "quarantine"))
+        _new_bad_lines(spark, spec, store, run, parsed).write.mode("overwrite").parquet(store.stage_path(run, "quarantine"))
         audit = _audit_row(run, parsed, files)
         _audit_df(spark, audit).coalesce(1).write.mode("overwrite").parquet(
             store.stage_path(run, "audit"))

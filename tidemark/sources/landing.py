@@ -15,13 +15,15 @@ from split offsets without funnelling a file through one task.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+import re
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidemark.functions.columns import first_folder, has_hidden_segment
+from tidemark.functions.columns import has_hidden_segment
 
 
 @dataclass(frozen=True)
@@ -30,16 +32,18 @@ class Landing:
 
     files: DataFrame
     lines: DataFrame
+    #: Reads the lines of some files only, where the store can open files one by one.
+    read_files: Callable[[DataFrame], DataFrame] | None = None
 
     def visible_at(self, cutoff: Column | None) -> "Landing":
         """The landing area as a run at ``cutoff`` saw it: files landed strictly before."""
         if cutoff is None:
             return self
-        return Landing(self.files.where(F.col("landed_at") < cutoff), self.lines)
+        return replace(self, files=self.files.where(F.col("landed_at") < cutoff))
 
     def landed_from(self, cutoff: Column) -> "Landing":
         """Only the files landed at or after ``cutoff``."""
-        return Landing(self.files.where(F.col("landed_at") >= cutoff), self.lines)
+        return replace(self, files=self.files.where(F.col("landed_at") >= cutoff))
 
     def data_files(self) -> DataFrame:
         """Data files only: objects with no path segment starting with '_' or '.'."""
@@ -52,26 +56,25 @@ class Landing:
         it when its measured size allows and falls back to a shuffle join
         otherwise.
         """
-        files = self.data_files() if files is None else files
+        lines = self.lines
+        if files is None:
+            files = self.data_files()
+        elif self.read_files is not None:
+            lines = self.read_files(files)
         meta = files.select("file_path", "landed_at", "modified_at")
-        lines = self.lines.select("file_path", "line_no", "body")
+        lines = lines.select("file_path", "line_no", "body")
         return spread(lines).join(meta, "file_path")
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy work at least one task per core.
 
-    Large inputs already have far more splits than cores and are left as
-    they are; an input with fewer splits (for instance a file stored as one
-    row group) is spread round-robin so that parsing uses every core.
+    Large inputs have far more files than there are cores and are left as they
+    are; fewer files (each perhaps stored as one row group) are spread
+    round-robin so that parsing uses every core.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the scan's own splits.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if len(df.inputFiles()) < cores else df
 
 
 def from_tables(files: DataFrame, lines: DataFrame) -> Landing:
@@ -92,6 +95,15 @@ def qualified_root(root: str) -> str:
     return "file:" + os.path.abspath(root).rstrip("/")
 
 
+def relative_path(address: Column, root: str) -> Column:
+    """The path below ``root`` of a file address as Spark's ``_metadata`` gives it, decoded once."""
+    # Only %xx is encoded in addresses; a plus sign stands for itself.
+    path = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+    prefix = re.sub("^file:/+", "file:/", qualified_root(root) + "/")
+    plain = F.regexp_replace(path, "^file:/+", "file:/")
+    return F.when(plain.startswith(prefix), F.substring(plain, len(prefix) + 1, 1 << 30)).otherwise(path)
+
+
 def list_directory(spark: SparkSession, root: str) -> DataFrame:
     """File inventory of a directory tree, listed by Spark in parallel.
 
@@ -100,26 +112,31 @@ def list_directory(spark: SparkSession, root: str) -> DataFrame:
     is the modification time.  Spark's listing leaves out hidden names and
     empty files.
     """
-    prefix = qualified_root(root) + "/"
     listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-              .load(root).select("path", "modificationTime", "length"))
-    rel = F.when(F.col("path").startswith(prefix),
-                 F.expr(f"substring(path, {len(prefix) + 1})")).otherwise(F.col("path"))
-    return listed.select(rel.alias("file_path"), F.col("modificationTime").alias("modified_at"),
+              .load(root).select(F.col("_metadata.file_path").alias("path"), "modificationTime", "length"))
+    return listed.select(relative_path(F.col("path"), root).alias("file_path"),
+                         F.col("modificationTime").alias("modified_at"),
                          F.col("modificationTime").alias("landed_at"),
                          F.col("length").alias("size"))
 
 
-def read_directory_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_directory_lines(spark: SparkSession, root: str, files: DataFrame | None = None) -> DataFrame:
     """Every line of every file under ``root`` with its 1-based line number.
 
+    With ``files`` only those listed there are opened.  Their names pass through the
+    driver, which lists the files of any read.
+
     Files are read as splittable text.  Each split's lines carry consecutive
     row ids, so a line's number is the count of lines in earlier splits of
     the same file (a small per-split aggregate) plus its position in its own
     split.  No file is gathered into one task.
     """
-    prefix = qualified_root(root) + "/"
-    raw = (spark.read.option("recursiveFileLookup", "true").text(root)
+    places: str | list[str] = root
+    if files is not None:
+        # Characters that have a meaning in path patterns stand for themselves here.
+        places = [re.sub(r"([\\\[\]{}*?])", r"\\\1", f"{root.rstrip('/')}/{row[0]}")
+                  for row in files.select("file_path").collect()]
+    raw = (spark.read.option("recursiveFileLookup", "true").text(places)
            .select(F.col("value").alias("body"),
                    F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_block_start").alias("block_start"),
@@ -131,9 +148,7 @@ def read_directory_lines(spark: SparkSession, root: str) -> DataFrame:
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
     lines = raw.join(splits.select("path", "block_start", "offset", "first_rid"),
                      ["path", "block_start"])
-    rel = F.when(F.col("path").startswith(prefix),
-                 F.expr(f"substring(path, {len(prefix) + 1})")).otherwise(F.col("path"))
-    return lines.select(rel.alias("file_path"),
+    return lines.select(relative_path(F.col("path"), root).alias("file_path"),
                         (F.col("offset") + F.col("rid") - F.col("first_rid") + 1)
                         .cast("int").alias("line_no"),
                         "body")
@@ -141,8 +156,5 @@ def read_directory_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def from_directory(spark: SparkSession, root: str) -> Landing:
     """A landing area that is a real directory tree of JSON Lines files."""
-    return Landing(list_directory(spark, root).drop("size"), read_directory_lines(spark, root))
-
-
-def folder_column(path: str = "file_path") -> Column:
-    return first_folder(F.col(path))
+    return Landing(list_directory(spark, root).drop("size"), read_directory_lines(spark, root),
+                   lambda files: read_directory_lines(spark, root, files))

@@ -66,7 +66,9 @@ def spelled(body: Column, field: str, parsed: Column) -> Column:
     """
     name = r"\Q" + field.replace(r"\E", r"\E\\E\Q") + r"\E"
     token = F.regexp_extract(body, r'"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}]', 1)
-    return F.when(parsed.rlike(_NUMBER_TEXT) & (token != ""), token).otherwise(parsed)
+    # A field of the same name inside another value has another number.
+    same = token.try_cast("double") == parsed.try_cast("double")
+    return F.when(parsed.rlike(_NUMBER_TEXT) & same, token).otherwise(parsed)
 
 
 def parse_lines(lines: DataFrame, schema: StructType = ORDER_SCHEMA) -> DataFrame:
@@ -83,7 +85,8 @@ def parse_lines(lines: DataFrame, schema: StructType = ORDER_SCHEMA) -> DataFram
     fields = [f for f in schema.fields if f.name != "orderid"]
     element = StructType([StructField("orderid", VariantType())] + fields)
     body = F.col("body")
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(element))
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(element),
+                          {"allowSingleQuotes": "false"})
     with_parsed = lines.withColumn("_arr", wrapped)
     rec = F.get(F.col("_arr"), 0)
     # Text after the object can slip past the array parse only by closing the

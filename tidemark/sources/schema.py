@@ -6,7 +6,7 @@ across tasks.  The merged variant schema is then named the way Spark's JSON
 reader infers types:
 
 * all booleans -> ``boolean``; all integers -> ``bigint``;
-* numbers with fractions -> ``double``;
+* numbers with fractions -> ``double``; whole numbers too long for it -> ``decimal``;
 * any string, or mixed kinds -> ``string``; only nulls -> ``string``;
 * arrays and objects are typed element- and field-wise by the same rules,
   object fields sorted by name.
@@ -20,6 +20,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DecimalType,
     DoubleType,
     LongType,
     StringType,
@@ -64,8 +65,10 @@ def json_type(variant_schema: str) -> DataType:
     if upper in ("DOUBLE", "FLOAT"):
         return DoubleType()
     if upper.startswith("DECIMAL"):
-        scale = int(upper.rstrip(")").split(",")[1]) if "," in upper else 0
-        return LongType() if scale == 0 else DoubleType()
+        # Whole numbers are bigint up to 19 digits, and 20 digits hold them together with
+        # fractions such as 5.0; only longer whole numbers need more.
+        precision, scale = map(int, upper[8:-1].split(","))
+        return DecimalType(precision, 0) if scale == 0 and precision > 20 else DoubleType()
     return StringType()
 
 
@@ -76,12 +79,18 @@ def field_type_names(bodies: DataFrame, body: str = "body") -> DataFrame:
         F.schema_of_variant_agg(F.col("value")).alias("variant_schema"))
 
 
-def infer_schema(bodies: DataFrame, body: str = "body") -> StructType:
+def infer_schema(bodies: DataFrame, body: str = "body", known: StructType | None = None) -> StructType:
     """Inferred record schema of the JSON objects in ``body``, fields sorted by name.
 
+    A field that is null in every record has its type in ``known``, if it has one there.
     Only the small per-field result (one row per distinct field name) is
     brought to the driver.
     """
     rows = field_type_names(bodies, body).collect()
-    return StructType(sorted((StructField(r["field"], json_type(r["variant_schema"]))
+    stored = {f.name: f.dataType for f in known or ()}
+
+    def type_of(field: str, found: str) -> DataType:
+        return stored[field] if found == "VOID" and field in stored else json_type(found)
+
+    return StructType(sorted((StructField(r["field"], type_of(r["field"], r["variant_schema"]))
                               for r in rows), key=lambda f: f.name))
