@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import language_id, mixing, ngram_join, queries, suffix_dedup
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import limit_batches, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is told with a clear margin; ``lang`` stays as it was."""
+    limit_batches(spark)
     samples = language_id.language_samples(docs)
     found = language_id.language_of(F.col("text"), samples)
     return docs.where(~found["rejected"])
@@ -24,6 +25,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group linked by four fifths of their five-word shingles."""
+    limit_batches(spark)
     groups = ngram_join.similar_groups(docs, percent=80, size=5)
     later = groups.where("doc_id <> component_id").select("doc_id")
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
@@ -34,8 +36,9 @@ def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Characters that a cut leaves in part go with the cut.
     """
-    kept = suffix_dedup.remove_repeats(docs)
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(suffix_dedup.whole_characters(F.col("kept")))
+    limit_batches(spark)
+    kept = suffix_dedup.remove_repeats(docs, as_text=True)
+    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.col("kept"))
     changed = kept.withColumn("text", text).where((F.size("removed") == 0) | (F.trim("text") != ""))
     return changed.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
@@ -49,6 +52,7 @@ def training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Digests of the SentencePiece ids of each document and of the text decoded from them."""
+    limit_batches(spark)
     return queries.piece_digests(docs, queries.tokenizer_file(queries.PIECE_MODEL))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (fingerprints, language_id, maxent, mixing, ngram_join, quality_rules, sentencepieces,
                           suffix_dedup, token_files, warc)
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import limit_batches, stored
 from tidemark.workspace import new_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -22,6 +22,7 @@ WORD_MODEL = "word_bpe_49k.json"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
@@ -46,6 +47,7 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages written to web archives and read back; repeated payloads of 1000 bytes or more are revisits."""
+    limit_batches(spark)
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     hashed = pages.withColumn("payload", payload).select(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.workspace import new_folder
 
@@ -22,6 +22,11 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
+def limit_batches(spark: SparkSession, size: str = "16m") -> None:
+    """Hand texts to Python in batches of at most ``size``; tasks need several times that to work on them."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """``rows`` written to the cluster's shared folder and read back, which ends their lineage."""
     folder = new_folder(rows.sparkSession, label)

@@ -27,8 +27,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from tidemark.llm.bytetext import Substrings, pieces, ranges, text_buffer
 from tidemark.llm.storage import stored
@@ -228,51 +229,52 @@ def repeated_runs(docs: DataFrame, length: int = 100, parts: int | None = None,
     return runs.where("settled").select("_id", "start", "windows").unionByName(single)
 
 
-CUT = "struct<kept:binary,removed:array<struct<start:long,end:long>>>"
+def _cut(text: bytes, start: np.ndarray, end: np.ndarray) -> tuple[bytes, list[dict]]:
+    """``text`` without the spans, and the maximal runs that they form."""
+    order = np.argsort(start)
+    start, reach = start[order], np.maximum.accumulate(end[order])
+    new = np.append(True, start[1:] > reach[:-1])
+    spans = list(zip(start[new].tolist(), reach[np.append(new[1:], True)].tolist(), strict=True))
+    places = [0, *(place for span in spans for place in span), len(text)]
+    kept = b"".join([text[a:b] for a, b in zip(places[::2], places[1::2], strict=True)])
+    return kept, [{"start": a, "end": b} for a, b in spans]
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = False) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) with ``kept`` and ``removed``.
 
-    ``kept`` is the UTF-8 text without the removed bytes, and ``removed`` lists the
-    maximal runs removed (start and end in bytes).  Null texts count as empty.
-    Which documents come earlier: see ``with_unique_order``.  Columns of these
-    names are replaced.
+    ``kept`` is the UTF-8 text without the removed bytes: binary, or with
+    ``as_text`` a string without the characters of which a cut leaves only a part.
+    ``removed`` lists the maximal runs removed (start and end in bytes).  Null texts
+    count as empty.  Which documents come earlier: see ``with_unique_order``.
+    Columns of these names are replaced.
     """
-    docs = with_unique_order(docs.drop("kept", "removed"))
+    docs = docs.drop("kept", "removed")
+    columns = docs.columns
+    docs = with_unique_order(docs)
     spans = (repeated_runs(docs, length).groupBy("_id")
              .agg(F.collect_list(F.struct("start", "windows")).alias("_runs")))
+    span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
-    def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        kept, removed = [], []
-        data, offsets = text_buffer(texts)
-        raw = data.tobytes()
-        for i, runs in enumerate(lists):
-            text = raw[offsets[i]:offsets[i + 1]]
-            spans: list[list[int]] = []
-            if runs.is_valid:
-                fields = runs.values.flatten()
-                start = np.asarray(fields[0])
-                end = start + np.asarray(fields[1]) - 1 + length
-                order = np.argsort(start)
-                start, reach = start[order], np.maximum.accumulate(end[order])
-                new = np.append(True, start[1:] > reach[:-1])
-                spans = list(zip(start[new].tolist(), reach[np.append(new[1:], True)].tolist(), strict=True))
-            places = [0, *(p for span in spans for p in span), len(text)]
-            kept.append(b"".join([text[a:b] for a, b in zip(places[::2], places[1::2], strict=True)]))
-            removed.append([{"start": a, "end": b} for a, b in spans])
-        return pa.StructArray.from_arrays(
-            [pa.array(kept, pa.binary()),
-             pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], ["kept", "removed"])
-
-    return (docs.join(spans, "_id", "left")
-            .withColumn("_cut", F.arrow_udf(cut, CUT)("text", "_runs"))
-            .select("*", "_cut.kept", "_cut.removed").drop("_id", "_runs", "_cut"))
-
-
-def whole_characters(data: Column) -> Column:
-    """UTF-8 bytes as text, without characters of which a cut left only a part."""
-    def decode(column: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in column.to_pylist()], pa.string())
-
-    return F.arrow_udf(decode, "string")(data)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high in pieces(batch.column("text")):
+                rows = batch.slice(low, high - low)
+                data, offsets = text_buffer(rows.column("text"))
+                raw, kept, removed = data.tobytes(), [], []
+                for i, runs in enumerate(rows.column("_runs")):
+                    text, spans = raw[offsets[i]:offsets[i + 1]], []
+                    if runs.is_valid:
+                        start, windows = (np.asarray(field) for field in runs.values.flatten())
+                        text, spans = _cut(text, start, start + windows - 1 + length)
+                    kept.append(text.decode("utf-8", "ignore") if as_text else text)
+                    removed.append(spans)
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows.column(c) for c in columns), pa.array(kept, pa.string() if as_text else pa.binary()),
+                     pa.array(removed, span_type)], [*columns, "kept", "removed"])
+
+    schema = StructType([*docs.select(columns).schema.fields,
+                         StructField("kept", StringType() if as_text else BinaryType()),
+                         StructField("removed", ArrayType(StructType([StructField("start", LongType()),
+                                                                      StructField("end", LongType())])))])
+    return docs.join(spans, "_id", "left").select(*columns, "_runs").mapInArrow(cut, schema)
