@@ -40,7 +40,7 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def pieces(column: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, int]]:
+def pieces(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges whose texts hold at most ``most`` bytes together, or one row that holds more."""
     _, offsets = text_buffer(column)
     low = 0

@@ -118,7 +118,7 @@ def _word_table(model: str) -> ChunkTable:
     merge, normalise = tokenizer.model.tokenize, tokenizer.normalizer.normalize_str
     spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
-    @lru_cache(maxsize=300_000)
+    @lru_cache(maxsize=100_000)
     def stem(word: str) -> tuple[int, ...]:
         return tuple([token.id for token in merge(word)])
 
