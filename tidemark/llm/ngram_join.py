@@ -5,8 +5,9 @@ reaches a threshold.  The join has three steps:
 
 1. Documents with equal sets become one node.
 2. Each node's set is cut into so many segments of the hash space that two
-   linked sets must agree in one of them.  Nodes that share a segment, directly
-   or through others, form a candidate group; most nodes have none.
+   linked sets must agree in one of them.  Nodes that share several segments,
+   directly or through others, form a candidate group, and so do all nodes with a
+   segment that reaches beyond such a group.  Most nodes are in none.
 3. Within a group the sets, in one global order, form a prefix tree.  Its edges
    are walked once for all sets at a time, so sets that begin alike share the
    count of common n-grams.  A subtree is left as soon as the n-grams that
@@ -27,6 +28,7 @@ from pyspark.sql.window import Window
 
 from tidemark.llm.bytetext import LOWER, Substrings, mix, pieces, text_buffer, word_bounds
 from tidemark.llm.components import components
+from tidemark.llm.storage import stored
 from tidemark.workspace import new_folder
 
 
@@ -63,6 +65,8 @@ def ngram_sets(column: pa.Array, size: int = 3) -> tuple[np.ndarray, np.ndarray]
     return hashes[new], np.bincount(owner[new], minlength=len(column))
 
 
+#: Marks that a set shares with the first of a group of copies.
+FIRM = 3
 #: Expected number of equal segments of two sets that differ as much as linked ones can.  Differences
 #: fall on segments at random, so the chance that none is equal is under exp(-UNHIT), one in a million.
 UNHIT = 14
@@ -240,16 +244,29 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, block: int
      .write.parquet(f"{folder}/sets"))
     described = spark.read.schema(schema).parquet(f"{folder}/sets")
 
+    # Of all marks only those of several nodes are kept, with the smallest of these.
     marks = described.select("node", F.explode("marks").alias("mark"))
-    near = marks.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("mark")).alias("b"))
-    candidates = components(near).withColumnRenamed("component", "candidate")
+    shared = stored(marks.withColumn("first", F.min("node").over(Window.partitionBy("mark"))).where("node <> first")
+                    .distinct(), "shared")
+
+    # Copies with small changes share many marks with the first of them, and form one group.
+    often = shared.groupBy(F.col("node").alias("a"), F.col("first").alias("b")).count().where(F.col("count") >= FIRM)
+    close = components(often).select("node", F.col("component").alias("candidate"))
+    # What shares a mark beyond such groups is compared mark by mark.
+    holders = shared.select("mark", "node").unionByName(shared.select("mark", F.col("first").alias("node")).distinct())
+    loose = (holders.join(close, "node", "left").groupBy("mark")
+             .agg(F.min(F.coalesce("candidate", "node")).alias("low"), F.max(F.coalesce("candidate", "node")).alias("high"))
+             .where("low <> high").select("mark"))
+    single = holders.join(loose, "mark").select("node", F.col("mark").alias("candidate"))
 
     # One document stands for all with the same set.
     nodes = described.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("least"), F.first("n_shingles").alias("n"))
-    members = candidates.join(nodes, "node")
-    weights = members.groupBy("candidate").agg(F.ceil(F.sum("n") / block).alias("blocks"))
-    members = members.join(weights, "candidate").select("node", "candidate", "blocks", F.col("least").alias("doc_id"))
+    groups = close.unionByName(single)
+    weights = groups.join(nodes, "node").groupBy("candidate").agg(
+        F.ceil(F.sum("n") / block).alias("blocks"), F.min("node").alias("leader"))
+    members = stored(groups.join(weights, "candidate"), "groups")
+    wanted = members.select("node").distinct().join(nodes, "node").select("node", F.col("least").alias("doc_id"))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -260,15 +277,11 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, block: int
                 own = _node(grams, sizes) == np.asarray(rows.column("node"))
                 sets = pa.array([grams[e - n:e].tobytes() for e, n in zip(ends, sizes, strict=True)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [*(rows.column(c) for c in ("node", "candidate", "blocks")), sets],
-                    ["node", "candidate", "blocks", "grams"]).filter(pa.array(own))
+                    [rows.column("node"), sets], ["node", "grams"]).filter(pa.array(own))
 
-    (docs.select(F.col("doc_id").cast("long"), "text")
-     .join(members, "doc_id")
-     .select("node", "candidate", "blocks", "text")
-     .mapInArrow(spell, "node long, candidate long, blocks long, grams binary")
-     .write.parquet(f"{folder}/members"))
-    spelled = spark.read.parquet(f"{folder}/members")
+    sets = stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("node", "text")
+                  .mapInArrow(spell, "node long, grams binary"), "spelled")
+    spelled = members.join(sets, "node")
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by([("node", "ascending")])
@@ -282,7 +295,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, block: int
     own_block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     dealt = spelled.withColumn("block", F.explode(
-        F.when(F.col("node") == F.col("candidate"), every_block).otherwise(F.array(own_block))))
+        F.when(F.col("node") == F.col("leader"), every_block).otherwise(F.array(own_block))))
     dealt.groupBy("candidate", "block").applyInArrow(link, linked).write.parquet(f"{folder}/links")
     links = spark.read.schema(linked).parquet(f"{folder}/links")
     astray = links.where("blocks > 1 and astray").select(F.col("a").alias("node"), "candidate").distinct()
