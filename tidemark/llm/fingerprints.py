@@ -37,7 +37,7 @@ def paragraph_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     starts = np.unique(np.concatenate([offsets[:-1][offsets[:-1] < offsets[1:]], np.flatnonzero(stop) + 1]))
     starts = starts[starts < len(data)]
     ends = np.append(starts[1:], len(data))
-    ink = np.concatenate([[0], np.cumsum(~SPACE[data])])
+    ink = np.concatenate([np.zeros(1, np.int32), np.cumsum(~SPACE[data], dtype=np.int32)])
     filled = ink[ends] > ink[starts]
     starts, ends = starts[filled], ends[filled]
     return starts, ends, np.searchsorted(offsets, starts, "right") - 1

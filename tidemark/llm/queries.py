@@ -121,13 +121,15 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = documents(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     placed, following = fingerprints.in_descending_ranges(docs)
+    # One window brings each document the next text.  Its fingerprint is computed anew, as a
+    # second window after a Python function would shuffle all texts again.
     n, half = F.char_length("text"), F.floor(F.char_length("text") / 2).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), n - half),
-                      F.substring(F.lead("text").over(following), F.lit(1), half))
-    both = (placed.withColumn("edited", edited)
+    both = (placed.withColumn("next_text", F.lead("text").over(following)).where("not extra")
+            .withColumn("edited", F.concat(F.substring(F.col("text"), F.lit(1), n - half),
+                                           F.substring(F.col("next_text"), F.lit(1), half)))
             .withColumn("own", fingerprints.fingerprint(F.col("text")))
             .withColumn("other", fingerprints.fingerprint(F.col("edited")))
-            .withColumn("next", F.lead("own").over(following)).where("not extra"))
+            .withColumn("next", fingerprints.fingerprint(F.col("next_text"))))
     return both.select(
         "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         F.base64("own").alias("fingerprint"), F.base64("other").alias("edited_fingerprint"),
