@@ -142,12 +142,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Cutoffs come from the labelled documents of each language.
     """
-    docs = documents(spark, data_dir).select("doc_id", "lang", "text")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    measured = docs.withColumn("_m", quality_rules.measure(F.col("text"))).select("doc_id", "lang", "_m.*")
+    docs = documents(spark, data_dir).withColumn("_m", quality_rules.measure(F.col("text")))
+    # Each text is measured once; the labels then meet its counts, not the text.
+    measured = stored(docs.select("doc_id", "lang", "_m.*"), "measures")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality").distinct()
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
-    labelled = (docs.join(labels.select("doc_id", "quality").distinct(), "doc_id")
-                .withColumn("_m", quality_rules.measure(F.col("text"))).select("doc_id", "lang", "quality", "_m.*"))
+    labelled = measured.join(labels, "doc_id")
     cutoffs = quality_rules.choose_cutoffs(labelled.where(~failed), "lang", F.col("quality") == 1)
     return (measured.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & quality_rules.passes(cutoffs, F.col("lang"))).drop("lang"))
