@@ -37,6 +37,8 @@ CASES = [
     (order_tables.customer_order_totals, sql.CUSTOMER_ORDER_TOTALS),
     (order_tables.top_customers, sql.TOP_CUSTOMERS),
     (order_tables.monthly_active_customers, sql.MONTHLY_ACTIVE_CUSTOMERS),
+    (order_tables.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION),
+    (order_tables.sku_monthly_demand, sql.SKU_MONTHLY_DEMAND),
     (trips.monthly_by_type, sql.TRIP_MONTHLY_BY_TYPE),
     (trips.daily_summary, sql.TRIP_DAILY_SUMMARY),
     (trips.quality_report, sql.TRIP_QUALITY_REPORT),

@@ -7,10 +7,11 @@ import os
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidemark.jobs.ingest import IngestSpec, read_audit, read_quarantine, run_ingest
+from tidemark.jobs.ingest import IngestSpec, read_audit, read_current, read_quarantine, run_ingest
 from tidemark.operators.merge import SchemaConflict
-from tidemark.sources.landing import Landing, from_tables
+from tidemark.sources.landing import Landing, from_contents, from_tables
 
 UTC = dt.timezone.utc
 
@@ -315,3 +316,20 @@ def test_daily_summary_refresh_rewrites_touched_groups_and_drops_empty(spark, tm
                  for r in summaries.read(spark, name).collect())
     assert got == [("2024-01-02", "HIGH", 1, 7.5), ("2024-01-03", "HIGH", 1, 5.0)]
     assert os.path.getmtime(untouched[0]) == mtime
+
+
+def test_a_feed_with_its_own_key_and_ordering_fields(spark, tmp_dir):
+    # Counts made up for the test: the greater number wins, whichever run brings it.
+    early = '{"bin":1,"n":5,"q":"old"}\n{"bin":2,"n":null,"q":"x"}\n\n{"bin":"3","n":1}\n{"bin":4.5}\n{"bin"'
+    late = '{"bin":1,"n":4,"q":"late"}\n{"bin":2,"n":10,"q":"y"}\n{"bin":2,"n":9,"q":"z"}'
+    files = spark.createDataFrame([("a", 1, early), ("b", 2, late), ("_c", 3, late)], "file_path string, t long, content string")
+    landing = from_contents(files.withColumn("modified_at", F.timestamp_seconds("t")))
+    schema = StructType().add("bin", "long").add("n", "long").add("q", "string")
+    spec = IngestSpec(table="bins", path=f"{tmp_dir}/t", progress=f"{tmp_dir}/p", keys=("bin",), key_type="bigint",
+                      ordering="n", resolve="ordering", schema=schema)
+    run_ingest(spark, landing.visible_at(F.timestamp_seconds(F.lit(2))), spec)
+    run_ingest(spark, landing, spec)
+    rows = read_current(spark, spec).select("bin", "n", "q").collect()
+    assert sorted(map(tuple, rows)) == [(1, 5, "old"), (2, 10, "y")]
+    bad = read_quarantine(spark, spec).select("line_no", "status").collect()
+    assert sorted(map(tuple, bad)) == [(4, "no_key"), (5, "no_key"), (6, "malformed")]

@@ -8,7 +8,7 @@ One run:
 3. skips transform and write when the batch has no valid record (files
    still count as read);
 4. applies the caller's SQL transform, then keeps one winner per key
-   (greatest ``ts`` as text, ties to the later arrival);
+   (greatest ordering value, by default ``ts`` as text, ties to the later arrival);
 5. merges the winners into the stored table (upsert, ordering-aware upsert,
    partition-scoped or global keys) and stages the new rows, the bad lines
    not yet quarantined and the audit row;
@@ -49,22 +49,20 @@ from tidemark.sources.schema import infer_schema
 # Partition column of a table stored in key-hash buckets.
 BUCKET_COLUMN = "key_bucket"
 
-# Points at which a run can be made to fail on purpose (tests of recovery).
-FAIL_POINTS = ("staged", "published_table", "published", "registered")
-
 
 @dataclass
 class IngestSpec:
     """Where and how one keyed table is ingested.
 
     ``resolve``: ``"arrival"`` - the batch winner replaces the stored row
-    whatever its ``ts``; ``"ordering"`` - the greater ``ts`` wins, incoming
+    whatever its ``ts``; ``"ordering"`` - the greater ordering value wins, incoming
     on a tie.  ``key_scope``: ``"partition"`` - the key is unique within its
     partition; ``"global"`` - unique across partitions, rows move when their
-    partition value changes.  ``method``: ``"upsert"``, ``"insert"`` (append
+    partition value changes.  ``keys``: its first field must be in every record, as
+    ``key_type``.  ``ordering``: the field whose greater value wins.  ``method``: ``"upsert"``, ``"insert"`` (append
     without key matching), ``"delete"`` (remove stored rows whose key is in the
     batch) or ``"replace_partitions"`` (the batch replaces whole partitions).  ``schema``: ``"fixed"`` parses the order
-    schema; ``"infer"`` infers each batch's schema from its own records.
+    schema, a schema of the caller's that one; ``"infer"`` infers each batch's schema from its own records.
     """
 
     table: str
@@ -77,7 +75,9 @@ class IngestSpec:
     method: str = "upsert"
     compression: str = "gzip"
     transform_sql: str | None = None
-    schema: str = "fixed"
+    schema: str | StructType = "fixed"
+    key_type: str = "string"
+    ordering: str = "ts"
     quarantine: str | None = None
     audit: str | None = None
     initial: DataFrame | None = field(default=None, repr=False)
@@ -170,15 +170,16 @@ def _ordered(df: DataFrame, spec: IngestSpec) -> DataFrame:
 def _batch(spark: SparkSession, landing: Landing, files: DataFrame, spec: IngestSpec):
     """Parsed lines of the run's files, the record schema, and the valid records."""
     lines = landing.data_lines(files)
-    schema = ORDER_SCHEMA
+    schema = spec.schema if isinstance(spec.schema, StructType) else ORDER_SCHEMA
+    key = (spec.keys[0], spec.key_type)
     if spec.schema == "infer":
-        probe = parse_lines(lines, StructType([]))
+        probe = parse_lines(lines, StructType([]), *key)
         valid_bodies = probe.where(F.col("status") == "valid").select("body")
         stored = read_current(spark, spec)
         schema = infer_schema(valid_bodies, known=stored.schema if stored is not None else None)
     # Parsed once per run and reused by the guard, quarantine, audit and merge; a
     # lost cached block is recomputed from the run's fixed file list.
-    parsed = parse_lines(lines, schema).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_lines(lines, schema, *key).persist(StorageLevel.MEMORY_AND_DISK)
     records = parsed.where(F.col("status") == "valid").drop("status").withColumn(
         "_arrival", order_src.arrival(1))
     return parsed, schema, records
@@ -196,7 +197,7 @@ def _winners(records: DataFrame, spec: IngestSpec) -> DataFrame:
         # The transform dropped the arrival order: fall back to a hash of the row.
         batch = batch.withColumn("_arrival", F.xxhash64(*[F.col(c) for c in batch.columns]))
     batch = spec.with_bucket(batch)
-    order = [merge.text_rank("ts"), F.col("_arrival")]
+    order = [merge.text_rank(spec.ordering), F.col("_arrival")]
     return merge.latest_per_key(batch, keys, order).drop("_arrival")
 
 
@@ -268,7 +269,7 @@ def _apply_method(spec: IngestSpec, current: DataFrame, winners: DataFrame, keys
             return merge.replace_partitions(current, winners, list(spec.partition_by))
         return winners
     if spec.resolve == "ordering":
-        return merge.upsert_by_ordering(current, winners, keys, [merge.text_rank("ts")])
+        return merge.upsert_by_ordering(current, winners, keys, [merge.text_rank(spec.ordering)])
     return merge.upsert(current, winners, keys)
 
 
@@ -431,7 +432,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--target", required=True, help="table folder")
     p.add_argument("--progress", required=True, help="progress store folder")
     p.add_argument("--table", default="default.orders", help="catalog name of the table")
-    p.add_argument("--key", action="append", default=None)
+    p.add_argument("--key", action="append", default=None,
+                   help="key field (default orderid); repeat it for further ones")
+    p.add_argument("--key-type", choices=["string", "bigint"], default="string")
+    p.add_argument("--ordering", default="ts", help="field whose greater value wins")
     p.add_argument("--partition-by", action="append", default=[])
     p.add_argument("--key-scope", choices=["partition", "global"], default="partition")
     p.add_argument("--resolve", choices=["arrival", "ordering"], default="arrival")
@@ -449,6 +453,7 @@ def main(argv: list[str] | None = None) -> None:
                       keys=tuple(args.key or ["orderid"]), partition_by=tuple(args.partition_by),
                       key_scope=args.key_scope, resolve=args.resolve, method=args.method,
                       compression=args.compression, transform_sql=sql,
+                      key_type=args.key_type, ordering=args.ordering,
                       schema="infer" if args.infer_schema else "fixed",
                       key_buckets=args.key_buckets)
     result = run_ingest(spark, from_directory(spark, args.source), spec)

@@ -6,15 +6,20 @@
   affected (year, month) rows of a stored summary.
 * ``compact``: rewrite each partition into fewer, larger files and switch
   the table to the rewritten copy in one catalog operation.
+* ``repair_partitions``: move late trips to their pickup month and merge folders
+  that differ only in spelling.
 * ``deduplicate``: store each distinct trip once, partitioned as the input.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.plans.trips import MONTH, monthly_totals, write_partitioned
 from tidemark.sinks import tables
@@ -24,9 +29,10 @@ from tidemark.sources.trips import TRIP_COLUMNS, TRIP_PARTITIONS
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def partition_values(spark: SparkSession, table: str) -> DataFrame:
-    """The table's registered partitions as (year, month, type) string rows."""
-    return spark.table(table).select(*TRIP_PARTITIONS).distinct()
+def in_partitions(rows: list[Row]) -> Column:
+    """True for the listed partition values, as literals, so that a scan skips all other folders."""
+    return reduce(or_, [reduce(and_, [F.col(name).eqNullSafe(F.lit(value)) for name, value in row.asDict().items()])
+                        for row in rows], F.lit(False))
 
 
 def monthly_rollup(spark: SparkSession, table: str, location: str, summary: str,
@@ -66,7 +72,7 @@ def refresh_monthly_summary(spark: SparkSession, table: str, summary_path: str)
     months = added.select(
         F.regexp_extract("spec", r"year=([^/]*)", 1).alias("year"),
         F.regexp_extract("spec", r"month=([^/]*)", 1).alias("month")).distinct()
-    trips = spark.table(table).join(months, MONTH, "left_semi")
+    trips = spark.table(table).where(in_partitions(months.collect()))
     totals = monthly_totals(trips)
     tables.write_parquet(totals, summary_path, MONTH, mode="overwrite", dynamic=True)
     return months
@@ -99,6 +105,59 @@ def compact(spark: SparkSession, table: str, new_location: str,
     spark.catalog.refreshTable(table)
 
 
+def repaired(trips: DataFrame) -> DataFrame:
+    """``trips`` with repaired partition values in ``new_year``, ``new_month`` and ``new_type``.
+
+    Months get two digits and types lower case.  A pickup in the calendar month
+    before its folder's takes the folder of its own month; other rows stay.
+    """
+    month = F.when(F.col("month").rlike("^[1-9]$"), F.concat(F.lit("0"), "month")).otherwise(F.col("month"))
+    named = F.col("year").rlike("^[0-9]{4}$") & month.rlike("^(0[1-9]|1[0-2])$")
+    folder = F.when(named, F.col("year").try_cast("int") * 12 + month.try_cast("int"))
+    pickup = F.year("pickup_datetime") * 12 + F.month("pickup_datetime")
+    late = F.coalesce(pickup == folder - 1, F.lit(False))
+    return trips.select(
+        "*", F.when(late, F.lpad(F.year("pickup_datetime").cast("string"), 4, "0")).otherwise(F.col("year")).alias("new_year"),
+        F.when(late, F.lpad(F.month("pickup_datetime").cast("string"), 2, "0")).otherwise(month).alias("new_month"),
+        F.lower("type").alias("new_type"))
+
+
+def repair_partitions(spark: SparkSession, table: str, stage: str) -> None:
+    """Put every trip into its repaired partition, rewriting only folders that lose or gain rows.
+
+    The new content of those folders is first written whole to ``stage``, an unused
+    folder.  A repair that stops after that is finished by a call with the same
+    ``stage``.  The driver sees the names of touched partitions only.
+    """
+    touched = tables.try_read_parquet(spark, f"{stage}/touched")
+    if touched is None:
+        rows = repaired(spark.table(table))
+        new = [F.col(f"new_{p}").alias(p) for p in TRIP_PARTITIONS]
+        stays = reduce(and_, [F.col(p).eqNullSafe(F.col(f"new_{p}")) for p in TRIP_PARTITIONS])
+        moves = rows.where(~stays).select(*TRIP_PARTITIONS, *[F.col(f"new_{p}") for p in TRIP_PARTITIONS]).distinct()
+        found = moves.select(F.explode(F.array(F.struct(*TRIP_PARTITIONS), F.struct(*new))).alias("p")).select("p.*").distinct().collect()
+        kept = [f.name for f in trip_src.TRIP_DATA_FIELDS]
+        write_partitioned(rows.where(in_partitions(found)).select(*kept, *new), f"{stage}/rows", mode="overwrite")
+        # Written last: from here on the stage is complete.
+        names = StructType([StructField(p, StringType()) for p in TRIP_PARTITIONS])
+        spark.createDataFrame(found, names).coalesce(1).write.mode("overwrite").parquet(f"{stage}/touched")
+        touched = spark.read.parquet(f"{stage}/touched")
+    if touched.isEmpty():
+        return
+    rows = trip_src.read_by_path(spark, f"{stage}/rows")
+    location = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()["data_type"]
+    write_partitioned(rows, location, mode="overwrite", dynamic=True)
+    filled = {tuple(row) for row in rows.select(*TRIP_PARTITIONS).distinct().collect()}
+    emptied = [row.asDict() for row in touched.collect() if tuple(row) not in filled]
+    for values in emptied:
+        tables.empty_partition(spark, table, values)
+    spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+    # The catalog may keep the empty folders of an external table, which listing them finds again.
+    for values in emptied:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({tables.partition_spec(values)})")
+    spark.catalog.refreshTable(table)
+
+
 def deduplicate(trips: DataFrame, path: str) -> None:
     """Store each distinct trip once (all twelve columns equal, nulls equal), partitioned."""
     write_partitioned(trips.select(*TRIP_COLUMNS).dropDuplicates(), path)

@@ -314,6 +314,22 @@ SELECT substr(ts, 1, 7) AS month, count(DISTINCT customer_id) AS customers, coun
 FROM v WHERE day IS NOT NULL GROUP BY 1
 """
 
+CUSTOMER_COHORT_RETENTION = _CURRENT_TABLE + """,
+m AS (SELECT DISTINCT customer_id, date_trunc('month', day) AS month FROM v
+      WHERE day IS NOT NULL AND customer_id IS NOT NULL),
+c AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS first FROM m),
+n AS (SELECT first, date_diff('month', first, month) AS later, count(*) AS customers FROM c GROUP BY ALL)
+SELECT strftime(first, '%Y-%m') AS cohort, later::INTEGER AS months_later, customers,
+       customers / first_value(customers) OVER (PARTITION BY first ORDER BY later) AS share
+FROM n
+"""
+
+SKU_MONTHLY_DEMAND = _CURRENT_TABLE + """,
+i AS (SELECT orderid, substr(ts, 1, 7) AS month, unnest(items) AS item FROM v WHERE day IS NOT NULL)
+SELECT month, item.sku AS sku, count(DISTINCT orderid) AS orders, sum(item.qty)::BIGINT AS units
+FROM i WHERE item.sku IS NOT NULL GROUP BY ALL
+"""
+
 _TRIP_MONTH_DIFFERS = ("(year(pickup_datetime) <> TRY_CAST(taxi_trips.year AS INTEGER) OR "
                        "month(pickup_datetime) <> TRY_CAST(taxi_trips.month AS INTEGER))")
 

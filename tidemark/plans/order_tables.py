@@ -26,11 +26,25 @@ def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.upsert(snapshot, winners, src.KEY)
 
 
+def _stored(summary: DataFrame, label: str) -> DataFrame:
+    path = new_folder(summary.sparkSession, label)
+    tables.write_parquet(summary, path)
+    return summary.sparkSession.read.parquet(path)
+
+
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and value per order day and priority, stored as a table and read back."""
-    path = new_folder(spark, "orders-daily-summary")
-    tables.write_parquet(summaries.daily_summary(current_table(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    return _stored(summaries.daily_summary(current_table(spark, data_dir)), "orders-daily-summary")
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-order month come back, stored as a table and read back."""
+    return _stored(summaries.cohort_retention(current_table(spark, data_dir)), "customer-cohorts")
+
+
+def sku_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and units per month and article, stored as a table and read back."""
+    return _stored(summaries.sku_demand(current_table(spark, data_dir)), "sku-demand")
 
 
 def customer_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

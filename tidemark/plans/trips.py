@@ -123,7 +123,7 @@ def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_partitioned(trips: DataFrame, path: str, compression: str = "snappy",
-                      mode: str = "errorifexists") -> None:
+                      mode: str = "errorifexists", dynamic: bool = False) -> None:
     """Store trips under ``year=/month=/type=`` folders.
 
     The rebalance hint clusters rows by partition so each folder receives
@@ -132,7 +132,7 @@ def write_partitioned(trips: DataFrame, path: str, compression: str = "snappy",
     """
     clustered = trips.hint("rebalance", *TRIP_PARTITIONS)
     tables.write_parquet(clustered.select(*TRIP_COLUMNS), path, TRIP_PARTITIONS,
-                         compression, mode)
+                         compression, mode, dynamic)
 
 
 def partition_totals(trips: DataFrame) -> DataFrame:

@@ -83,6 +83,17 @@ def from_tables(files: DataFrame, lines: DataFrame) -> Landing:
                    lines.select("file_path", "line_no", "body"))
 
 
+def from_contents(files: DataFrame) -> Landing:
+    """A landing area whose inventory holds each object's whole ``content``.
+
+    Objects land when they are modified.  Lines end at line feeds; the empty text
+    after a last line feed counts as a blank line.
+    """
+    lines = files.select("file_path", F.posexplode(F.split("content", "\n", -1)).alias("at", "body"))
+    return from_tables(files.withColumn("landed_at", F.col("modified_at")),
+                       lines.withColumn("line_no", F.col("at") + 1))
+
+
 def read_tables(spark: SparkSession, data_dir: str) -> Landing:
     """Read ``landing_files`` and ``order_lines`` Parquet tables from ``data_dir``."""
     return from_tables(spark.read.parquet(f"{data_dir}/landing_files.parquet"),

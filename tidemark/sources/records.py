@@ -4,8 +4,9 @@ Every line gets a ``status``:
 
 * ``blank``     - empty or white space only; skipped silently;
 * ``malformed`` - does not parse as exactly one JSON object;
-* ``no_key``    - an object whose ``orderid`` is missing, null, empty or not a string;
-* ``valid``     - an order record.
+* ``no_key``    - an object whose key (``orderid`` unless the caller names another field) is
+  missing, null, empty or of another type than the key's;
+* ``valid``     - a record.
 
 All checks are built-in JSON expressions evaluated in the JVM.  String
 fields keep the JSON text of their value (numbers as spelled in the line),
@@ -71,19 +72,21 @@ def spelled(body: Column, field: str, parsed: Column) -> Column:
     return F.when(parsed.rlike(_NUMBER_TEXT) & same, token).otherwise(parsed)
 
 
-def parse_lines(lines: DataFrame, schema: StructType = ORDER_SCHEMA) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType = ORDER_SCHEMA, key: str = "orderid",
+                key_type: str = "string") -> DataFrame:
     """Classify each line and extract the record fields of ``schema``, parsing once.
 
     The line is parsed as the JSON array ``[<line>]``: exactly one object
     gives one element, several values give several (or a syntax error), and
     anything that is not an object gives a null element.  A line must also
     end with ``}``, and a line holding ``]`` must parse as the value of a
-    wrapper object, so that nothing trails the object.  ``orderid`` is parsed
-    as a variant so that its JSON kind is known exactly.  ``lines`` needs
+    wrapper object, so that nothing trails the object.  The key is parsed as a
+    variant so that its JSON kind is known exactly; ``key_type`` is ``string`` or
+    ``bigint``.  ``lines`` needs
     ``body``; all its columns are kept.
     """
-    fields = [f for f in schema.fields if f.name != "orderid"]
-    element = StructType([StructField("orderid", VariantType())] + fields)
+    fields = [f for f in schema.fields if f.name != key]
+    element = StructType([StructField(key, VariantType())] + fields)
     body = F.col("body")
     wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(element),
                           {"allowSingleQuotes": "false"})
@@ -96,14 +99,14 @@ def parse_lines(lines: DataFrame, schema: StructType = ORDER_SCHEMA) -> DataFram
     nothing_after = ~body.contains("]") | F.json_object_keys(wrapped_value).isNotNull()
     one_object = F.coalesce((F.size("_arr") == 1) & rec.isNotNull()
                             & body.rlike(r"\}\s*$") & nothing_after, F.lit(False))
-    oid = rec["orderid"]
-    oid_kind = F.schema_of_variant(oid)
-    oid_text = oid.cast("string")
+    found = rec[key]
+    right_kind = F.schema_of_variant(found) == key_type.upper()
+    key_value = F.when(right_kind, found.try_cast(key_type))
     status = (F.when(is_blank(body), F.lit("blank"))
               .when(~one_object, F.lit("malformed"))
-              .when(oid.isNull() | (oid_kind != "STRING") | (oid_text == ""), F.lit("no_key"))
+              .when(key_value.isNull() | (key_value.cast("string") == ""), F.lit("no_key"))
               .otherwise(F.lit("valid")))
-    out_cols = [F.when(oid_kind == "STRING", oid_text).alias("orderid")]
+    out_cols = [key_value.alias(key)]
     for f in fields:
         c = rec[f.name]
         if isinstance(f.dataType, StringType):
