@@ -5,6 +5,8 @@ import math
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidemark.llm import fingerprints, language_id, maxent, mixing, quality_rules, warc
@@ -141,3 +143,12 @@ def test_model_beats_word_counts_on_held_out_texts(spark):
     expected = sum(math.log10((learned.count(w) + 0.1) / (n + 0.1 * (v + 1))) for w in [*text, None])
     assert math.isclose(found[10]["base_score"], expected, rel_tol=1e-9) and found[10]["train_tokens"] == n
     assert (found[901]["n_tokens"], found[901]["n_known"], found[900]["n_tokens"]) == (2, 1, 1)
+
+
+def test_every_training_text_moves_weights(spark):
+    texts = [f"left{i} right{i}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = maxent.train(docs, np.zeros(maxent.CLASSES, np.float32))
+    found = maxent.tokens(pa.array(texts))
+    after_first = maxent.features(found)[found.place == 1, 2]
+    assert weights[after_first].any(axis=1).all()

@@ -108,10 +108,10 @@ def gradient(column: pa.Array, bias: np.ndarray, weights: np.ndarray) -> np.ndar
     return np.stack([seen.reshape(ROWS, CLASSES).astype(np.float32), expected])
 
 
-def train(docs: DataFrame, bias: np.ndarray, rounds: int = 5, share: int = 15, step: float = 0.35) -> np.ndarray:
+def train(docs: DataFrame, bias: np.ndarray, rounds: int = 5, step: float = 0.35) -> np.ndarray:
     """Weights after ``rounds`` gradient updates over ``docs`` (``doc_id``, ``text``).
 
-    Each round takes another ``share``-th of the documents, so its work grows with them.
+    Each round takes another part of the documents, and the rounds together take all.
     """
     weights = np.zeros((ROWS, CLASSES), np.float32)
 
@@ -130,7 +130,7 @@ def train(docs: DataFrame, bias: np.ndarray, rounds: int = 5, share: int = 15, s
             total += np.frombuffer(part.as_buffer(), np.float32)
         return pa.table({"shard": table["shard"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
-    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(share))
+    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds))
     for number in range(rounds):
         shards = (docs.where(turn == number).select("text").mapInArrow(partial(sums, weights=weights), "shard int, sums binary")
                   .groupBy("shard").applyInArrow(add, "shard int, sums binary").orderBy("shard").collect())
