@@ -148,7 +148,29 @@ def test_model_beats_word_counts_on_held_out_texts(spark):
 def test_every_training_text_moves_weights(spark):
     texts = [f"left{i} right{i}" for i in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    weights = maxent.train(docs, np.zeros(maxent.CLASSES, np.float32))
+    untrained = maxent.Model(np.zeros(maxent.CLASSES, np.float32), np.full(maxent.CLASSES << maxent.BITS, 0.5),
+                             np.zeros(maxent.CLASSES * maxent.ROWS + maxent.HALVES, np.float32))
+    weights = maxent.train(docs, untrained).weights[:maxent.CLASSES * maxent.ROWS].reshape(maxent.ROWS, -1)
     found = maxent.tokens(pa.array(texts))
-    after_first = maxent.features(found)[found.place == 1, 2]
+    after_first = maxent.class_rows(maxent.features(found))[2][found.place == 1]
     assert weights[after_first].any(axis=1).all()
+
+
+def test_words_of_one_class_depend_on_the_words_before(spark):
+    rows = [(i, "red onetail" if i % 2 else "blue twotail", False) for i in range(400)]
+    rows += [(1000, "red onetail", True), (1001, "red twotail", True), (1002, "blue onetail", True), (1003, "blue twotail", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    score = {r["doc_id"]: r["score"] for r in maxent.score_texts(docs).where("held_out").collect()}
+    assert score[1000] > score[1001] + 0.1 and score[1003] > score[1002] + 0.1
+
+
+def test_chances_of_all_words_of_a_class_add_up():
+    rng = np.random.default_rng(7)
+    mass = np.zeros(maxent.CLASSES << maxent.BITS)
+    leaf = (3 << maxent.BITS) + rng.choice(1 << maxent.BITS, 500, replace=False)
+    mass[leaf] = rng.integers(1, 90, 500)
+    weights = rng.normal(size=maxent.CLASSES * maxent.ROWS + maxent.HALVES).astype(np.float32)
+    model = maxent.Model(np.zeros(maxent.CLASSES, np.float32), maxent.upper_shares(mass), weights)
+    history = np.repeat(rng.integers(0, 1 << 60, (3, 1)).astype(np.uint64), 500, axis=1)
+    path = np.prod([np.where(upper, share, 1 - share) for _, upper, share in maxent.halvings(leaf, history, model)], axis=0)
+    assert math.isclose(path.sum(), 1, rel_tol=1e-6)

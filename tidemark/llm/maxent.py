@@ -1,13 +1,17 @@
 """Language-model scoring with a hashed maximum-entropy model.
 
 The probability of a word is that of its class given the words before it, times
-that of the word within its class.  The class is a softmax over hashed features
-of the history: class n-grams, the last word, and pairs with a gap (skips).  The
-second factor comes from smoothed counts of all training words.
-
-Weights are trained by gradient updates.  In each round the tasks sum gradients
-over their documents, Spark adds these up by shards of the weight table, and the
-driver applies the step.  The weight table has a fixed size.
+that of the word within its class.  Both depend on hashed features of the
+history: class n-grams, the last word, and pairs with a gap (skips).  The class
+is a softmax over all classes.  The word is found by halving its class time and
+again by the bits of the words' hashes; each half is a softmax of the two, which
+starts from their training counts.  Words that agree in all ``BITS`` bits share
+what is left by their counts.
+
+Weights are trained by gradient updates, which together take in every training
+text.  In each round the tasks sum gradients over their documents, Spark adds
+these up by shards of the weight table, and the driver applies the step.  The
+weight table has a fixed size.
 """
 
 from __future__ import annotations
@@ -28,6 +32,11 @@ from tidemark.llm.storage import stored
 CLASSES = 64
 ROWS = 1 << 13
 SHARDS = 16
+#: How often a class is halved, and the number of weights for all halves.
+BITS = 12
+HALVES = 1 << 19
+#: Features of the history that the halves depend on: the last two classes, the last word, and a skip.
+PICKED = (1, 2, 4)
 #: Smoothing of all counts.
 ADDED = 0.1
 #: Stands for the end of a text; it has class 0 to itself.
@@ -61,8 +70,19 @@ def tokens(column: pa.Array) -> Tokens:
     return Tokens(np.insert(words, stops, END), np.insert(kinds, stops, 0), text, np.arange(len(text)) - first[text])
 
 
+class Model(NamedTuple):
+    """What scores a word: ``bias`` of each class, the share of the ``upper`` half at each node, and ``weights``.
+
+    The first ``CLASSES * ROWS`` weights are those of the classes, the others those of the halves.
+    """
+
+    bias: np.ndarray
+    upper: np.ndarray
+    weights: np.ndarray
+
+
 def features(found: Tokens) -> np.ndarray:
-    """Rows of the weight table that are active for each token, one column per kind of feature."""
+    """Hashes of the history of each token, one row per kind of feature."""
     def before(values: np.ndarray, lag: int) -> np.ndarray:
         moved = np.zeros(len(values), np.uint64)
         moved[lag:] = values[:-lag].astype(np.uint64)
@@ -73,72 +93,121 @@ def features(found: Tokens) -> np.ndarray:
     last = before(found.word, 1)
     many = np.uint64(CLASSES)
     keys = [one, one * many + two, last, two * many + three, one * many + three]
-    rows = [mix(key + np.uint64((i + 1) << 50)) % np.uint64(ROWS) for i, key in enumerate(keys)]
-    return np.stack(rows, axis=1).astype(np.int64)
+    return np.stack([mix(key + np.uint64((i + 1) << 50)) for i, key in enumerate(keys)])
+
 
+def class_rows(active: np.ndarray) -> np.ndarray:
+    """Rows of the classes' weights for hashed features."""
+    return (active % np.uint64(ROWS)).astype(np.int64)
 
-def class_chances(active: np.ndarray, bias: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Softmax over the classes for each row of active features."""
-    scores = np.tile(bias, (len(active), 1))
-    for column in active.T:
-        scores += weights[column]
-    scores -= scores.max(axis=1, keepdims=True)
+
+def class_chances(rows: np.ndarray, model: Model) -> np.ndarray:
+    """Softmax over the classes for each token, one row per token."""
+    weights = model.weights[:CLASSES * ROWS].reshape(ROWS, CLASSES)
+    # Every update moves a weight by less than its step, so no score comes near an overflow.
+    scores = weights.take(rows[0], axis=0)
+    for row in rows[1:]:
+        scores += weights.take(row, axis=0)
+    scores += model.bias
     np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
+    scores /= (scores @ np.ones(CLASSES, np.float32))[:, None]
     return scores
 
 
-def _lots(found: Tokens, size: int = 1 << 15) -> Iterator[tuple[slice, np.ndarray]]:
+def leaves(kind: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Where the halving of its class leads for each word."""
+    return kind << BITS | (word >> np.uint64(64 - BITS)).astype(np.int64)
+
+
+def upper_shares(mass: np.ndarray) -> np.ndarray:
+    """Share of the upper half at every node, from the ``mass`` of each leaf; nodes of depth d start at CLASSES << d."""
+    shares = np.zeros(CLASSES << BITS)
+    for depth in reversed(range(BITS)):
+        halves = mass.reshape(-1, 2)
+        mass = halves.sum(axis=1)
+        shares[CLASSES << depth:CLASSES << depth + 1] = halves[:, 1] / np.where(mass > 0, mass, 1)
+    return shares
+
+
+def halvings(leaf: np.ndarray, active: np.ndarray, model: Model) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each halving the weights in use, whether the word lies in the upper half, and the chance of that half."""
+    weights = model.weights[CLASSES * ROWS:]
+    for depth in range(BITS):
+        node = (leaf >> BITS - depth) + (CLASSES << depth)
+        salt = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        at = (((active ^ salt) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(65 - HALVES.bit_length())).astype(np.int64)
+        share = model.upper[node]
+        odds = share * np.exp(weights.take(at).sum(axis=0))
+        yield at, (leaf >> BITS - 1 - depth & 1).astype(bool), odds / (odds + (1 - share))
+
+
+def _lots(found: Tokens, size: int = 1 << 13) -> Iterator[tuple[slice, np.ndarray]]:
     active = features(found)
-    for low in range(0, len(active), size):
-        yield slice(low, low + size), active[low:low + size]
+    for low in range(0, active.shape[1], size):
+        yield slice(low, low + size), active[:, low:low + size]
 
 
-def gradient(column: pa.Array, bias: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Observed and expected count of each class with each feature, for the texts of a column."""
-    seen, expected = np.zeros(ROWS * CLASSES), np.zeros((ROWS, CLASSES), np.float32)
+def gradient(column: pa.Array, model: Model) -> np.ndarray:
+    """Two sums for each weight over the texts of a column.
+
+    For classes these are the observed and the expected count with each feature,
+    for halves the observed less the expected count, and its variance.
+    """
+    seen, expected = np.zeros(ROWS * CLASSES), np.zeros((CLASSES // 2, ROWS), np.complex64)
+    excess, spread = np.zeros(HALVES), np.zeros(HALVES)
     found = tokens(column)
+    leaf = leaves(found.kind, found.word)
     for part, active in _lots(found):
-        chances = class_chances(active, bias, weights)
-        for rows in active.T:
-            seen += np.bincount(rows * CLASSES + found.kind[part], minlength=len(seen))
-            order = np.argsort(rows, kind="stable")
-            first = np.flatnonzero(np.append(True, np.diff(rows[order]) != 0))
-            expected[rows[order[first]]] += np.add.reduceat(chances[order], first, axis=0)
-    return np.stack([seen.reshape(ROWS, CLASSES).astype(np.float32), expected])
-
-
-def train(docs: DataFrame, bias: np.ndarray, rounds: int = 5, step: float = 0.35) -> np.ndarray:
-    """Weights after ``rounds`` gradient updates over ``docs`` (``doc_id``, ``text``).
+        rows = class_rows(active)
+        # Two classes at a time, as the parts of a complex number: sums by index cost the same for both.
+        chances = np.ascontiguousarray(class_chances(rows, model).view(np.complex64).T)
+        for row in rows:
+            np.add.at(seen, row * CLASSES + found.kind[part], 1.0)
+            for total, pair in zip(expected, chances, strict=True):
+                np.add.at(total, row, pair)
+        for at, upper, chance in halvings(leaf[part], active[list(PICKED)], model):
+            for row in at:
+                np.add.at(excess, row, upper - chance)
+                np.add.at(spread, row, chance * (1 - chance))
+    return np.stack([np.append(seen, excess), np.append(np.ascontiguousarray(expected.T).view(np.float32), spread)]).astype(np.float32)
+
+
+def train(docs: DataFrame, model: Model, rounds: int = 5, step: float = 0.35) -> Model:
+    """``model`` after ``rounds`` gradient updates over ``docs`` (``doc_id``, ``text``).
 
     Each round takes another part of the documents, and the rounds together take all.
     """
-    weights = np.zeros((ROWS, CLASSES), np.float32)
+    size = CLASSES * ROWS + HALVES
 
-    def sums(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, ROWS, CLASSES), np.float32)
+    def sums(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, size), np.float32)
         for batch in batches:
             for low, high in pieces(batch.column(0)):
-                total += gradient(batch.column(0).slice(low, high - low), bias, weights)
+                total += gradient(batch.column(0).slice(low, high - low), model)
         parts = [part.tobytes() for part in np.split(total, SHARDS, axis=1)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SHARDS), pa.int32()), pa.array(parts, pa.binary())],
                                          ["shard", "sums"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(2 * ROWS * CLASSES // SHARDS, np.float32)
+        total = np.zeros(2 * size // SHARDS, np.float32)
         for part in table["sums"]:
             total += np.frombuffer(part.as_buffer(), np.float32)
         return pa.table({"shard": table["shard"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
     turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds))
+    # Each task sends a whole table of sums, so there are no more tasks than keep the cluster busy.
+    tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
     for number in range(rounds):
-        shards = (docs.where(turn == number).select("text").mapInArrow(partial(sums, weights=weights), "shard int, sums binary")
+        shards = (docs.where(turn == number).select("text").coalesce(tasks)
+                  .mapInArrow(partial(sums, model=model), "shard int, sums binary")
                   .groupBy("shard").applyInArrow(add, "shard int, sums binary").orderBy("shard").collect())
         if shards:
-            seen, expected = np.concatenate([np.frombuffer(r["sums"], np.float32).reshape(2, -1, CLASSES)
-                                             for r in shards], axis=1)
-            weights = weights + step * (seen - expected) / (np.maximum(seen, expected) + 2)
-    return weights.astype(np.float32)
+            first, second = np.concatenate([np.frombuffer(r["sums"], np.float32).reshape(2, -1) for r in shards], axis=1)
+            kinds = np.arange(size) < CLASSES * ROWS
+            change = np.where(kinds, first - second, first)
+            most = np.maximum(np.where(kinds, first, np.abs(first)), second)
+            model = model._replace(weights=(model.weights + step * change / (most + 2)).astype(np.float32))
+    return model
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -181,14 +250,19 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"),
                        F.coalesce(F.floor(F.col("doc_id") / BLOCK), F.lit(-1)).cast("long").alias("block"))
     words = stored(count_words(docs), "words")
-    rows = words.where("first and seen > 0").groupBy("kind").agg(F.sum("seen"), F.count(F.lit(1))).collect()
-    in_class, different = np.zeros(CLASSES), np.zeros(CLASSES)
-    for kind, n, v in rows:
-        in_class[kind], different[kind] = n, v
+    leaf = F.shiftleft("kind", BITS) + F.shiftrightunsigned("word", 64 - BITS)
+    rows = (words.where("first and seen > 0").groupBy(leaf.cast("long").alias("leaf"))
+            .agg(F.sum("seen").alias("n"), F.count(F.lit(1)).alias("v")).toArrow())
+    counted = np.zeros((2, CLASSES << BITS))
+    counted[:, rows["leaf"].to_numpy()] = rows["n"].to_numpy(), rows["v"].to_numpy()
+    in_class, different = counted.reshape(2, CLASSES, -1).sum(axis=2)
     n_all, v_all = int(in_class.sum()), int(different.sum())
     bias = np.log((in_class + ADDED) / (n_all + ADDED * CLASSES)).astype(np.float32)
-    weights = train(docs.where(~F.col("held_out")), bias)
-    class_size = in_class + ADDED * (different + 1)
+    mass = counted[0] + ADDED * counted[1]
+    model = train(docs.where(~F.col("held_out")), Model(
+        bias, upper_shares(mass), np.zeros(CLASSES * ROWS + HALVES, np.float32)))
+    # All words that no training text has count as one more word of their class.
+    unseen = ADDED / (in_class + ADDED * (different + 1))
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         known = counts["word"].to_numpy()
@@ -199,17 +273,23 @@ def score_texts(docs: DataFrame) -> DataFrame:
         for low, high in pieces(column):
             found = tokens(column.slice(low, high - low))
             count = seen[np.searchsorted(known, found.word.view(np.int64))] + ADDED
-            model = np.log10(count / class_size[found.kind])
+            hit, leaf = count > 0.5, leaves(found.kind, found.word)
+            within = np.where(hit, (1 - unseen[found.kind]) * count / np.where(hit, mass[leaf], 1), unseen[found.kind])
+            chance = np.log10(within)
             for part, active in _lots(found):
-                chances = class_chances(active, bias, weights)
-                model[part] += np.log10(chances[np.arange(len(chances)), found.kind[part]])
+                chances = class_chances(class_rows(active), model)
+                chance[part] += np.log10(chances[np.arange(len(chances)), found.kind[part]])
+                path = np.ones(len(chances))
+                for _, upper, share in halvings(leaf[part], active[list(PICKED)], model):
+                    path *= np.where(upper, share, 1 - share)
+                chance[part] += np.log10(np.where(hit[part], path, 1))
             base = np.log10(count / (n_all + ADDED * (v_all + 1)))
-            results.append([np.bincount(found.text, x, high - low) for x in (None, count > 0.5, base, model)])
-        total, hits, base, model = (np.concatenate(x) for x in zip(*results, strict=True))
+            results.append([np.bincount(found.text, x, high - low) for x in (None, hit, base, chance)])
+        total, hits, base, chance = (np.concatenate(x) for x in zip(*results, strict=True))
         return pa.table({
             "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": total.astype(np.int64),
             "n_known": hits.astype(np.int64), "train_tokens": np.full(len(total), n_all),
-            "base_score": base, "score": model})
+            "base_score": base, "score": chance})
 
     return (docs.groupBy("block").cogroup(words.select("block", "word", "seen").groupBy("block"))
             .applyInArrow(score, SCORES))
