@@ -4,12 +4,13 @@ import hashlib
 import math
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tidemark.llm import fingerprints, language_id, maxent, mixing, quality_rules, warc
+from tidemark.llm import fingerprints, language_id, maxent, mixing, quality_rules, queries, warc
 
 EN = "the of and to in that was with for his this from they have not but what all were when".split()
 DE = "der die und den von das mit sich des auf für ist nicht eine als auch werden aus hat dass".split()
@@ -118,6 +119,22 @@ def test_archives_come_back_whole_and_skip_unwanted_payloads(spark, tmp_dir):
     assert heads.where("payload is not null").count() == 0 and heads.count() == 5
 
 
+def test_archives_of_repeated_tasks_are_left_out(spark, small_dir, monkeypatch):
+    written = warc.write_warc
+
+    def with_leftovers(records, folder, **rest):
+        index = written(records, folder, **rest)
+        whole = Path(index.first()["file"].removeprefix("file:")).read_bytes()
+        # Made up for the test: what a first attempt leaves, once finished and once cut off.
+        Path(folder.removeprefix("file:"), "again.warc.gz").write_bytes(whole)
+        Path(folder.removeprefix("file:"), "cut.warc.gz").write_bytes(whole[:len(whole) // 2])
+        return index
+
+    monkeypatch.setattr(warc, "write_warc", with_leftovers)
+    pages = spark.read.parquet(f"{small_dir}/pages.parquet").count()
+    assert len(queries.archived_pages(spark, small_dir).collect()) == pages
+
+
 def test_fingerprints_ignore_order_and_take_changes(spark):
     a, b, c = "One two.\n", "Three four.\n", "Five.\n"
     row = spark.createDataFrame([(a + b + c, c + a + b, a + b, c, None)], "x string, y string, ab string, c string, n string")

@@ -65,10 +65,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("url").alias("target_uri"), F.lit("2024-01-01T00:00:00Z").alias("date"),
         F.when(revisit, urn(F.col("last"))).alias("refers_to"), "payload_digest", "payload_bytes",
         F.when(~revisit, F.col("payload")).alias("payload"))
-    folder = new_folder(spark, "warc")
-    warc.write_warc(records, folder)
+    folder, index = new_folder(spark, "warc"), new_folder(spark, "archives")
+    warc.write_warc(records, folder, index=index)
     warc.register(spark)
-    found = spark.read.format("warc").load(folder)
+    found = spark.read.format("warc").option("index", index).load(folder)
 
     def page(urn: str) -> Column:
         return F.nullif(F.regexp_extract(urn, r"^<urn:page:(-?\d*)>$", 1), F.lit("")).cast("long")

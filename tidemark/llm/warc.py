@@ -16,16 +16,18 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import dataset, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import (DataSource, DataSourceReader, EqualTo, Filter, GreaterThanOrEqual, In,
                                     InputPartition, LessThan, StringStartsWith)
 from pyspark.sql.types import StructType
 
-from tidemark.llm.storage import open_store, stored
+from tidemark.llm.storage import open_store
+from tidemark.workspace import new_folder
 
 SCHEMA = ("record_id string, record_type string, target_uri string, date string, refers_to string, "
           "payload_digest string, payload_bytes long, http_headers string, payload binary")
+INDEX = pa.schema([("file", pa.string()), ("bytes", pa.int64())])
 _FIXED = struct.Struct("<4sIBBH")
 _EXTRA = struct.Struct("<2sHII")
 _MAGIC = b"\x1f\x8b\x08\x04"
@@ -57,14 +59,14 @@ def record_bytes(row: dict) -> bytes:
             + packed + struct.pack("<II", zlib.crc32(plain), len(plain) & 0xFFFFFFFF))
 
 
-def write_warc(records: DataFrame, folder: str, file_bytes: int = 1 << 28) -> DataFrame:
+def write_warc(records: DataFrame, folder: str, file_bytes: int = 1 << 28, index: str | None = None) -> DataFrame:
     """Write ``records`` into ``.warc.gz`` files and return their names and sizes.
 
     ``records`` has ``record_id``, ``record_type``, ``target_uri``, ``date``,
     ``refers_to``, ``payload_digest`` (hexadecimal SHA-1), ``payload_bytes`` and
-    ``payload``.  A task starts a new file after ``file_bytes``.  The result is a
-    stored table: a task that runs again writes new files, and only those of the
-    tasks that counted are listed.
+    ``payload``.  A task starts a new file after ``file_bytes``.  The result is
+    stored as a Parquet table, in the new folder ``index`` if given: a task that runs
+    again writes new files, and only those of the tasks that counted are listed.
     """
     store, path = open_store(folder)
     store.create_dir(path, recursive=True)
@@ -91,7 +93,9 @@ def write_warc(records: DataFrame, folder: str, file_bytes: int = 1 << 28) -> Da
                                           pa.array([d[1] for d in done], pa.int64())], ["file", "bytes"])
 
     columns = [*_HEADS, "payload_digest", "payload_bytes", "payload"]
-    return stored(records.select(*columns).mapInArrow(write, "file string, bytes long"), "archives")
+    schema, index = "file string, bytes long", index or new_folder(records.sparkSession, "archives")
+    records.select(*columns).mapInArrow(write, schema).write.parquet(index)
+    return records.sparkSession.read.schema(schema).parquet(index)
 
 
 class WarcPartition(InputPartition):
@@ -104,8 +108,10 @@ class WarcPartition(InputPartition):
 class WarcSource(DataSource):
     """``spark.read.format("warc").load(folder)``: the records of all archives in a folder.
 
-    Options: ``payload`` (``false``: leave payloads null and unread) and
-    ``partitionBytes`` (archive bytes for each task, 64 MB).  With
+    Options: ``payload`` (``false``: leave payloads null and unread),
+    ``partitionBytes`` (archive bytes for each task, 64 MB) and ``index`` (folder
+    of the table that ``write_warc`` returns: only the archives that it names are
+    read, not what failed or repeated tasks left beside them).  With
     ``spark.sql.python.filterPushdown.enabled`` (see ``register``) filters on
     header fields are applied before a payload is unpacked.
     """
@@ -141,6 +147,7 @@ class WarcReader(DataSourceReader):
 
     def __init__(self, options: dict):
         self.folder = options["path"]
+        self.index = options.get("index")
         self.payload = options.get("payload", "true").lower() != "false"
         self.partition_bytes = int(options.get("partitionBytes", 64 << 20))
         self.tests: list[tuple[str, type, object]] = []
@@ -152,18 +159,25 @@ class WarcReader(DataSourceReader):
             else:
                 yield wanted
 
-    def partitions(self) -> list[WarcPartition]:
+    def archives(self) -> list[tuple[str, int]]:
+        """Address and size of every archive to read."""
+        if self.index:
+            store, path = open_store(self.index)
+            listed = dataset.dataset(path, filesystem=store, format="parquet", schema=INDEX).to_table()
+            return sorted(zip(listed["file"].to_pylist(), listed["bytes"].to_pylist(), strict=True))
         store, path = open_store(self.folder)
         found = store.get_file_info(fs.FileSelector(path, recursive=True, allow_not_found=True))
+        return [(f"{self.folder.rstrip('/')}{info.path[len(path.rstrip('/')):]}", info.size)
+                for info in sorted(found, key=lambda f: f.path) if info.is_file and info.path.endswith(".warc.gz")]
+
+    def partitions(self) -> list[WarcPartition]:
         tasks, room = [], 0
-        for info in sorted(found, key=lambda f: f.path):
-            if not info.is_file or not info.path.endswith(".warc.gz"):
-                continue
-            if info.size > room or not tasks:
+        for uri, size in self.archives():
+            if size > room or not tasks:
                 tasks.append([])
                 room = self.partition_bytes
-            tasks[-1].append(f"{self.folder.rstrip('/')}{info.path[len(path.rstrip('/')):]}")
-            room -= info.size
+            tasks[-1].append(uri)
+            room -= size
         return [WarcPartition(files) for files in tasks] or [WarcPartition([])]
 
     def read(self, partition: WarcPartition) -> Iterator[tuple]:
