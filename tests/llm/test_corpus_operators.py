@@ -32,6 +32,12 @@ def test_languages_of_held_out_texts(spark):
     assert nothing["lang"] == "und"
 
 
+def test_copies_take_one_place_in_a_language_sample(spark):
+    rows = [("en", f"text {chr(97 + i)}") for i in range(12) for _ in range(30)]
+    samples = language_id.language_samples(spark.createDataFrame(rows, "lang string, text string"), texts=12)
+    assert sorted(samples["en"].replace(b"text", b"").split()) == [bytes([97 + i]) for i in range(12)]
+
+
 def counts_by_hand(text):
     word = re.compile(r"[^\x20\x09-\x0D]+")
     words, seen, lines = word.findall(text or ""), set(), 0

@@ -32,16 +32,15 @@ def _letters(data: np.ndarray) -> np.ndarray:
 def language_samples(labelled: DataFrame, texts: int = 400, chars: int = 600) -> dict[str, bytes]:
     """Sample text of each language in ``labelled`` (columns ``text`` and ``lang``).
 
-    At most ``texts`` excerpts of ``chars`` characters are taken per language,
-    chosen by a hash of the text, so the sample is the same on every run and
-    its size never depends on the corpus.  Rows without text or language are
-    left out.
+    At most ``texts`` different excerpts of ``chars`` characters are taken per
+    language, chosen by their hash, so the sample is the same on every run and
+    its size never depends on the corpus.  Copies count once.  Rows without text
+    or language are left out.
     """
     excerpts = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-                .select("lang", F.xxhash64("text").alias("_order"),
-                        F.lower(F.substring("text", 1, chars)).alias("text")))
+                .select("lang", F.lower(F.substring("text", 1, chars)).alias("text")).distinct())
     ranked = excerpts.withColumn("_n", F.row_number().over(
-        Window.partitionBy("lang").orderBy("_order", "text")))
+        Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")))
     samples: dict[str, list[str]] = {}
     for row in ranked.where(F.col("_n") <= texts).orderBy("lang", "_n").collect():
         samples.setdefault(row["lang"], []).append(row["text"])
