@@ -38,6 +38,15 @@ def test_copies_take_one_place_in_a_language_sample(spark):
     assert sorted(samples["en"].replace(b"text", b"").split()) == [bytes([97 + i]) for i in range(12)]
 
 
+def test_long_texts_keep_their_margin(spark):
+    rng = random.Random(8)
+    rows = [(lang, prose(words, 40, rng)) for _ in range(60) for lang, words in (("en", EN), ("de", DE))]
+    samples = language_id.language_samples(spark.createDataFrame(rows, "lang string, text string"))
+    long = spark.createDataFrame([("en", prose(EN, 400_000, rng)), ("de", prose(DE, 400_000, rng))], "lang string, text string")
+    found = long.select("lang", language_id.language_of(F.col("text"), samples).alias("l")).collect()
+    assert all(r["l"]["lang"] == r["lang"] and not r["l"]["rejected"] for r in found)
+
+
 def counts_by_hand(text):
     word = re.compile(r"[^\x20\x09-\x0D]+")
     words, seen, lines = word.findall(text or ""), set(), 0

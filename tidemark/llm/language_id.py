@@ -2,7 +2,7 @@
 
 A text compresses best with a dictionary of its own language.  One raw-content
 zstandard dictionary is kept per language; each text is compressed with all of
-them and gets the language of the smallest result.  The margin between the two
+them, block by block, and gets the language of the smallest result.  The margin between the two
 smallest sizes tells how sure that is.
 """
 
@@ -22,6 +22,8 @@ from tidemark.llm.bytetext import text_buffer
 UNDETERMINED = "und"
 #: ASCII characters that aren't letters say nothing of the language and count as spaces.
 _SHOWN = np.array([i if i >= 128 or chr(i).isalpha() else 0x20 for i in range(256)], np.uint8)
+#: Bytes that are compressed at a time: a dictionary helps each block alike, so long texts keep their margin.
+BLOCK = 1 << 14
 RESULT = "struct<lang:string,score:double,rejected:boolean>"
 
 
@@ -67,7 +69,8 @@ def language_of(text: Column, samples: Mapping[str, bytes], margin: float = 0.00
         compressors = [_compressor(content, level) for content in contents]
         data, offsets = text_buffer(column)
         view = memoryview(_letters(data))
-        sizes = np.array([[len(c.compress(view[a:b])) for c in compressors]
+        sizes = np.array([[sum(len(c.compress(view[i:min(i + BLOCK, b)])) for i in range(a, b, BLOCK))
+                           for c in compressors]
                           for a, b in zip(offsets[:-1], offsets[1:], strict=True)],
                          np.float64).reshape(len(column), len(names))
         best = sizes.argmin(axis=1)
