@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from tidemark.llm.ngram_join import Threshold, link_sets, similar_groups
+from tidemark.llm.ngram_join import Threshold, deal_pairs, link_sets, similar_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -76,3 +76,15 @@ def test_prefix_tree_finds_every_link_of_random_sets():
             common = len(np.intersect1d(a, b))
             if 100 * common >= 80 * (len(a) + len(b) - common):
                 assert group[i] == group[j]
+
+
+def test_sets_astray_meet_all_others_in_small_tasks(spark):
+    astray = [node % 10 > 0 for node in range(300)]
+    sets = spark.createDataFrame([(1, node, bytes(80), astray[node]) for node in range(300)],
+                                 "candidate long, node long, grams binary, astray boolean")
+    tasks = {}
+    for row in deal_pairs(sets, block=1000).collect():
+        tasks.setdefault((row["left"], row["right"]), []).append(row["node"])
+    assert max(map(len, tasks.values())) * 10 <= 1600 and all(len(set(t)) == len(t) for t in tasks.values())
+    met = {(a, b) for nodes in tasks.values() for a in nodes for b in nodes}
+    assert all((a, b) in met for a in range(300) for b in range(300) if astray[a] or astray[b])

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -202,6 +202,38 @@ def link_sets(grams: list[np.ndarray], threshold: Threshold, cells: int = 1 << 2
     return group
 
 
+def deal_pairs(sets: DataFrame, block: int) -> DataFrame:
+    """Deal ``sets`` to tasks so that each set that is ``astray`` meets all others of its candidate group.
+
+    ``sets`` has ``candidate``, ``node``, ``grams`` and ``astray``.  Both kinds are cut
+    into parts of about half a ``block`` of n-grams.  The rows of the result with the
+    same ``candidate``, ``left`` and ``right`` are two such parts: one of each kind,
+    or two of sets astray, whose ``left`` is negative.
+    """
+    grams = F.octet_length("grams") / 8
+
+    def parts(kind: Column) -> Column:
+        return F.greatest(F.lit(1), F.ceil(2 * F.sum(F.when(kind, grams).otherwise(0)) / block)).cast("long")
+
+    counts = sets.groupBy("candidate").agg(parts(F.col("astray")).alias("strays"), parts(~F.col("astray")).alias("homes"))
+    part = F.pmod(F.xxhash64("node"), F.when(F.col("astray"), F.col("strays")).otherwise(F.col("homes")))
+    dealt = sets.join(counts, "candidate").withColumn("part", part)
+
+    def all_of(count: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+    def pair(left: Column, right: Column) -> Column:
+        return F.struct(left.cast("long").alias("left"), right.cast("long").alias("right"))
+
+    mine = F.col("part")
+    with_strays = F.transform(all_of("strays"), lambda other: pair(mine, other))
+    with_homes = F.transform(all_of("homes"), lambda other: pair(other, mine))
+    among_strays = F.transform(F.filter(all_of("strays"), lambda other: other != mine),
+                               lambda other: pair(-1 - F.least(mine, other), F.greatest(mine, other)))
+    pairs = F.when(F.col("astray"), F.concat(with_homes, among_strays)).otherwise(with_strays)
+    return dealt.withColumn("pair", F.explode(pairs)).select(*sets.columns, "pair.left", "pair.right")
+
+
 def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, block: int = 4_000_000) -> DataFrame:
     """The group of each row of ``docs`` (``doc_id``, ``text``).
 
@@ -214,8 +246,8 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, block: int
 
     Groups of candidates with more than ``block`` n-grams are dealt out to several
     tasks.  Each task also gets the group's first set; sets that don't reach it
-    then visit the other tasks' shares, so every pair is either compared or known
-    to be in one group.
+    then meet all others in pairs of parts, so every pair is either compared or
+    known to be in one group, and no task holds more than two parts.
     """
     spark = docs.sparkSession
     threshold = Threshold(percent)
@@ -300,10 +332,10 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, block: int
     links = spark.read.schema(linked).parquet(f"{folder}/links")
     astray = links.where("blocks > 1 and astray").select(F.col("a").alias("node"), "candidate").distinct()
     if not astray.isEmpty():
-        visitors = spelled.join(astray, ["node", "candidate"]).withColumn("block", F.explode(every_block))
-        hosts = (spelled.join(astray.select("candidate").distinct(), "candidate", "left_semi")
-                 .join(astray, ["node", "candidate"], "left_anti").withColumn("block", own_block))
-        links = links.unionByName(hosts.unionByName(visitors).groupBy("candidate", "block").applyInArrow(link, linked))
+        split = (spelled.join(astray.select("candidate").distinct(), "candidate", "left_semi")
+                 .join(astray.withColumn("astray", F.lit(True)), ["node", "candidate"], "left")
+                 .withColumn("astray", F.coalesce("astray", F.lit(False))))
+        links = links.unionByName(deal_pairs(split, block).groupBy("candidate", "left", "right").applyInArrow(link, linked))
 
     groups = components(links.select("a", "b"))
     grouped = groups.join(nodes, "node")
