@@ -88,3 +88,10 @@ def test_sets_astray_meet_all_others_in_small_tasks(spark):
     assert max(map(len, tasks.values())) * 10 <= 1600 and all(len(set(t)) == len(t) for t in tasks.values())
     met = {(a, b) for nodes in tasks.values() for a in nodes for b in nodes}
     assert all((a, b) in met for a in range(300) for b in range(300) if astray[a] or astray[b])
+
+
+def test_rows_without_an_id_link_to_near_copies(spark):
+    words = [f"w{i}" for i in range(200)]
+    rows = [(None, " ".join(words)), (7, " ".join([*words[:-1], "other"])), (None, "quite another text")]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=80, size=3)
+    assert sorted(map(tuple, found.collect()), key=str) == [(7, 198, 7), (None, 1, None), (None, 198, 7)]

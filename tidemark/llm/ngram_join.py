@@ -252,6 +252,9 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, block: int
     spark = docs.sparkSession
     threshold = Threshold(percent)
     folder = new_folder(spark, "similar")
+    # Rows without a ``doc_id`` are told apart by their text.
+    docs = docs.select(F.col("doc_id").cast("long"), "text",
+                       F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("unnamed"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -267,13 +270,12 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, block: int
                 counts[once] = np.bincount(owners, minlength=int(once.sum()))
                 marks = marks[np.argsort(owners, kind="stable")].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(sizes), pa.array(nodes, mask=sizes == 0),
+                    [rows.column("doc_id"), rows.column("unnamed"), pa.array(sizes), pa.array(nodes, mask=sizes == 0),
                      pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(marks))],
-                    ["doc_id", "n_shingles", "node", "marks"])
+                    ["doc_id", "unnamed", "n_shingles", "node", "marks"])
 
-    schema = "doc_id long, n_shingles long, node long, marks array<long>"
-    (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema)
-     .write.parquet(f"{folder}/sets"))
+    schema = "doc_id long, unnamed long, n_shingles long, node long, marks array<long>"
+    docs.mapInArrow(describe, schema).write.parquet(f"{folder}/sets")
     described = spark.read.schema(schema).parquet(f"{folder}/sets")
 
     # Of all marks only those of several nodes are kept, with the smallest of these.
@@ -293,12 +295,13 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, block: int
 
     # One document stands for all with the same set.
     nodes = described.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("least"), F.first("n_shingles").alias("n"))
+        F.min("doc_id").alias("least"), F.min("unnamed").alias("unnamed"), F.first("n_shingles").alias("n"))
     groups = close.unionByName(single)
     weights = groups.join(nodes, "node").groupBy("candidate").agg(
         F.ceil(F.sum("n") / block).alias("blocks"), F.min("node").alias("leader"))
     members = stored(groups.join(weights, "candidate"), "groups")
-    wanted = members.select("node").distinct().join(nodes, "node").select("node", F.col("least").alias("doc_id"))
+    wanted = members.select("node").distinct().join(nodes, "node").select(
+        "node", "least", F.when(F.col("least").isNull(), F.col("unnamed")).alias("other"))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -311,7 +314,8 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, block: int
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("node"), sets], ["node", "grams"]).filter(pa.array(own))
 
-    sets = stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("node", "text")
+    same = F.col("doc_id").eqNullSafe(F.col("least")) & F.col("unnamed").eqNullSafe(F.col("other"))
+    sets = stored(docs.join(wanted, same).select("node", "text")
                   .mapInArrow(spell, "node long, grams binary"), "spelled")
     spelled = members.join(sets, "node")
 
