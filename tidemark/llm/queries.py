@@ -6,14 +6,15 @@ are null count as empty unless a function says otherwise.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (fingerprints, language_id, maxent, mixing, ngram_join, quality_rules, sentencepieces,
-                          suffix_dedup, token_files, warc)
+from tidemark.llm import (filter_audit, fingerprints, language_id, maxent, mixing, ngram_join, quality_rules,
+                          sentencepieces, sharding, suffix_dedup, token_files, vector_codes, warc)
 from tidemark.llm.storage import limit_batches, stored
 from tidemark.workspace import new_folder
 
@@ -172,3 +173,40 @@ def packed_token_ids(spark: SparkSession, data_dir: str, tokenizers: str | None
     model = tokenizer_file(WORD_MODEL, tokenizers).decode()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return token_files.read_tokens(token_files.write_tokens(docs, new_folder(spark, "tokens"), model, 2, parts))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of each usable vector, its error, and the error of all vectors with its label."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").where(vector_codes.usable(F.col("embedding")))
+    books = vector_codes.learn_codebooks(vectors, "embedding", by="vec_id")
+    if books is None:
+        return vectors.select("vec_id", F.lit("").alias("code"), *[F.lit(0).cast("long").alias(c) for c in ("error", "label_error")],
+                              F.lit("").alias("codebooks_sha256"))
+    coded = stored(vectors.select("vec_id", "label", vector_codes.code_of(F.col("embedding"), books).alias("c"))
+                   .select("vec_id", "label", "c.*"), "codes")
+    labels = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    entries = ",".join(map(str, books.entries.ravel().tolist()))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language, alone and together, in every order of them."""
+    docs = documents(spark, data_dir).select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part"))
+    failed = filter_audit.failed_filters(docs, filter_audit.text_failures(F.col("text")))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id").agg(
+        *[F.max(F.col(source) == 1).alias(name) for source, name in (("quality", "good"), ("toxic", "toxic"))])
+    marked = failed.join(labels, "doc_id", "left").withColumns(
+        {c: F.coalesce(c, F.lit(False)) for c in ("good", "toxic")})
+    counts = marked.groupBy("part", "bits", "good", "toxic").agg(F.sum("n").alias("n"))
+    return filter_audit.audit_orders(counts, "ABCDE")
+
+
+def even_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of equal size, in bytes of text and one more for each document."""
+    docs = documents(spark, data_dir).select(
+        "doc_id", "text", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    placed = sharding.shard_evenly(docs, F.coalesce("text", F.lit("")), F.col("doc_id"), F.col("size"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))

@@ -32,3 +32,11 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     folder = new_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def unused(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` is called so."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
