@@ -20,6 +20,9 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 
 #: Odd multiplier of the polynomial hash; odd numbers have an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
+#: Some long strings of two letters agree modulo every power of two, whatever the base, so
+#: strings from this length on are hashed modulo a prime as well.
+_LONG, _PRIME, _FACTOR = 512, (1 << 31) - 1, 1_103_515_245
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _powers: dict[str, np.ndarray] = {}
 
@@ -67,17 +70,39 @@ def _table(name: str, factor: int, length: int) -> np.ndarray:
     return _powers[name]
 
 
+def _residues(name: str, factor: int, length: int) -> np.ndarray:
+    """Powers of ``factor`` modulo ``_PRIME``, kept for the next call of this worker."""
+    powers = _powers.get(name, np.ones(1, np.uint64))
+    while len(powers) < length:
+        powers = np.concatenate([powers, powers * np.uint64(pow(factor, len(powers), _PRIME)) % np.uint64(_PRIME)])
+    _powers[name] = powers
+    return powers
+
+
 class Substrings:
     """64-bit hashes of any substrings of ``data``, each in constant time."""
 
     def __init__(self, data: np.ndarray):
+        self.data, self.residue = data, None
         self.prefix = np.zeros(len(data) + 1, np.uint64)
         grown = (data.astype(np.uint64) + np.uint64(1)) * _table("up", _BASE, len(data) + 1)[:len(data)]
         np.cumsum(grown, out=self.prefix[1:])
         self.down = _table("down", pow(_BASE, -1, 1 << 64), len(data) + 1)
 
     def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.prefix[ends] - self.prefix[starts]) * self.down[starts])
+        hashes = mix((self.prefix[ends] - self.prefix[starts]) * self.down[starts])
+        long = np.flatnonzero(ends - starts >= _LONG)
+        if len(long):
+            hashes[long] ^= mix(self._modulo_prime(starts[long], ends[long]))
+        return hashes
+
+    def _modulo_prime(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        prime, n = np.uint64(_PRIME), len(self.data) + 1
+        if self.residue is None:
+            self.residue = np.zeros(n, np.uint64)
+            np.cumsum((self.data + np.uint64(1)) * _residues("residue", _FACTOR, n)[:n - 1] % prime, out=self.residue[1:])
+        down = _residues("residue down", pow(_FACTOR, -1, _PRIME), n)
+        return (self.residue[ends] - self.residue[starts]) % prime * down[starts] % prime
 
     def hash_all(self, length: int) -> np.ndarray:
         """Hashes of the substrings of ``length`` bytes at every start."""

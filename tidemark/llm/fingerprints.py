@@ -20,6 +20,8 @@ from pyspark.sql.window import Window, WindowSpec
 from tidemark.llm.bytetext import SPACE, text_buffer
 
 LANES = 256
+#: Most ranges that documents are sorted in; beyond that number ranges grow.
+RANGES = 10_000
 _ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -51,10 +53,10 @@ def _vectors(parts: list[bytes]) -> np.ndarray:
 
 
 def fingerprint_column(column: pa.Array) -> np.ndarray:
-    """A row of ``LANES`` 16-bit sums for each text; zeros for null and empty ones."""
+    """A row of ``LANES`` 32-bit sums for each text; zeros for null and empty ones."""
     data, offsets = text_buffer(column)
     starts, ends, texts = paragraph_bounds(data, offsets)
-    sums = np.zeros((len(column), LANES), np.uint16)
+    sums = np.zeros((len(column), LANES), np.uint32)
     raw = data.tobytes()
     low = 0
     while low < len(starts):
@@ -64,17 +66,17 @@ def fingerprint_column(column: pa.Array) -> np.ndarray:
         parts = [raw[a:b].strip() for a, b in zip(starts[low:high].tolist(), ends[low:high].tolist(), strict=True)]
         own = texts[low:high]
         first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-        sums[own[first]] += np.add.reduceat(_vectors(parts), first, axis=0, dtype=np.int16).view(np.uint16)
+        sums[own[first]] += np.add.reduceat(_vectors(parts), first, axis=0, dtype=np.int32).view(np.uint32)
         low = high
     return sums
 
 
 def fingerprint(text: Column) -> Column:
-    """The fingerprint of ``text`` as binary: ``LANES`` little-endian 16-bit sums."""
+    """The fingerprint of ``text`` as binary: ``LANES`` little-endian 32-bit sums."""
 
     def sums_of(column: pa.Array) -> pa.Array:
-        raw = fingerprint_column(column).astype("<u2").tobytes()
-        return pa.array([raw[i:i + 2 * LANES] for i in range(0, len(raw), 2 * LANES)], pa.binary())
+        raw = fingerprint_column(column).astype("<u4").tobytes()
+        return pa.array([raw[i:i + 4 * LANES] for i in range(0, len(raw), 4 * LANES)], pa.binary())
 
     return F.arrow_udf(sums_of, "binary")(text)
 
@@ -82,8 +84,8 @@ def fingerprint(text: Column) -> Column:
 def _combine(a: Column, b: Column, sign: int) -> Column:
     def combined(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array([None if x is None or y is None else
-                         (np.frombuffer(x, "<u2") + np.uint16(sign % 65536) * np.frombuffer(y, "<u2"))
-                         .astype("<u2").tobytes()
+                         (np.frombuffer(x, "<u4") + np.uint32(sign % (1 << 32)) * np.frombuffer(y, "<u4"))
+                         .astype("<u4").tobytes()
                          for x, y in zip(left.to_pylist(), right.to_pylist(), strict=True)], pa.binary())
 
     return F.arrow_udf(combined, "binary")(a, b)
@@ -109,11 +111,11 @@ def likeness(a: Column, b: Column) -> Column:
 
     def share(left: pa.Array, right: pa.Array) -> pa.Array:
         filled = np.array(left.is_valid()) & np.array(right.is_valid())
-        empty = bytes(2 * LANES)
-        x, y = (np.frombuffer(b"".join([v or empty for v in c.to_pylist()]), "<i2").reshape(-1, LANES)
+        empty = bytes(4 * LANES)
+        x, y = (np.frombuffer(b"".join([v or empty for v in c.to_pylist()]), "<i4").reshape(-1, LANES).astype(np.float64)
                 for c in (left, right))
-        gap = ((x - y).astype(np.float64) ** 2).sum(axis=1)
-        size = (x.astype(np.float64) ** 2).sum(axis=1) + (y.astype(np.float64) ** 2).sum(axis=1)
+        gap = ((x - y) ** 2).sum(axis=1)
+        size = (x ** 2).sum(axis=1) + (y ** 2).sum(axis=1)
         found = np.where(gap == 0, 1.0, np.clip(1 - gap / np.maximum(size, 1), 0, 1))
         return pa.array(found, pa.float64(), mask=~filled)
 
@@ -128,10 +130,10 @@ def in_descending_ranges(docs: DataFrame, rows: int = 2000) -> tuple[DataFrame,
     first document of the range after it.  These repeated rows have ``extra``
     true and are to be dropped after use.  Null ids count as smaller than all
     others, and equal ids follow a hash of their text.  Of the ids, the driver
-    sees only the bounds of the ranges.
+    sees only the bounds of the ranges, ``RANGES`` at most.
     """
     keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
-    parts = max(1, keyed.count() // rows)
+    parts = min(RANGES, max(1, keyed.count() // rows))
     bounds = keyed.approxQuantile("_key", [i / parts for i in range(1, parts)], 0.2 / parts) if parts > 1 else []
     cuts = np.unique(np.array(bounds).astype(np.int64))
 

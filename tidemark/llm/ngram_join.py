@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 
 from tidemark.llm.bytetext import LOWER, Substrings, mix, pieces, text_buffer, word_bounds
 from tidemark.llm.components import components
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import stored, unused
 from tidemark.workspace import new_folder
 
 
@@ -65,6 +65,8 @@ def ngram_sets(column: pa.Array, size: int = 3) -> tuple[np.ndarray, np.ndarray]
     return hashes[new], np.bincount(owner[new], minlength=len(column))
 
 
+#: N-grams that one task compares at a time; it needs some 75 bytes for each.
+BLOCK = 1_000_000
 #: Marks that a set shares with the first of a group of copies.
 FIRM = 3
 #: Expected number of equal segments of two sets that differ as much as linked ones can.  Differences
@@ -234,7 +236,7 @@ def deal_pairs(sets: DataFrame, block: int) -> DataFrame:
     return dealt.withColumn("pair", F.explode(pairs)).select(*sets.columns, "pair.left", "pair.right")
 
 
-def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, block: int = 4_000_000) -> DataFrame:
+def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, block: int = BLOCK) -> DataFrame:
     """The group of each row of ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``n_shingles`` (its distinct word n-grams) and
@@ -243,6 +245,42 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, block: int
     A document without words has no links, not even to others like it.  Rows with
     the same ``doc_id`` are kept apart; a null ``doc_id`` takes part like others
     and is a group's id only if there is no other.
+    """
+    rows = linked_rows(docs, percent, size, block)
+    return rows.select("doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, percent: int = 80, size: int = 5, block: int = BLOCK) -> DataFrame:
+    """The rows of ``docs`` without those linked to an earlier one.
+
+    Of each group (see ``similar_groups``) the row with the smallest ``doc_id`` stays,
+    null being the largest, and of several with that id the one whose text has the
+    smallest hash.  Rows that agree in id and text count as copies, and one of them
+    stays.  Documents without words are in no group and all stay.
+    """
+    name = unused(docs, "text_hash")
+    rows = stored(linked_rows(docs, percent, size, block).where("first is not null").select(
+        "doc_id", "text_hash", ((F.struct("doc_id", "text_hash")).eqNullSafe(
+            F.struct("first.doc_id", "first.text_hash"))).alias("leads")), "grouped")
+    keyed = docs.withColumn(name, F.xxhash64("text"))
+
+    def among(found: DataFrame, kind: str) -> DataFrame:
+        same = keyed["doc_id"].eqNullSafe(found["doc_id"]) & (keyed[name] == found["text_hash"])
+        return keyed.join(found, same, kind)
+
+    once = among(rows.where("not leads").select("doc_id", "text_hash").distinct(), "left_anti")
+    repeated = rows.where("leads").groupBy("doc_id", "text_hash").count().where("count > 1").drop("count")
+    if not repeated.isEmpty():
+        keyed = once
+        once = among(repeated, "left_anti").unionByName(among(repeated, "left_semi").dropDuplicates(["doc_id", name]))
+    return once.drop(name)
+
+
+def linked_rows(docs: DataFrame, percent: int, size: int, block: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles`` and the ``first`` row of the group for each row of ``docs``.
+
+    ``first`` is a struct of ``missing`` (no id), ``doc_id`` and ``text_hash``, null
+    for documents without words.
 
     Groups of candidates with more than ``block`` n-grams are dealt out to several
     tasks.  Each task also gets the group's first set; sets that don't reach it
@@ -252,9 +290,8 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, block: int
     spark = docs.sparkSession
     threshold = Threshold(percent)
     folder = new_folder(spark, "similar")
-    # Rows without a ``doc_id`` are told apart by their text.
-    docs = docs.select(F.col("doc_id").cast("long"), "text",
-                       F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("unnamed"))
+    # Rows with the same ``doc_id``, or none, are told apart by their text.
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -270,11 +307,11 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, block: int
                 counts[once] = np.bincount(owners, minlength=int(once.sum()))
                 marks = marks[np.argsort(owners, kind="stable")].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("unnamed"), pa.array(sizes), pa.array(nodes, mask=sizes == 0),
+                    [rows.column("doc_id"), rows.column("text_hash"), pa.array(sizes), pa.array(nodes, mask=sizes == 0),
                      pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(marks))],
-                    ["doc_id", "unnamed", "n_shingles", "node", "marks"])
+                    ["doc_id", "text_hash", "n_shingles", "node", "marks"])
 
-    schema = "doc_id long, unnamed long, n_shingles long, node long, marks array<long>"
+    schema = "doc_id long, text_hash long, n_shingles long, node long, marks array<long>"
     docs.mapInArrow(describe, schema).write.parquet(f"{folder}/sets")
     described = spark.read.schema(schema).parquet(f"{folder}/sets")
 
@@ -295,13 +332,14 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, block: int
 
     # One document stands for all with the same set.
     nodes = described.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("least"), F.min("unnamed").alias("unnamed"), F.first("n_shingles").alias("n"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_hash")).alias("least"),
+        F.first("n_shingles").alias("n"))
     groups = close.unionByName(single)
     weights = groups.join(nodes, "node").groupBy("candidate").agg(
         F.ceil(F.sum("n") / block).alias("blocks"), F.min("node").alias("leader"))
     members = stored(groups.join(weights, "candidate"), "groups")
     wanted = members.select("node").distinct().join(nodes, "node").select(
-        "node", "least", F.when(F.col("least").isNull(), F.col("unnamed")).alias("other"))
+        "node", F.col("least.doc_id").alias("least"), F.col("least.text_hash").alias("least_hash"))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -314,7 +352,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, block: int
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("node"), sets], ["node", "grams"]).filter(pa.array(own))
 
-    same = F.col("doc_id").eqNullSafe(F.col("least")) & F.col("unnamed").eqNullSafe(F.col("other"))
+    same = F.col("doc_id").eqNullSafe(F.col("least")) & (F.col("text_hash") == F.col("least_hash"))
     sets = stored(docs.join(wanted, same).select("node", "text")
                   .mapInArrow(spell, "node long, grams binary"), "spelled")
     spelled = members.join(sets, "node")
@@ -346,5 +384,5 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, block: int
     least = grouped.groupBy("component").agg(F.min("least").alias("least"))
     named = grouped.select("node", "component").join(least, "component").select("node", "least")
     alone = nodes.join(groups, "node", "left_anti").select("node", "least")
-    return (described.select("doc_id", "n_shingles", "node").join(named.unionByName(alone), "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")))
+    return (described.select("doc_id", "text_hash", "n_shingles", "node").join(named.unionByName(alone), "node", "left")
+            .select("doc_id", "text_hash", "n_shingles", F.col("least").alias("first")))
