@@ -194,10 +194,31 @@ def test_global_keys_move_rows_and_drop_empty_partitions(spark, tmp_dir):
     rows = spark.table(spec.table).select("orderid", "priority").collect()
     assert sorted(map(tuple, rows)) == [("o1", "HIGH"), ("o2", "HIGH")]
     assert [r[0] for r in spark.sql(f"SHOW PARTITIONS {spec.table}").collect()] == [
-        "priority=HIGH"]
+        "priority_part=HIGH"]
     assert spark.read.parquet(spec.path).where("priority = 'LOW'").count() == 0
 
 
+@pytest.mark.parametrize("scope", ["partition", "global"])
+def test_empty_and_missing_partition_values_are_kept_apart(spark, tmp_dir, scope):
+    files = spark.createDataFrame([(f"{n}.json", t(n), t(n)) for n in (1, 2, 3)],
+                                  "file_path string, modified_at timestamp, landed_at timestamp")
+    lines = spark.createDataFrame(
+        [("1.json", 1, '{"orderid": "o1"}'), ("1.json", 2, '{"orderid": "o2"}'), ("1.json", 3, rec("o3", "1", priority="_null")),
+         ("2.json", 1, rec("o4", "1", priority="")), ("3.json", 1, rec("o5", "1", priority=""))],
+        "file_path string, line_no int, body string")
+    land = from_tables(files, lines)
+    spec = spec_for(tmp_dir, f"empty_{scope}", partition_by=("priority",), key_scope=scope)
+    for day in (2, 3):
+        run_ingest(spark, land.visible_at(F.lit(t(day))), spec)
+    kept = [("o1", None), ("o2", None), ("o3", "_null")]
+    rows = spark.table(spec.table).select("orderid", "priority").collect()
+    assert sorted(map(tuple, rows)) == [*kept, ("o4", "")]
+    spec.method = "replace_partitions"
+    run_ingest(spark, land, spec)
+    rows = spark.table(spec.table).select("orderid", "priority").collect()
+    assert sorted(map(tuple, rows)) == [*kept, ("o5", "")]
+
+
 def test_partition_scoped_keeps_a_row_per_priority(spark, tmp_dir):
     files = spark.createDataFrame([("a.json", t(1), t(1)), ("b.json", t(2), t(2))],
                                   "file_path string, modified_at timestamp, landed_at timestamp")
@@ -208,9 +229,9 @@ def test_partition_scoped_keeps_a_row_per_priority(spark, tmp_dir):
     land = from_tables(files, lines)
     spec = spec_for(tmp_dir, "scoped", partition_by=("priority",), key_scope="partition")
     run_ingest(spark, land.visible_at(F.lit(t(2))), spec)
-    low_files = sorted(glob.glob(f"{spec.path}/priority=LOW/*.parquet"))
+    low_files = sorted(glob.glob(f"{spec.path}/priority_part=LOW/*.parquet"))
     run_ingest(spark, land, spec)
-    assert sorted(glob.glob(f"{spec.path}/priority=LOW/*.parquet")) == low_files
+    assert sorted(glob.glob(f"{spec.path}/priority_part=LOW/*.parquet")) == low_files
     rows = spark.table(spec.table).select("orderid", "priority").collect()
     assert sorted(map(tuple, rows)) == [("o1", " HIGH"), ("o1", "LOW")]
 

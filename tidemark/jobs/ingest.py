@@ -89,18 +89,22 @@ class IngestSpec:
                 raise ValueError("key_buckets applies to tables without partition columns")
             # The bucket is a function of the key, so uniqueness per bucket is
             # uniqueness across the table.
-            self.partition_by = (BUCKET_COLUMN,)
             self.key_scope = "partition"
 
+    @property
+    def folders(self) -> list[str]:
+        """Columns whose values name the table's folders; the partition values themselves are ordinary columns."""
+        return [BUCKET_COLUMN] if self.key_buckets else [f"{c}_part" for c in self.partition_by]
+
     def bucket(self) -> Column:
         """Hash bucket of the key, stored as the ``key_bucket`` partition value."""
         h = F.xxhash64(*[F.col(k) for k in self.keys])
         return F.pmod(h, F.lit(self.key_buckets)).cast("string")
 
-    def with_bucket(self, df: DataFrame) -> DataFrame:
-        if not self.key_buckets or BUCKET_COLUMN in df.columns:
-            return df
-        return df.withColumn(BUCKET_COLUMN, self.bucket())
+    def with_folders(self, df: DataFrame) -> DataFrame:
+        """``df`` with the columns in ``folders``."""
+        values = [self.bucket()] if self.key_buckets else [tables.folder_value(F.col(c)) for c in self.partition_by]
+        return df.withColumns(dict(zip(self.folders, values, strict=True)))
 
     @property
     def quarantine_path(self) -> str:
@@ -138,7 +142,7 @@ def _maybe_fail(fail_at: str | Callable[[str], None] | None, point: str) -> None
 
 def read_current(spark: SparkSession, spec: IngestSpec) -> DataFrame | None:
     """The stored table, read by path with partition values kept as text."""
-    return tables.read_partitioned(spark, spec.path, spec.partition_by)
+    return tables.read_partitioned(spark, spec.path, spec.folders)
 
 
 def read_quarantine(spark: SparkSession, spec: IngestSpec) -> DataFrame | None:
@@ -163,7 +167,7 @@ def _ordered(df: DataFrame, spec: IngestSpec) -> DataFrame:
     """Order columns: the order schema first, then any other columns by name."""
     first = [c for c in ORDER_COLUMNS if c in df.columns]
     rest = sorted(c for c in df.columns if c not in first)
-    parts = [c for c in spec.partition_by if c in rest]
+    parts = [c for c in spec.folders if c in rest]
     return df.select(*first, *[c for c in rest if c not in parts], *parts)
 
 
@@ -186,7 +190,7 @@ def _batch(spark: SparkSession, landing: Landing, files: DataFrame, spec: Ingest
 
 
 def _winners(records: DataFrame, spec: IngestSpec) -> DataFrame:
-    keys = list(spec.keys) + (list(spec.partition_by) if spec.key_scope == "partition" else [])
+    keys = list(spec.keys) + (spec.folders if spec.key_scope == "partition" else [])
     data_cols = [c for c in records.columns
                  if c not in ("file_path", "line_no", "body", "landed_at", "modified_at",
                               "_arrival")]
@@ -196,7 +200,7 @@ def _winners(records: DataFrame, spec: IngestSpec) -> DataFrame:
     if "_arrival" not in batch.columns:
         # The transform dropped the arrival order: fall back to a hash of the row.
         batch = batch.withColumn("_arrival", F.xxhash64(*[F.col(c) for c in batch.columns]))
-    batch = spec.with_bucket(batch)
+    batch = spec.with_folders(batch)
     order = [merge.text_rank(spec.ordering), F.col("_arrival")]
     return merge.latest_per_key(batch, keys, order).drop("_arrival")
 
@@ -231,11 +235,11 @@ def _merge(spark: SparkSession, spec: IngestSpec, winners: DataFrame):
     current = read_current(spark, spec)
     first_write = current is None
     if first_write and spec.initial is not None:
-        current = spec.with_bucket(spec.initial)
+        current = spec.with_folders(spec.initial)
     if current is None:
         return (winners.limit(0) if spec.method == "delete" else winners), []
     keys = list(spec.keys)
-    parts = list(spec.partition_by)
+    parts = spec.folders
     merge.check_compatible(current, winners)
     if not parts:
         return _apply_method(spec, current, winners, keys), []
@@ -265,8 +269,8 @@ def _apply_method(spec: IngestSpec, current: DataFrame, winners: DataFrame, keys
     if spec.method == "delete":
         return merge.delete_keys(current, winners, keys)
     if spec.method == "replace_partitions":
-        if spec.partition_by:
-            return merge.replace_partitions(current, winners, list(spec.partition_by))
+        if spec.folders:
+            return merge.replace_partitions(current, winners, spec.folders)
         return winners
     if spec.resolve == "ordering":
         return merge.upsert_by_ordering(current, winners, keys, [merge.text_rank(spec.ordering)])
@@ -303,16 +307,16 @@ def _stage(spark, spec, store, run, files, parsed, winners) -> dict:
     changes.write.mode("overwrite").parquet(store.stage_path(run, "changes"))
     new_rows, touched = _merge(spark, spec, winners)
     new_rows = _ordered(new_rows, spec)
-    tables.write_parquet(new_rows, store.stage_path(run, "table"), spec.partition_by,
+    tables.write_parquet(new_rows, store.stage_path(run, "table"), spec.folders,
                          spec.compression, mode="overwrite")
-    if spec.partition_by and not isinstance(touched, list):
+    if spec.folders and not isinstance(touched, list):
         staged = read_stage_partitioned(spark, store.stage_path(run, "table"), spec)
         if staged is None:
             emptied = touched
         else:
-            staged = staged.select(*spec.partition_by).distinct()
+            staged = staged.select(*spec.folders).distinct()
             emptied = touched.join(staged, merge.keys_match(touched, staged,
-                                                            spec.partition_by), "left_anti")
+                                                            spec.folders), "left_anti")
         emptied.write.mode("overwrite").parquet(store.stage_path(run, "emptied"))
     _new_bad_lines(spark, spec, store, run, parsed).write.mode("overwrite").parquet(store.stage_path(run, "quarantine"))
     audit = _audit_row(run, parsed, files)
@@ -326,10 +330,10 @@ def _publish(spark, spec, store, run, fail_at) -> dict:
     commit_id = f"{store.store_id()}-{run}"
     kind = store.manifest(run).get("kind")
     if kind == "table":
-        if spec.partition_by:
+        if spec.folders:
             staged = read_stage_partitioned(spark, store.stage_path(run, "table"), spec)
             if staged is not None:
-                tables.write_parquet(staged, spec.path, spec.partition_by, spec.compression,
+                tables.write_parquet(staged, spec.path, spec.folders, spec.compression,
                                      mode="overwrite", dynamic=True)
             emptied = _emptied(spark, store, run)
             for values in emptied:
@@ -349,8 +353,8 @@ def _publish(spark, spec, store, run, fail_at) -> dict:
     _maybe_fail(fail_at, "published")
     current = read_current(spark, spec)
     if current is not None:
-        tables.register_table(spark, spec.table, spec.path, current.schema, spec.partition_by)
-        for values in _emptied(spark, store, run) if spec.partition_by else []:
+        tables.register_table(spark, spec.table, spec.path, current.schema, spec.folders)
+        for values in _emptied(spark, store, run) if spec.folders else []:
             spark.sql(f"ALTER TABLE {spec.table} DROP IF EXISTS PARTITION "
                       f"({tables.partition_spec(values)})")
         spark.catalog.refreshTable(spec.table)
@@ -367,7 +371,7 @@ def _emptied(spark: SparkSession, store: ProgressStore, run: int) -> list[dict]:
 def read_stage_partitioned(spark: SparkSession, path: str, spec: IngestSpec
                            ) -> DataFrame | None:
     """Staged partition folders with partition values read as text (None when empty)."""
-    return tables.read_partitioned(spark, path, spec.partition_by)
+    return tables.read_partitioned(spark, path, spec.folders)
 
 
 def run_ingest(spark: SparkSession, landing: Landing, spec: IngestSpec,

@@ -10,7 +10,8 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
@@ -26,6 +27,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     w.parquet(path)
 
 
+def folder_value(value: Column) -> Column:
+    """A folder name for each partition value; null and the empty text get names of their own.
+
+    Spark stores both in one folder, so writing one of them would replace the other.
+    All other values keep their text, with one more ``_`` before those that start so.
+    """
+    text = value.cast("string")
+    return (F.when(text.isNull(), "_null").when((text == "") | text.startswith("_"), F.concat(F.lit("_"), text))
+            .otherwise(text))
+
+
 def try_read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """Read a Parquet folder, or None when it does not exist yet."""
     try:
