@@ -20,10 +20,16 @@ store: a complete stage is published again without recomputation, an
 incomplete one is recomputed.  Every publish step overwrites a location
 named after the run, so repeating it adds nothing.
 
-Limits: one writer per table; an unpartitioned table is rewritten whole on
-every run that changes it, and readers of the folder (not the catalog) can
-observe a publish in progress.  Partitioned tables rewrite only the
-partitions a run touches.
+A table is of one of three types.  ``in_place``: a run replaces the table's files, or
+those of the partitions it touches.  ``merge_on_read``: a run only appends its
+changes, and the catalog's view resolves them.  ``versions``: a run writes the
+whole table anew.  With the last two, one replaced view publishes table, quarantine
+and audit together, earlier versions can be read or brought back, and a change can be a
+delete (``tidemark.sinks.versions``).
+
+Limits: one writer per table; an unpartitioned ``in_place`` table is rewritten whole on
+every run that changes it, and readers of its folder (not the catalog) can
+observe a publish in progress.
 """
 
 from __future__ import annotations
@@ -41,10 +47,12 @@ from tidemark.jobs.progress import ProgressStore
 from tidemark.operators import merge
 from tidemark.operators.transform import apply_sql
 from tidemark.sinks import tables
+from tidemark.sinks.versions import VersionedTable
 from tidemark.sources import orders as order_src
 from tidemark.sources.landing import Landing, from_directory
 from tidemark.sources.records import ORDER_COLUMNS, ORDER_SCHEMA, parse_lines, quarantine_rows
 from tidemark.sources.schema import infer_schema
+from tidemark.workspace import remember, remove_own
 
 # Partition column of a table stored in key-hash buckets.
 BUCKET_COLUMN = "key_bucket"
@@ -63,6 +71,11 @@ class IngestSpec:
     without key matching), ``"delete"`` (remove stored rows whose key is in the
     batch) or ``"replace_partitions"`` (the batch replaces whole partitions).  ``schema``: ``"fixed"`` parses the order
     schema, a schema of the caller's that one; ``"infer"`` infers each batch's schema from its own records.
+
+    ``table_type``: see the module documentation.  The other types than ``"in_place"`` take upserts resolved by
+    arrival, without partitions.  For them, ``deletes`` is a SQL condition on the batch's winners
+    that remove their key; changes are folded into the base once there are those of
+    ``compact_after`` runs; ``keep_versions`` is how many versions stay readable (none: all).
     """
 
     table: str
@@ -82,8 +95,18 @@ class IngestSpec:
     audit: str | None = None
     initial: DataFrame | None = field(default=None, repr=False)
     key_buckets: int | None = None
+    table_type: str = "in_place"
+    deletes: str | None = None
+    compact_after: int = 20
+    keep_versions: int | None = None
 
     def __post_init__(self):
+        if self.table_type not in ("in_place", "merge_on_read", "versions"):
+            raise ValueError(f"unknown table type {self.table_type!r}")
+        if self.versioned and (self.partition_by or self.key_buckets or self.method != "upsert" or self.resolve != "arrival"):
+            raise ValueError(f"a table of type {self.table_type} takes upserts by arrival, without partitions")
+        if self.deletes and not self.versioned:
+            raise ValueError("deletes need a table of type merge_on_read or versions")
         if self.key_buckets:
             if self.partition_by:
                 raise ValueError("key_buckets applies to tables without partition columns")
@@ -91,6 +114,14 @@ class IngestSpec:
             # uniqueness across the table.
             self.key_scope = "partition"
 
+    @property
+    def versioned(self) -> bool:
+        return self.table_type != "in_place"
+
+    def store(self, spark: SparkSession) -> VersionedTable:
+        """The stored versions of a table that is not ``in_place``."""
+        return VersionedTable(spark, self.table, self.path, self.keys, self.compression)
+
     @property
     def folders(self) -> list[str]:
         """Columns whose values name the table's folders; the partition values themselves are ordinary columns."""
@@ -142,16 +173,26 @@ def _maybe_fail(fail_at: str | Callable[[str], None] | None, point: str) -> None
 
 def read_current(spark: SparkSession, spec: IngestSpec) -> DataFrame | None:
     """The stored table, read by path with partition values kept as text."""
+    if spec.versioned:
+        return spec.store(spark).read()
     return tables.read_partitioned(spark, spec.path, spec.folders)
 
 
 def read_quarantine(spark: SparkSession, spec: IngestSpec) -> DataFrame | None:
     """Lines that could not be ingested, one folder per committed run."""
-    return tables.try_read_parquet(spark, spec.quarantine_path)
+    return _published(spark, spec, spec.quarantine_path)
 
 
 def read_audit(spark: SparkSession, spec: IngestSpec) -> DataFrame | None:
-    return tables.try_read_parquet(spark, spec.audit_path)
+    return _published(spark, spec, spec.audit_path)
+
+
+def _published(spark: SparkSession, spec: IngestSpec, path: str) -> DataFrame | None:
+    rows = tables.try_read_parquet(spark, path)
+    if rows is None or not spec.versioned:
+        return rows
+    # Of a versioned table only the runs behind its current state count.
+    return rows.where(F.col("state").isin(spec.store(spark).current().runs)).drop("state")
 
 
 def read_changes(spark: SparkSession, spec: IngestSpec, run_commit: str | None = None
@@ -295,6 +336,8 @@ def _new_bad_lines(spark, spec, store, run, parsed) -> DataFrame:
     known = read_quarantine(spark, spec)
     if known is None:
         return bad
+    if spec.versioned:
+        return bad.join(known.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
     others = known.where(F.col("commit") != f"{store.store_id()}-{run}")
     return bad.join(others.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
 
@@ -326,7 +369,63 @@ def _stage(spark, spec, store, run, files, parsed, winners) -> dict:
     return audit
 
 
-def _publish(spark, spec, store, run, fail_at) -> dict:
+def _stage_version(spark, spec, store, run, files, parsed, winners) -> None:
+    """Write a versioned table's next state, its bad lines and audit row, where no reader sees them yet."""
+    table, commit = spec.store(spark), f"{store.store_id()}-{run}"
+    if winners is None:
+        state = table.unchanged(commit)
+    else:
+        if spec.initial is not None and not table.states():
+            table.start(spec.initial)
+        state = table.add(winners, F.expr(spec.deletes) if spec.deletes else None, commit, spec.table_type == "versions")
+    for path, rows in ((spec.quarantine_path, _new_bad_lines(spark, spec, store, run, parsed)),
+                       (spec.audit_path, _audit_df(spark, _audit_row(run, parsed, files)).coalesce(1))):
+        rows.write.mode("overwrite").parquet(f"{path}/state={state.number}")
+    table.record(state)
+    store.mark_staged(run, {"run": run, "kind": "version", "state": state.number})
+
+
+def _publish_version(spark, spec, store, run, fail_at) -> dict | None:
+    """Show a staged state to readers; None if the table has moved on since it was staged."""
+    table, commit, number = spec.store(spark), f"{store.store_id()}-{run}", int(store.manifest(run)["state"])
+    now = table.current()
+    if commit not in now.commits or now.number == number:
+        state = next((s for s in table.states() if s.number == number), None)
+        if state is None or state.commits[-1:] != [commit] or now.number not in (number - 1, number):
+            return None
+        table.show(state)
+    _maybe_fail(fail_at, "published")
+    return spark.read.parquet(f"{spec.audit_path}/state={number}").first().asDict()
+
+
+def _tidy(spark, spec, store, run) -> None:
+    """Fold changes and give up old versions and the finished run's stage, as the table's settings say."""
+    table = spec.store(spark)
+    if len(table.current().changes) >= spec.compact_after:
+        table.compact()
+    if spec.keep_versions:
+        table.keep_newest(spec.keep_versions)
+        remove_own(spark, store.stage_path(run, "files"))
+
+
+def undo_last_run(spark: SparkSession, spec: IngestSpec) -> None:
+    """Take back the last run of a versioned table: its rows, quarantine, audit and progress.
+
+    The next run reads the same files again.  An undo that stops half-way can be
+    repeated.
+    """
+    store, table = ProgressStore(spark, spec.progress), spec.store(spark)
+    run = store.last_run()
+    commit = f"{store.store_id()}-{run}"
+    if commit in table.current().commits:
+        table.undo(commit)
+    if run:
+        store.retract(run)
+
+
+def _publish(spark, spec, store, run, fail_at) -> dict | None:
+    if spec.versioned:
+        return _publish_version(spark, spec, store, run, fail_at)
     commit_id = f"{store.store_id()}-{run}"
     kind = store.manifest(run).get("kind")
     if kind == "table":
@@ -383,6 +482,9 @@ def run_ingest(spark: SparkSession, landing: Landing, spec: IngestSpec,
     run = last + 1
     if store.stage_complete(run):
         audit = _publish(spark, spec, store, run, fail_at)
+        if audit is None:
+            store.discard_stage(run)
+            return run_ingest(spark, landing, spec, fail_at)
         files = spark.read.parquet(store.stage_path(run, "files"))
         store.commit(run, files, audit)
         _maybe_fail(fail_at, "committed")
@@ -395,7 +497,7 @@ def run_ingest(spark: SparkSession, landing: Landing, spec: IngestSpec,
         candidates = candidates.join(done, "file_path", "left_anti")
     if candidates.isEmpty():
         return RunResult(None, "idle")
-    candidates.write.mode("overwrite").parquet(store.stage_path(run, "files"))
+    candidates.write.mode("overwrite").parquet(remember(store.stage_path(run, "files")))
     files = spark.read.parquet(store.stage_path(run, "files"))
     parsed, schema, records = _batch(spark, landing, files, spec)
     try:
@@ -405,6 +507,14 @@ def run_ingest(spark: SparkSession, landing: Landing, spec: IngestSpec,
 
 
 def _run_batch(spark, spec, store, run, files, parsed, records, fail_at) -> RunResult:
+    if spec.versioned:
+        empty = records.isEmpty()
+        _stage_version(spark, spec, store, run, files, parsed, None if empty else _winners(records, spec))
+        _maybe_fail(fail_at, "staged")
+        audit = _publish(spark, spec, store, run, fail_at)
+        store.commit(run, files, audit)
+        _tidy(spark, spec, store, run)
+        return RunResult(run, "empty" if empty else "written", audit)
     if records.isEmpty():
         # Empty-batch guard: nothing to transform or write; the files still count as read.
         _new_bad_lines(spark, spec, store, run, parsed).write.mode("overwrite").parquet(store.stage_path(run, "quarantine"))
@@ -450,6 +560,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--infer-schema", action="store_true")
     p.add_argument("--key-buckets", type=int, help="store an unpartitioned table in N key-hash "
                    "buckets so a run rewrites only the buckets it touches")
+    p.add_argument("--table-type", choices=["in_place", "merge_on_read", "versions"], default="in_place",
+                   help="merge_on_read: runs append changes, which a view resolves; versions: every run stores "
+                   "the whole table anew")
+    p.add_argument("--deletes", help="SQL condition of records that delete their key")
+    p.add_argument("--keep-versions", type=int, help="how many versions stay readable (default all)")
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName("tidemark-ingest").getOrCreate()
     sql = open(args.transform_sql).read() if args.transform_sql else None
@@ -459,7 +574,8 @@ def main(argv: list[str] | None = None) -> None:
                       compression=args.compression, transform_sql=sql,
                       key_type=args.key_type, ordering=args.ordering,
                       schema="infer" if args.infer_schema else "fixed",
-                      key_buckets=args.key_buckets)
+                      key_buckets=args.key_buckets, table_type=args.table_type, deletes=args.deletes,
+                      keep_versions=args.keep_versions)
     result = run_ingest(spark, from_directory(spark, args.source), spec)
     print(result)
 

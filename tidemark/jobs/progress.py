@@ -87,6 +87,16 @@ class ProgressStore:
         self.spark.createDataFrame([tuple(str(v) for v in info.values())], cols).coalesce(
             1).write.mode("overwrite").parquet(self.stage_path(run, "manifest"))
 
+    def discard_stage(self, run: int) -> None:
+        """Make the next attempt at ``run`` start afresh."""
+        self.spark.createDataFrame([], "run string").write.mode("overwrite").parquet(self.stage_path(run, "manifest"))
+
+    def retract(self, run: int) -> None:
+        """Forget committed run ``run``, the last one, so that its files are read again."""
+        self.discard_stage(run)
+        place = f"{self.path}/commits/run={run}"
+        self.spark.read.parquet(place).limit(0).write.mode("overwrite").parquet(place)
+
     def manifest(self, run: int) -> dict:
         row = self.spark.read.parquet(self.stage_path(run, "manifest")).first()
         return row.asDict()

@@ -34,3 +34,29 @@ def scratch_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the scratch root (not created yet)."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_own: set[str] = set()
+
+
+def remember(folder: str) -> str:
+    """Note that this process is about to create ``folder``, so that it may remove it later."""
+    _own.add(folder)
+    return folder
+
+
+def remove_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder that this process created; False, and nothing is done, for any other."""
+    if folder not in _own:
+        return False
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _own.discard(folder)
+    return True
+
+
+def folders_in(spark: SparkSession, place: str) -> list[str]:
+    """Names of the folders directly in ``place``; none if it doesn't exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(place)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in store.listStatus(path) if entry.isDirectory()] if store.exists(path) else []
