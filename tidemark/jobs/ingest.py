@@ -527,7 +527,10 @@ def _run_batch(spark, spec, store, run, files, parsed, records, fail_at) -> RunR
         store.commit(run, files, audit)
         return RunResult(run, "empty", audit)
 
-    winners = _winners(records, spec)
+    # Every later step uses the winners, so they are worked out once.
+    place = store.stage_path(run, "winners")
+    _winners(records, spec).write.mode("overwrite").parquet(place)
+    winners = spark.read.parquet(place)
     audit = _stage(spark, spec, store, run, files, parsed, winners)
     _maybe_fail(fail_at, "staged")
     audit = _publish(spark, spec, store, run, fail_at)

@@ -67,9 +67,9 @@ class VersionedTable:
         rows = tables.try_read_parquet(self.spark, f"{self.path}/states", _FIELDS)
         return [] if rows is None else [State(**row.asDict()) for row in rows.drop("state").orderBy("number").collect()]
 
-    def current(self) -> State:
+    def current(self, states: list[State] | None = None) -> State:
         """The state that the catalog's view shows; without a view the last one on record."""
-        states = {state.number: state for state in self.states()}
+        states = {state.number: state for state in (states or self.states())}
         if self.spark.catalog.tableExists(self.name):
             shown = dict(map(tuple, self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())).get("state")
             if shown is not None:
@@ -128,8 +128,9 @@ class VersionedTable:
 
     def versions(self) -> dict[int, State]:
         """A state for each version that can still be read."""
-        now = self.current()
-        return {state.version: state for state in self.states()
+        states = self.states()
+        now = self.current(states)
+        return {state.version: state for state in states
                 if state.number <= now.number and now.oldest <= state.version <= now.version and state.version > 0}
 
     # ---- writing ---------------------------------------------------------

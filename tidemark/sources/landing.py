@@ -131,6 +131,26 @@ def list_directory(spark: SparkSession, root: str) -> DataFrame:
                          F.col("length").alias("size"))
 
 
+def object_sizes(landing: Landing) -> DataFrame:
+    """``file_path``, ``modified_at`` and size in ``bytes`` of every object, hidden ones included."""
+    sizes = landing.lines.groupBy("file_path").agg(
+        (F.sum(F.octet_length("body")) + F.count(F.lit(1)) - 1).cast("long").alias("bytes"))
+    return landing.files.join(sizes, "file_path", "left").select(
+        "file_path", "modified_at", F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"))
+
+
+def listing_gaps(inventory: DataFrame, listed: DataFrame) -> DataFrame:
+    """Objects of ``inventory`` (``file_path``, ``bytes``) that are not in ``listed``, each with the ``reason``.
+
+    A listing leaves out ``hidden`` objects, which have a path segment that starts with
+    ``_`` or ``.``, and ``empty`` ones.  Any other is ``missing``: it is gone from the
+    store, or the listing is older than the inventory.
+    """
+    reason = (F.when(has_hidden_segment(F.col("file_path")), "hidden").when(F.col("bytes") == 0, "empty")
+              .otherwise("missing"))
+    return inventory.join(listed.select("file_path").distinct(), "file_path", "left_anti").withColumn("reason", reason)
+
+
 def read_directory_lines(spark: SparkSession, root: str, files: DataFrame | None = None) -> DataFrame:
     """Every line of every file under ``root`` with its 1-based line number.
 
