@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.jobs.ingest import IngestSpec, read_audit, read_quarantine, run_ingest, undo_last_run
-from tidemark.sources.landing import from_tables
+from tidemark.jobs.rewrites import ingest_rewritten
+from tidemark.jobs.rewrites import read_quarantine as bad_lines_now
+from tidemark.sources.landing import Landing, from_tables
 
 COLUMNS = ["orderid", "ts", "order_value"]
 
@@ -116,3 +118,20 @@ def test_settings_that_do_not_go_together(tmp_dir):
     for options in ({"deletes": "true"}, {"table_type": "other"}, {"table_type": "versions", "partition_by": ("x",)}):
         with pytest.raises(ValueError):
             spec_of(tmp_dir, "wrong", **options)
+
+
+def test_rewritten_files_withdraw_their_rows(spark, landing, tmp_dir):
+    spec = spec_of(tmp_dir, "rewritten", table_type="merge_on_read")
+    assert ingest_rewritten(spark, landing, spec)
+    best = [("a", -1), ("b", -1), ("c", 4), ("d", -1), ("e", 5)]
+    assert rows(spark.table(spec.table)) == best and bad_lines_now(spark, spec).count() == 5
+    # Days 2 and 5 lose all lines but their first.
+    again = F.col("file_path").isin("2.json", "5.json")
+    files = landing.files.withColumn("modified_at", F.when(again, F.lit(day(9))).otherwise(F.col("modified_at")))
+    rewritten = Landing(files, landing.lines.where(~again | (F.col("line_no") == 0)))
+    assert ingest_rewritten(spark, rewritten, spec)
+    fresh = spec_of(tmp_dir + "/fresh", "fresh", table_type="merge_on_read")
+    ingest_rewritten(spark, rewritten, fresh)
+    assert rows(spark.table(spec.table)) == rows(spark.table(fresh.table)) == [("a", -1), ("b", 1), ("c", 4), ("d", -1)]
+    assert bad_lines_now(spark, spec).count() == 3
+    assert not ingest_rewritten(spark, rewritten, spec)

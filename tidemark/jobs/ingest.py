@@ -212,7 +212,7 @@ def _ordered(df: DataFrame, spec: IngestSpec) -> DataFrame:
     return df.select(*first, *[c for c in rest if c not in parts], *parts)
 
 
-def _batch(spark: SparkSession, landing: Landing, files: DataFrame, spec: IngestSpec):
+def parse_batch(spark: SparkSession, landing: Landing, files: DataFrame, spec: IngestSpec):
     """Parsed lines of the run's files, the record schema, and the valid records."""
     lines = landing.data_lines(files)
     schema = spec.schema if isinstance(spec.schema, StructType) else ORDER_SCHEMA
@@ -499,7 +499,7 @@ def run_ingest(spark: SparkSession, landing: Landing, spec: IngestSpec,
         return RunResult(None, "idle")
     candidates.write.mode("overwrite").parquet(remember(store.stage_path(run, "files")))
     files = spark.read.parquet(store.stage_path(run, "files"))
-    parsed, schema, records = _batch(spark, landing, files, spec)
+    parsed, schema, records = parse_batch(spark, landing, files, spec)
     try:
         return _run_batch(spark, spec, store, run, files, parsed, records, fail_at)
     finally:

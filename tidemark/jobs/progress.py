@@ -64,7 +64,7 @@ class ProgressStore:
 
     def commit(self, run: int, files: DataFrame, audit: dict) -> None:
         """Record run ``run`` as done: its files, each tagged with the run's audit figures."""
-        rows = files.select("file_path", *[F.lit(v).alias(k) for k, v in audit.items()
+        rows = files.select("file_path", "modified_at", *[F.lit(v).alias(k) for k, v in audit.items()
                                            if k != "run"])
         rows.write.mode("overwrite").parquet(f"{self.path}/commits/run={run}")
 
@@ -72,7 +72,7 @@ class ProgressStore:
         c = self.commits()
         if c is None:
             return None
-        return c.drop("file_path").distinct()
+        return c.drop("file_path", "modified_at").distinct()
 
     # ---- staging --------------------------------------------------------
     def stage_path(self, run: int, part: str) -> str:

@@ -146,16 +146,17 @@ class VersionedTable:
         self.publish(state)
         return state
 
-    def add(self, rows: DataFrame, deleted: Column | None, commit: str, whole: bool) -> State:
+    def add(self, rows: DataFrame, deleted: Column | None, commit: str, whole: bool, drop: Sequence[str] = ()) -> State:
         """The state after a run that writes ``rows``, unique by key; ``publish`` makes it visible.
 
         Rows that are ``deleted`` remove their key, others replace the stored row or
-        are added.  The rows are written once, as changes; if ``whole``, a new base is
-        written from them and the table.
+        are added.  The rows are written once, as changes, without the columns to ``drop``;
+        if ``whole``, a new base is written from them and the table.
         """
         now = self.current()
         number = now.number + 1
         marked = rows.withColumn(DELETED, F.coalesce(deleted, F.lit(False)) if deleted is not None else F.lit(False))
+        rows, marked = rows.drop(*drop), marked.drop(*drop)
         stored = self.read(now)
         if stored is not None:
             merge.check_compatible(stored, rows)
