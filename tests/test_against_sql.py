@@ -47,6 +47,7 @@ CASES = [
     (trips.hourly_profile, sql.TRIP_HOURLY_PROFILE),
     (trips.partitioned_write_report, sql.TRIP_PARTITION_TOTALS),
     (trips.dedup_report, sql.TRIP_DEDUP),
+    (trips.search_layout_report, sql.TRIP_SEARCHES),
 ]
 
 

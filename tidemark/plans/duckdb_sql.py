@@ -495,3 +495,12 @@ SELECT (landed_at AT TIME ZONE 'UTC')::DATE AS day, k AS field,
 FROM objs, unnest(json_keys(j)) AS t(k)
 GROUP BY ALL
 """
+
+_TRIP_COLS = ("vendorid, pickup_datetime, dropoff_datetime, ratecode, passenger_count, trip_distance, fare_amount, "
+              "total_amount, payment_type, year, month, type")
+
+TRIP_SEARCHES = f"""
+SELECT 'time' AS search, {_TRIP_COLS} FROM taxi_trips
+WHERE pickup_datetime >= TIMESTAMP '2024-02-10' AND pickup_datetime < TIMESTAMP '2024-02-11'
+UNION ALL SELECT 'distance', {_TRIP_COLS} FROM taxi_trips WHERE trip_distance >= 20 AND NOT isnan(trip_distance)
+"""

@@ -47,6 +47,11 @@ def sku_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(summaries.sku_demand(current_table(spark, data_dir)), "sku-demand")
 
 
+def customer_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers in the 28 days up to each order day, answered from one stored sketch per day."""
+    return summaries.rolling_reach(_stored(summaries.daily_reach(current_table(spark, data_dir)), "daily-reach"))
+
+
 def customer_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.customer_totals(current_table(spark, data_dir))
 

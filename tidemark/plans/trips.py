@@ -7,14 +7,16 @@ the raw table or over the partitioned catalog table.  ``year``, ``month`` and
 
 from __future__ import annotations
 
+import uuid
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import wall_clock_micros
+from tidemark.functions.columns import utc_instant, wall_clock_micros
 from tidemark.operators.summaries import approx_quantiles, count_rows, exact_sum_as_double
 from tidemark.sinks import tables
+from tidemark.sinks.layout import write_along_curve
 from tidemark.sources import trips as trip_src
 from tidemark.sources.trips import TRIP_COLUMNS, TRIP_PARTITIONS
 from tidemark.workspace import new_folder
@@ -153,3 +155,34 @@ def dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "trips-dedup")
     write_partitioned(trip_src.read_table(spark, data_dir).dropDuplicates(), path)
     return trip_src.read_by_path(spark, path)
+
+
+def store_for_searches(trips: DataFrame, name: str, path: str) -> None:
+    """Store all trips as table ``name``, laid out for searches by pickup time and by distance.
+
+    ``pickup_micros`` repeats the pickup time as a number, as Parquet's minima and
+    maxima of times without a zone are not used to skip data.
+    """
+    write_along_curve(trips.withColumn("pickup_micros", wall_clock_micros(F.col("pickup_datetime"))), path,
+                      ["pickup_micros", "trip_distance"])
+    tables.register_table(trips.sparkSession, name, path, trips.sparkSession.read.parquet(path).schema)
+
+
+def picked_up_between(table: DataFrame, start: str, end: str) -> DataFrame:
+    """Trips of a table by ``store_for_searches`` picked up from ``start`` until before ``end``."""
+    first, last = (F.unix_micros(utc_instant(t)) for t in (start, end))
+    return table.where((F.col("pickup_micros") >= first) & (F.col("pickup_micros") < last)).select(*TRIP_COLUMNS)
+
+
+def at_least_as_long(table: DataFrame, miles: float) -> DataFrame:
+    return table.where((F.col("trip_distance") >= miles) & ~F.isnan("trip_distance")).select(*TRIP_COLUMNS)
+
+
+def search_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One search by pickup time and one by distance, on a table laid out for both."""
+    name, path = f"trips_{uuid.uuid4().hex[:10]}", new_folder(spark, "trips-by-time-and-distance")
+    store_for_searches(trip_src.read_table(spark, data_dir), name, path)
+    found = {"time": picked_up_between(spark.table(name), "2024-02-10", "2024-02-11"),
+             "distance": at_least_as_long(spark.table(name), 20)}
+    time, distance = (rows.select(F.lit(search).alias("search"), *TRIP_COLUMNS) for search, rows in found.items())
+    return time.unionByName(distance)
