@@ -46,7 +46,7 @@ from pyspark.sql.types import StructType
 from tidemark.jobs.progress import ProgressStore
 from tidemark.operators import merge
 from tidemark.operators.transform import apply_sql
-from tidemark.sinks import tables
+from tidemark.sinks import key_ranges, tables
 from tidemark.sinks.versions import VersionedTable
 from tidemark.sources import orders as order_src
 from tidemark.sources.landing import Landing, from_directory
@@ -56,6 +56,8 @@ from tidemark.workspace import remember, remove_own
 
 # Partition column of a table stored in key-hash buckets.
 BUCKET_COLUMN = "key_bucket"
+# Partition column of a table stored by ranges of the key.
+RANGE_COLUMN = "key_range"
 
 
 @dataclass
@@ -72,6 +74,10 @@ class IngestSpec:
     batch) or ``"replace_partitions"`` (the batch replaces whole partitions).  ``schema``: ``"fixed"`` parses the order
     schema, a schema of the caller's that one; ``"infer"`` infers each batch's schema from its own records.
 
+    ``key_buckets``: store the table in so many folders by a hash of the key.  ``range_rows``: store it by
+    ranges of the first key field, of about so many rows each.  With either, a run reads and rewrites
+    only the folders that can hold its keys; ranges suit keys that grow with time.
+
     ``table_type``: see the module documentation.  The other types than ``"in_place"`` take upserts resolved by
     arrival, without partitions.  For them, ``deletes`` is a SQL condition on the batch's winners
     that remove their key; changes are folded into the base once there are those of
@@ -95,6 +101,7 @@ class IngestSpec:
     audit: str | None = None
     initial: DataFrame | None = field(default=None, repr=False)
     key_buckets: int | None = None
+    range_rows: int | None = None
     table_type: str = "in_place"
     deletes: str | None = None
     compact_after: int = 20
@@ -103,14 +110,14 @@ class IngestSpec:
     def __post_init__(self):
         if self.table_type not in ("in_place", "merge_on_read", "versions"):
             raise ValueError(f"unknown table type {self.table_type!r}")
-        if self.versioned and (self.partition_by or self.key_buckets or self.method != "upsert" or self.resolve != "arrival"):
+        if self.versioned and (self.partition_by or self.by_key or self.method != "upsert" or self.resolve != "arrival"):
             raise ValueError(f"a table of type {self.table_type} takes upserts by arrival, without partitions")
         if self.deletes and not self.versioned:
             raise ValueError("deletes need a table of type merge_on_read or versions")
-        if self.key_buckets:
-            if self.partition_by:
-                raise ValueError("key_buckets applies to tables without partition columns")
-            # The bucket is a function of the key, so uniqueness per bucket is
+        if self.by_key:
+            if self.partition_by or (self.key_buckets and self.range_rows):
+                raise ValueError("key_buckets, range_rows and partition_by exclude each other")
+            # The folder is a function of the key, so uniqueness per folder is
             # uniqueness across the table.
             self.key_scope = "partition"
 
@@ -118,6 +125,11 @@ class IngestSpec:
     def versioned(self) -> bool:
         return self.table_type != "in_place"
 
+    @property
+    def by_key(self) -> bool:
+        """Whether a row's key tells its folder."""
+        return bool(self.key_buckets or self.range_rows)
+
     def store(self, spark: SparkSession) -> VersionedTable:
         """The stored versions of a table that is not ``in_place``."""
         return VersionedTable(spark, self.table, self.path, self.keys, self.compression)
@@ -125,7 +137,9 @@ class IngestSpec:
     @property
     def folders(self) -> list[str]:
         """Columns whose values name the table's folders; the partition values themselves are ordinary columns."""
-        return [BUCKET_COLUMN] if self.key_buckets else [f"{c}_part" for c in self.partition_by]
+        if self.by_key:
+            return [BUCKET_COLUMN if self.key_buckets else RANGE_COLUMN]
+        return [f"{c}_part" for c in self.partition_by]
 
     def bucket(self) -> Column:
         """Hash bucket of the key, stored as the ``key_bucket`` partition value."""
@@ -134,13 +148,41 @@ class IngestSpec:
 
     def with_folders(self, df: DataFrame) -> DataFrame:
         """``df`` with the columns in ``folders``."""
-        values = [self.bucket()] if self.key_buckets else [tables.folder_value(F.col(c)) for c in self.partition_by]
+        if self.key_buckets:
+            values = [self.bucket()]
+        elif self.range_rows:
+            lows = key_ranges.read_lows(df.sparkSession, self.ranges_path)
+            values = [key_ranges.range_number(F.col(self.keys[0]), lows).cast("string")]
+        else:
+            values = [tables.folder_value(F.col(c)) for c in self.partition_by]
         return df.withColumns(dict(zip(self.folders, values, strict=True)))
 
+    def that_can_hold(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """The part of ``stored`` in whose folders the keys of ``batch`` belong; all of it if keys don't tell.
+
+        The folders' numbers pass through Spark's driver, which lists the folders anyway.
+        """
+        if not self.by_key:
+            return stored
+        folder = self.folders[0]
+        return stored.where(F.col(folder).isin([row[0] for row in batch.select(folder).distinct().collect()]))
+
+    def in_order(self, df: DataFrame) -> DataFrame:
+        """``df`` as it is written: a folder's rows together, and those of a key range in key order."""
+        if not self.folders:
+            return df
+        df = df.hint("rebalance", *self.folders)
+        return df.sortWithinPartitions(*self.folders, *self.keys) if self.range_rows else df
+
     @property
     def quarantine_path(self) -> str:
         return self.quarantine or self.path.rstrip("/") + "_quarantine"
 
+    @property
+    def ranges_path(self) -> str:
+        """The lowest keys of a table's ranges."""
+        return self.path.rstrip("/") + "_ranges"
+
     @property
     def audit_path(self) -> str:
         return self.audit or self.path.rstrip("/") + "_audit"
@@ -230,8 +272,8 @@ def parse_batch(spark: SparkSession, landing: Landing, files: DataFrame, spec: I
     return parsed, schema, records
 
 
-def _winners(records: DataFrame, spec: IngestSpec) -> DataFrame:
-    keys = list(spec.keys) + (spec.folders if spec.key_scope == "partition" else [])
+def _transformed(records: DataFrame, spec: IngestSpec) -> DataFrame:
+    """The batch's rows after the caller's transform, with ``_arrival``."""
     data_cols = [c for c in records.columns
                  if c not in ("file_path", "line_no", "body", "landed_at", "modified_at",
                               "_arrival")]
@@ -241,11 +283,34 @@ def _winners(records: DataFrame, spec: IngestSpec) -> DataFrame:
     if "_arrival" not in batch.columns:
         # The transform dropped the arrival order: fall back to a hash of the row.
         batch = batch.withColumn("_arrival", F.xxhash64(*[F.col(c) for c in batch.columns]))
-    batch = spec.with_folders(batch)
+    return batch
+
+
+def winners(records: DataFrame, spec: IngestSpec) -> DataFrame:
+    """One row for each key of the batch, with the columns that tell its folder."""
+    keys = list(spec.keys) + (spec.folders if spec.key_scope == "partition" else [])
+    batch = spec.with_folders(_transformed(records, spec))
     order = [merge.text_rank(spec.ordering), F.col("_arrival")]
     return merge.latest_per_key(batch, keys, order).drop("_arrival")
 
 
+def _open_ranges(batch: DataFrame, spec: IngestSpec) -> None:
+    """Give keys of the batch that lie above all stored ones ranges of their own."""
+    spark, key = batch.sparkSession, spec.keys[0]
+    stored, highest = read_current(spark, spec), None
+    lows = key_ranges.read_lows(spark, spec.ranges_path)
+    if stored is None:
+        if lows:
+            # A first run that stopped before it stored rows has opened them.
+            return
+        if spec.initial is not None:
+            batch = batch.select(key).unionByName(spec.initial.select(key))
+    else:
+        highest = stored.where(F.col(RANGE_COLUMN) == str(len(lows))).agg(F.max(key)).first()[0]
+        highest = max([v for v in (highest, *lows[-1:]) if v is not None], default=None)
+    key_ranges.add_ranges(batch, key, spec.ranges_path, spec.range_rows, highest)
+
+
 def _audit_row(run: int, parsed: DataFrame, files: DataFrame) -> dict:
     counts = parsed.agg(
         F.count(F.when(F.col("status").isin("valid", "no_key"), True)).alias("records"),
@@ -299,7 +364,10 @@ def _merge(spark: SparkSession, spec: IngestSpec, winners: DataFrame):
         left = moved.select(*[F.col(f"old_{p}").alias(p) for p in parts])
         touched = touched.unionByName(left).distinct()
     scoped = keys + (parts if spec.key_scope == "partition" else [])
-    in_touched = current.join(touched, merge.keys_match(current, touched, parts), "left_semi")
+    if spec.by_key:
+        in_touched = spec.that_can_hold(current, touched)
+    else:
+        in_touched = current.join(touched, merge.keys_match(current, touched, parts), "left_semi")
     return _apply_method(spec, in_touched, winners, scoped), touched
 
 
@@ -323,6 +391,8 @@ def _replaced(spark: SparkSession, spec: IngestSpec, winners: DataFrame) -> Data
     current = read_current(spark, spec)
     if current is None:
         current = spec.initial
+    else:
+        current = spec.that_can_hold(current, winners)
     if current is None:
         return None
     keys = list(spec.keys)
@@ -350,7 +420,7 @@ def _stage(spark, spec, store, run, files, parsed, winners) -> dict:
     changes.write.mode("overwrite").parquet(store.stage_path(run, "changes"))
     new_rows, touched = _merge(spark, spec, winners)
     new_rows = _ordered(new_rows, spec)
-    tables.write_parquet(new_rows, store.stage_path(run, "table"), spec.folders,
+    tables.write_parquet(spec.in_order(new_rows), store.stage_path(run, "table"), spec.folders,
                          spec.compression, mode="overwrite")
     if spec.folders and not isinstance(touched, list):
         staged = read_stage_partitioned(spark, store.stage_path(run, "table"), spec)
@@ -432,7 +502,7 @@ def _publish(spark, spec, store, run, fail_at) -> dict | None:
         if spec.folders:
             staged = read_stage_partitioned(spark, store.stage_path(run, "table"), spec)
             if staged is not None:
-                tables.write_parquet(staged, spec.path, spec.folders, spec.compression,
+                tables.write_parquet(spec.in_order(staged), spec.path, spec.folders, spec.compression,
                                      mode="overwrite", dynamic=True)
             emptied = _emptied(spark, store, run)
             for values in emptied:
@@ -473,6 +543,13 @@ def read_stage_partitioned(spark: SparkSession, path: str, spec: IngestSpec
     return tables.read_partitioned(spark, path, spec.folders)
 
 
+def new_files(landing: Landing, store: ProgressStore) -> DataFrame:
+    """Data files that no committed run has read."""
+    files = landing.data_files().select("file_path", "modified_at", "landed_at")
+    done = store.read_files()
+    return files if done is None else files.join(done, "file_path", "left_anti")
+
+
 def run_ingest(spark: SparkSession, landing: Landing, spec: IngestSpec,
                fail_at: str | Callable[[str], None] | None = None) -> RunResult:
     """Run the ingest once; see the module documentation for the steps."""
@@ -491,10 +568,7 @@ def run_ingest(spark: SparkSession, landing: Landing, spec: IngestSpec,
         following = run_ingest(spark, landing, spec, fail_at)
         return following if following.status != "idle" else RunResult(run, "recovered", audit)
 
-    candidates = landing.data_files().select("file_path", "modified_at", "landed_at")
-    done = store.read_files()
-    if done is not None:
-        candidates = candidates.join(done, "file_path", "left_anti")
+    candidates = new_files(landing, store)
     if candidates.isEmpty():
         return RunResult(None, "idle")
     candidates.write.mode("overwrite").parquet(remember(store.stage_path(run, "files")))
@@ -509,7 +583,7 @@ def run_ingest(spark: SparkSession, landing: Landing, spec: IngestSpec,
 def _run_batch(spark, spec, store, run, files, parsed, records, fail_at) -> RunResult:
     if spec.versioned:
         empty = records.isEmpty()
-        _stage_version(spark, spec, store, run, files, parsed, None if empty else _winners(records, spec))
+        _stage_version(spark, spec, store, run, files, parsed, None if empty else winners(records, spec))
         _maybe_fail(fail_at, "staged")
         audit = _publish(spark, spec, store, run, fail_at)
         store.commit(run, files, audit)
@@ -528,10 +602,11 @@ def _run_batch(spark, spec, store, run, files, parsed, records, fail_at) -> RunR
         return RunResult(run, "empty", audit)
 
     # Every later step uses the winners, so they are worked out once.
+    if spec.range_rows:
+        _open_ranges(_transformed(records, spec), spec)
     place = store.stage_path(run, "winners")
-    _winners(records, spec).write.mode("overwrite").parquet(place)
-    winners = spark.read.parquet(place)
-    audit = _stage(spark, spec, store, run, files, parsed, winners)
+    winners(records, spec).write.mode("overwrite").parquet(place)
+    audit = _stage(spark, spec, store, run, files, parsed, spark.read.parquet(place))
     _maybe_fail(fail_at, "staged")
     audit = _publish(spark, spec, store, run, fail_at)
     store.commit(run, files, audit)
@@ -563,6 +638,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--infer-schema", action="store_true")
     p.add_argument("--key-buckets", type=int, help="store an unpartitioned table in N key-hash "
                    "buckets so a run rewrites only the buckets it touches")
+    p.add_argument("--range-rows", type=int, help="store an unpartitioned table by ranges of the first key, of about "
+                   "N rows each, so a run rewrites only the ranges it touches")
     p.add_argument("--table-type", choices=["in_place", "merge_on_read", "versions"], default="in_place",
                    help="merge_on_read: runs append changes, which a view resolves; versions: every run stores "
                    "the whole table anew")
@@ -577,7 +654,7 @@ def main(argv: list[str] | None = None) -> None:
                       compression=args.compression, transform_sql=sql,
                       key_type=args.key_type, ordering=args.ordering,
                       schema="infer" if args.infer_schema else "fixed",
-                      key_buckets=args.key_buckets, table_type=args.table_type, deletes=args.deletes,
+                      key_buckets=args.key_buckets, range_rows=args.range_rows, table_type=args.table_type, deletes=args.deletes,
                       keep_versions=args.keep_versions)
     result = run_ingest(spark, from_directory(spark, args.source), spec)
     print(result)
