@@ -76,7 +76,8 @@ class IngestSpec:
 
     ``key_buckets``: store the table in so many folders by a hash of the key.  ``range_rows``: store it by
     ranges of the first key field, of about so many rows each.  With either, a run reads and rewrites
-    only the folders that can hold its keys; ranges suit keys that grow with time.
+    only the folders that can hold its keys; ranges suit keys that grow with time.  Tables of the
+    other types use ``key_buckets`` for bucketed catalog tables, whose base is never shuffled.
 
     ``table_type``: see the module documentation.  The other types than ``"in_place"`` take upserts resolved by
     arrival, without partitions.  For them, ``deletes`` is a SQL condition on the batch's winners
@@ -110,7 +111,7 @@ class IngestSpec:
     def __post_init__(self):
         if self.table_type not in ("in_place", "merge_on_read", "versions"):
             raise ValueError(f"unknown table type {self.table_type!r}")
-        if self.versioned and (self.partition_by or self.by_key or self.method != "upsert" or self.resolve != "arrival"):
+        if self.versioned and (self.partition_by or self.range_rows or self.method != "upsert" or self.resolve != "arrival"):
             raise ValueError(f"a table of type {self.table_type} takes upserts by arrival, without partitions")
         if self.deletes and not self.versioned:
             raise ValueError("deletes need a table of type merge_on_read or versions")
@@ -128,11 +129,11 @@ class IngestSpec:
     @property
     def by_key(self) -> bool:
         """Whether a row's key tells its folder."""
-        return bool(self.key_buckets or self.range_rows)
+        return not self.versioned and bool(self.key_buckets or self.range_rows)
 
     def store(self, spark: SparkSession) -> VersionedTable:
         """The stored versions of a table that is not ``in_place``."""
-        return VersionedTable(spark, self.table, self.path, self.keys, self.compression)
+        return VersionedTable(spark, self.table, self.path, self.keys, self.compression, self.key_buckets)
 
     @property
     def folders(self) -> list[str]:

@@ -12,6 +12,10 @@ view is the only step that changes what readers see, and the view also tells whi
 quarantine and audit rows count.  A reader that opened the table before keeps its
 files, as no file is ever written again.
 
+With ``buckets``, each folder is also a catalog table of its own, bucketed by the key.  Rows of
+one key then lie in the same bucket of every folder, so Spark resolves and folds
+changes without shuffling the base.  Keys must not be null there.
+
 Compaction folds the changes into a new base.  Several states can hold the same
 ``version`` of the table, which only a run with valid records raises.
 """
@@ -54,13 +58,31 @@ def _name(column: str) -> str:
 class VersionedTable:
     """The versions of table ``name``, stored under ``path`` and unique by ``keys``."""
 
-    def __init__(self, spark: SparkSession, name: str, path: str, keys: Sequence[str], compression: str = "gzip"):
+    def __init__(self, spark: SparkSession, name: str, path: str, keys: Sequence[str], compression: str = "gzip",
+                 buckets: int | None = None):
         self.spark, self.name, self.path = spark, name, path.rstrip("/")
-        self.keys, self.compression = list(keys), compression
+        self.keys, self.compression, self.buckets = list(keys), compression, buckets
 
     def folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}/state={number}"
 
+    def source(self, kind: str, number: int) -> str:
+        """What SQL reads a folder by."""
+        if not self.buckets:
+            return f"parquet.{_name(self.folder(kind, number))}"
+        table = self._bucketed(kind, number)
+        if not self.spark.catalog.tableExists(table):
+            # A catalog that doesn't outlast the session has lost it.
+            place, keys = self.folder(kind, number), ", ".join(map(_name, self.keys))
+            columns = ", ".join(f"{_name(f.name)} {f.dataType.simpleString()}" for f in self.spark.read.parquet(place).schema)
+            tables.ensure_database(self.spark, table)
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys}) "
+                           f"INTO {self.buckets} BUCKETS LOCATION '{place}'")
+        return table
+
+    def _bucketed(self, kind: str, number: int) -> str:
+        return f"{self.name}_{kind}_{number}"
+
     # ---- states ----------------------------------------------------------
     def states(self) -> list[State]:
         """Every state on record, in order: one small row for each run."""
@@ -96,31 +118,51 @@ class VersionedTable:
     # ---- reading ---------------------------------------------------------
     def query(self, state: State) -> str:
         """SQL for the rows of ``state``: those of the base that no change touches, and the last change of each key."""
-        places = [self.folder("changes", n) for n in state.changes]
-        places += [self.folder("base", state.base)] if state.base is not None else []
-        schemas = {place: self.spark.read.parquet(place).schema for place in places}
-        types = {f.name: f.dataType.simpleString() for place in reversed(places) for f in schemas[place] if f.name != DELETED}
-
-        def rows(place: str, *more: str) -> str:
-            held = schemas[place].names
-            columns = [_name(c) if c in held else f"CAST(NULL AS {kind}) AS {_name(c)}" for c, kind in types.items()]
-            return f"SELECT {', '.join([*columns, *more])} FROM parquet.{_name(place)}"
-
-        base = rows(self.folder("base", state.base)) if state.base is not None else None
+        types, base, every = self._parts(state)
         if not state.changes:
             return base
-        every = " UNION ALL ".join(rows(self.folder("changes", n), DELETED, f"{n} AS _state") for n in state.changes)
-        whole = ", ".join(_name(c) for c in [*types, DELETED])
         keys = ", ".join(map(_name, self.keys))
         found = ", ".join(f"last.{_name(c)} AS {_name(c)}" for c in types)
-        latest = f"(SELECT max_by(struct({whole}), _state) AS last FROM ({every}) GROUP BY {keys})"
-        changed = f"SELECT {found} FROM {latest} WHERE NOT last.{DELETED}"
+        changed = f"SELECT {found} FROM {self._latest(types, every)} WHERE NOT last.{DELETED}"
         if base is None:
             return changed
         touched = f"(SELECT DISTINCT {', '.join(f'{_name(k)} AS _k{i}' for i, k in enumerate(self.keys))} FROM ({every}))"
-        same = " AND ".join(f"{_name(k)} <=> _k{i}" for i, k in enumerate(self.keys))
+        # Buckets only match by plain equality.
+        equal = "=" if self.buckets else "<=>"
+        same = " AND ".join(f"{_name(k)} {equal} _k{i}" for i, k in enumerate(self.keys))
         return f"SELECT {', '.join(map(_name, types))} FROM ({base}) LEFT ANTI JOIN {touched} ON {same} UNION ALL {changed}"
 
+    def _fold_query(self, state: State) -> str:
+        """SQL for the same rows as ``query``, which leaves every row of a bucketed base in its bucket."""
+        if not self.buckets or state.base is None or not state.changes:
+            return self.query(state)
+        types, base, every = self._parts(state)
+        chosen = ", ".join(f"IF(new.last IS NULL, old.{_name(c)}, new.last.{_name(c)}) AS {_name(c)}" for c in types)
+        same = " AND ".join(f"old.{_name(k)} = new.{_name(k)}" for k in self.keys)
+        return (f"SELECT {chosen} FROM ({base}) AS old FULL OUTER JOIN {self._latest(types, every)} AS new ON {same} "
+                f"WHERE NOT coalesce(new.last.{DELETED}, false)")
+
+    def _latest(self, types: dict[str, str], every: str) -> str:
+        """SQL for the keys of all changes, each with its last one."""
+        whole, keys = ", ".join(_name(c) for c in [*types, DELETED]), ", ".join(map(_name, self.keys))
+        return f"(SELECT {keys}, max_by(struct({whole}), _state) AS last FROM ({every}) GROUP BY {keys})"
+
+    def _parts(self, state: State) -> tuple[dict[str, str], str | None, str]:
+        """The types of all columns, and SQL for the base and for all changes with these columns."""
+        places = [self.source("changes", n) for n in state.changes]
+        places += [self.source("base", state.base)] if state.base is not None else []
+        schemas = {place: self.spark.sql(f"SELECT * FROM {place}").schema for place in places}
+        types = {f.name: f.dataType.simpleString() for place in reversed(places) for f in schemas[place] if f.name != DELETED}
+
+        def rows(place: str, *more: str) -> str:
+            held = schemas[place].names
+            columns = [_name(c) if c in held else f"CAST(NULL AS {kind}) AS {_name(c)}" for c, kind in types.items()]
+            return f"SELECT {', '.join([*columns, *more])} FROM {place}"
+
+        base = rows(self.source("base", state.base)) if state.base is not None else None
+        every = " UNION ALL ".join(rows(self.source("changes", n), DELETED, f"{n} AS _state") for n in state.changes)
+        return types, base, every
+
     def read(self, state: State | None = None) -> DataFrame | None:
         """The rows of ``state``, by default the current one; None if it has none yet."""
         state = state or self.current()
@@ -134,10 +176,17 @@ class VersionedTable:
                 if state.number <= now.number and now.oldest <= state.version <= now.version and state.version > 0}
 
     # ---- writing ---------------------------------------------------------
-    def _write(self, kind: str, number: int, rows: DataFrame) -> DataFrame:
+    def _write(self, kind: str, number: int, rows: DataFrame, in_buckets: bool = False) -> None:
+        """Store ``rows`` as a folder; ``in_buckets`` tells that no task holds rows of several buckets."""
         place = remember(self.folder(kind, number))
-        tables.write_parquet(rows, place, compression=self.compression, mode="overwrite")
-        return self.spark.read.parquet(place)
+        if not self.buckets:
+            return tables.write_parquet(rows, place, compression=self.compression, mode="overwrite")
+        tables.ensure_database(self.spark, self.name)
+        if not in_buckets:
+            missing = F.raise_error(F.lit(f"{self.name} is bucketed by its key, which must not be null"))
+            rows = rows.withColumns({k: F.coalesce(k, missing) for k in self.keys}).repartition(self.buckets, *self.keys)
+        (rows.write.mode("overwrite").option("compression", self.compression).option("path", place)
+         .bucketBy(self.buckets, *self.keys).sortBy(*self.keys).saveAsTable(self._bucketed(kind, number), format="parquet"))
 
     def start(self, rows: DataFrame) -> State:
         """Publish the rows that the table starts with, before its first version."""
@@ -172,7 +221,8 @@ class VersionedTable:
         return replace(now, number=number, runs=[*now.runs, number], commits=[*now.commits, commit])
 
     def _folded(self, state: State) -> State:
-        self._write("base", state.number, self.read(state))
+        aligned = self.buckets is not None and state.base is not None and bool(state.changes)
+        self._write("base", state.number, self.spark.sql(self._fold_query(state)), aligned)
         return replace(state, base=state.number, changes=[])
 
     def compact(self) -> State:
@@ -220,5 +270,12 @@ class VersionedTable:
         oldest = max(now.oldest, now.version - count + 1)
         if oldest > now.oldest:
             self.publish(replace(now, number=now.number + 1, oldest=oldest))
-        return [place for place in self.unneeded() if not remove_own(self.spark, place)]
+        left = []
+        for place in self.unneeded():
+            if not remove_own(self.spark, place):
+                left.append(place)
+            elif self.buckets:
+                kind, number = place.removeprefix(f"{self.path}/").split("/state=")
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._bucketed(kind, int(number))}")
+        return left
 
