@@ -149,6 +149,8 @@ class IngestSpec:
 
     def with_folders(self, df: DataFrame) -> DataFrame:
         """``df`` with the columns in ``folders``."""
+        if not self.folders:
+            return df
         if self.key_buckets:
             values = [self.bucket()]
         elif self.range_rows:

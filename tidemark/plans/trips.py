@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import utc_instant, wall_clock_micros
+from tidemark.operators.fares import expected_fares
 from tidemark.operators.summaries import approx_quantiles, count_rows, exact_sum_as_double
 from tidemark.sinks import tables
 from tidemark.sinks.layout import write_along_curve
@@ -186,3 +187,12 @@ def search_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
              "distance": at_least_as_long(spark.table(name), 20)}
     time, distance = (rows.select(F.lit(search).alias("search"), *TRIP_COLUMNS) for search, rows in found.items())
     return time.unionByName(distance)
+
+
+def fare_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's fare beside the one expected for its distance and duration, stored as a table."""
+    found = expected_fares(trip_src.read_table(spark, data_dir)).select(
+        "vendorid", "pickup_datetime", "dropoff_datetime", "trip_distance", "fare_amount", "type", "expected_fare")
+    name = f"trip_fare_audit_{uuid.uuid4().hex[:10]}"
+    tables.create_table_as(found, name, new_folder(spark, "fare-audit"))
+    return spark.table(name)
