@@ -186,6 +186,15 @@ class IngestSpec:
         """The lowest keys of a table's ranges."""
         return self.path.rstrip("/") + "_ranges"
 
+    @property
+    def erased_path(self) -> str:
+        """Digests of the keys erased for good from a versioned table."""
+        return self.path.rstrip("/") + "_erased"
+
+    def digest(self) -> Column:
+        """A digest of the key that doesn't give it away."""
+        return F.sha2(F.to_json(F.struct(*self.keys)), 256)
+
     @property
     def audit_path(self) -> str:
         return self.audit or self.path.rstrip("/") + "_audit"
@@ -293,6 +302,10 @@ def winners(records: DataFrame, spec: IngestSpec) -> DataFrame:
     """One row for each key of the batch, with the columns that tell its folder."""
     keys = list(spec.keys) + (spec.folders if spec.key_scope == "partition" else [])
     batch = spec.with_folders(_transformed(records, spec))
+    erased = tables.try_read_parquet(records.sparkSession, spec.erased_path) if spec.versioned else None
+    if erased is not None:
+        # What was erased for good doesn't come back with a replay.
+        batch = batch.withColumn("digest", spec.digest()).join(erased, "digest", "left_anti").drop("digest")
     order = [merge.text_rank(spec.ordering), F.col("_arrival")]
     return merge.latest_per_key(batch, keys, order).drop("_arrival")
 

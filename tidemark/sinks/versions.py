@@ -238,7 +238,8 @@ class VersionedTable:
         now = self.current()
         if not now.commits or now.commits[-1] != commit:
             raise ValueError(f"{commit} is not the last run that changed {self.name}")
-        before = [s for s in self.states() if s.number < now.number and s.commits == now.commits[:-1]]
+        readable = [s for s in self.states() if s.number < now.number and (s.version >= now.oldest or now.oldest == 1)]
+        before = [s for s in readable if s.commits == now.commits[:-1]]
         if not before:
             raise ValueError(f"the state before {commit} is gone")
         state = replace(before[-1], number=now.number + 1, oldest=now.oldest)
@@ -249,6 +250,18 @@ class VersionedTable:
         self.publish(state)
         return state
 
+    def erase(self, keys: DataFrame) -> list[str]:
+        """Take the rows with these ``keys`` out of the table for good: no earlier version stays readable.
+
+        Returns the folders that still hold them because another process wrote them, for
+        whoever looks after the store.
+        """
+        now = self.current()
+        state = replace(now, number=now.number + 1, version=now.version + 1, oldest=now.version + 1, base=now.number + 1, changes=[])
+        self._write("base", state.number, merge.delete_keys(self.read(now), keys, self.keys))
+        self.publish(state)
+        return self.clean()
+
     # ---- clean-up --------------------------------------------------------
     def unneeded(self) -> list[str]:
         """Folders that no version which can still be read needs."""
@@ -261,15 +274,18 @@ class VersionedTable:
         return sorted(found - held - ready)
 
     def keep_newest(self, count: int) -> list[str]:
-        """Give up all but the newest ``count`` versions.
-
-        Folders that only older versions need are removed if this process wrote them.
-        The others are returned, for whoever looks after the store.
-        """
+        """Give up all but the newest ``count`` versions, and ``clean``."""
         now = self.current()
         oldest = max(now.oldest, now.version - count + 1)
         if oldest > now.oldest:
             self.publish(replace(now, number=now.number + 1, oldest=oldest))
+        return self.clean()
+
+    def clean(self) -> list[str]:
+        """Remove folders that no readable version needs if this process wrote them.
+
+        The others are returned, for whoever looks after the store.
+        """
         left = []
         for place in self.unneeded():
             if not remove_own(self.spark, place):
