@@ -101,3 +101,10 @@ def test_schema_evolution_and_conflict(spark):
         pass
     else:
         raise AssertionError("type conflict was not detected")
+
+
+def test_only_rows_that_are_not_outranked_prevail(spark):
+    stored = spark.createDataFrame([("a", "2", 1), ("b", None, 1), (None, "5", 1), ("d", "3", 2)], "k string, ts string, n int")
+    batch = spark.createDataFrame([("a", "1", 9), ("b", "0", 0), (None, "5", 1), ("d", "3", 1), ("new", None, None)], stored.schema)
+    kept = merge.prevailing(stored, batch, ["k"], [merge.text_rank("ts"), F.col("n")])
+    assert kept.columns == ["k", "ts", "n"] and {r["k"] for r in kept.collect()} == {"b", None, "new"}

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,8 +115,33 @@ def test_a_stage_is_redone_if_another_job_published_first(spark, landing, tmp_di
     assert rows(spark.table(spec.table)) == [("a", 2), ("b", -1), ("c", 1), ("e", 5)]
 
 
+@pytest.mark.parametrize("first", ["older", "newer"])
+def test_jobs_that_overlap_keep_the_best_row_of_each_order(spark, landing, tmp_dir, first):
+    start = spark.createDataFrame([("a", "9", "9"), ("c", "4", "0"), ("z", None, "0")], "orderid string, ts string, order_value string")
+    spec = spec_of(tmp_dir, f"overlap_{first}", table_type="merge_on_read", resolve="ordering", initial=start)
+    jobs = {"older": (until(landing, 3), spec), "newer": (landing.landed_from(F.lit(day(4))), replace(spec, progress=f"{tmp_dir}/q"))}
+    second = jobs.pop("newer" if first == "older" else "older")
+    # The second job has read its files when the first one starts, and adds its rows after it.
+    run_ingest(spark, *second, lambda point: run_ingest(spark, *jobs[first]) if point == "prepared" else None)
+    assert rows(spark.table(spec.table)) == [("a", 9), ("b", -1), ("c", 4), ("d", -1), ("e", 5), ("z", 0)]
+    assert read_quarantine(spark, spec).count() == 5 and read_audit(spark, spec).count() == 2
+    assert all(run_ingest(spark, *job).status == "idle" for job in (second, jobs[first]))
+
+
+def test_a_turn_keeps_others_out_but_not_a_writer_that_starts_again(spark, tmp_dir):
+    table = spec_of(tmp_dir, "turns", table_type="versions").store(spark)
+    with table.turn("one"):
+        with pytest.raises(TimeoutError), table.turn("two", patience=0):
+            pass
+        with table.turn("one", patience=0):
+            pass
+    with table.turn("two", patience=0):
+        pass
+
+
 def test_settings_that_do_not_go_together(tmp_dir):
-    for options in ({"deletes": "true"}, {"table_type": "other"}, {"table_type": "versions", "partition_by": ("x",)}):
+    for options in ({"deletes": "true"}, {"table_type": "other"}, {"table_type": "versions", "partition_by": ("x",)},
+                    {"table_type": "versions", "resolve": "ordering", "deletes": "true"}):
         with pytest.raises(ValueError):
             spec_of(tmp_dir, "wrong", **options)
 

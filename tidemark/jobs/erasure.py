@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import iso_day
 from tidemark.jobs.ingest import IngestSpec
+from tidemark.jobs.progress import ProgressStore
 
 
 def orders_of_inactive(orders: DataFrame, cutoff: date) -> DataFrame:
@@ -40,5 +41,7 @@ def erase(spark: SparkSession, spec: IngestSpec, rows: DataFrame) -> list[str]:
     keys = rows.select(*spec.keys).distinct()
     if keys.isEmpty():
         return []
-    keys.select(spec.digest().alias("digest")).write.mode("append").parquet(spec.erased_path)
-    return spec.store(spark).erase(keys)
+    table = spec.store(spark)
+    with table.turn(ProgressStore(spark, spec.progress).store_id()):
+        keys.select(spec.digest().alias("digest")).write.mode("append").parquet(spec.erased_path)
+        return table.erase(keys)

@@ -27,7 +27,10 @@ whole table anew.  With the last two, one replaced view publishes table, quarant
 and audit together, earlier versions can be read or brought back, and a change can be a
 delete (``tidemark.sinks.versions``).
 
-Limits: one writer per table; an unpartitioned ``in_place`` table is rewritten whole on
+Several jobs, each with its own progress store, can write to one table of these two types
+at the same time.  Each works out its batch on its own, and they take turns to add it.
+
+Limits: one writer per ``in_place`` table; an unpartitioned ``in_place`` table is rewritten whole on
 every run that changes it, and readers of its folder (not the catalog) can
 observe a publish in progress.
 """
@@ -35,6 +38,7 @@ observe a publish in progress.
 from __future__ import annotations
 
 import argparse
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from typing import Callable, Sequence
 
@@ -79,9 +83,10 @@ class IngestSpec:
     only the folders that can hold its keys; ranges suit keys that grow with time.  Tables of the
     other types use ``key_buckets`` for bucketed catalog tables, whose base is never shuffled.
 
-    ``table_type``: see the module documentation.  The other types than ``"in_place"`` take upserts resolved by
-    arrival, without partitions.  For them, ``deletes`` is a SQL condition on the batch's winners
-    that remove their key; changes are folded into the base once there are those of
+    ``table_type``: see the module documentation.  The other types than ``"in_place"`` take upserts
+    without partitions.  Resolved by ordering, they keep each row's arrival in the column ``_arrival``, so that the
+    result doesn't depend on which job writes first.  For them, ``deletes`` is a SQL condition on the batch's winners
+    that remove their key (only if resolved by arrival); changes are folded into the base once there are those of
     ``compact_after`` runs; ``keep_versions`` is how many versions stay readable (none: all).
     """
 
@@ -111,10 +116,10 @@ class IngestSpec:
     def __post_init__(self):
         if self.table_type not in ("in_place", "merge_on_read", "versions"):
             raise ValueError(f"unknown table type {self.table_type!r}")
-        if self.versioned and (self.partition_by or self.range_rows or self.method != "upsert" or self.resolve != "arrival"):
-            raise ValueError(f"a table of type {self.table_type} takes upserts by arrival, without partitions")
-        if self.deletes and not self.versioned:
-            raise ValueError("deletes need a table of type merge_on_read or versions")
+        if self.versioned and (self.partition_by or self.range_rows or self.method != "upsert"):
+            raise ValueError(f"a table of type {self.table_type} takes upserts, without partitions")
+        if self.deletes and not (self.versioned and self.resolve == "arrival"):
+            raise ValueError("deletes need a table of type merge_on_read or versions, resolved by arrival")
         if self.by_key:
             if self.partition_by or (self.key_buckets and self.range_rows):
                 raise ValueError("key_buckets, range_rows and partition_by exclude each other")
@@ -298,16 +303,23 @@ def _transformed(records: DataFrame, spec: IngestSpec) -> DataFrame:
     return batch
 
 
+def _without_erased(rows: DataFrame, spec: IngestSpec) -> DataFrame:
+    """``rows`` without the keys erased for good, which don't come back with a replay."""
+    erased = tables.try_read_parquet(rows.sparkSession, spec.erased_path) if spec.versioned else None
+    return rows if erased is None else rows.withColumn("digest", spec.digest()).join(erased, "digest", "left_anti").drop("digest")
+
+
+def _rank(spec: IngestSpec) -> list[Column]:
+    """What the best row of a key has most of."""
+    return [merge.text_rank(spec.ordering), F.col("_arrival")]
+
+
 def winners(records: DataFrame, spec: IngestSpec) -> DataFrame:
     """One row for each key of the batch, with the columns that tell its folder."""
     keys = list(spec.keys) + (spec.folders if spec.key_scope == "partition" else [])
-    batch = spec.with_folders(_transformed(records, spec))
-    erased = tables.try_read_parquet(records.sparkSession, spec.erased_path) if spec.versioned else None
-    if erased is not None:
-        # What was erased for good doesn't come back with a replay.
-        batch = batch.withColumn("digest", spec.digest()).join(erased, "digest", "left_anti").drop("digest")
-    order = [merge.text_rank(spec.ordering), F.col("_arrival")]
-    return merge.latest_per_key(batch, keys, order).drop("_arrival")
+    batch = _without_erased(spec.with_folders(_transformed(records, spec)), spec)
+    best = merge.latest_per_key(batch, keys, _rank(spec))
+    return best if spec.versioned and spec.resolve == "ordering" else best.drop("_arrival")
 
 
 def _open_ranges(batch: DataFrame, spec: IngestSpec) -> None:
@@ -463,6 +475,13 @@ def _stage_version(spark, spec, store, run, files, parsed, winners) -> None:
     else:
         if spec.initial is not None and not table.states():
             table.start(spec.initial)
+        # Another job may have erased or stored keys since the batch was worked out.
+        winners = _without_erased(winners, spec)
+        stored = table.read() if spec.resolve == "ordering" else None
+        if stored is not None:
+            if "_arrival" not in stored.columns:
+                stored = stored.withColumn("_arrival", F.lit(None).cast(winners.schema["_arrival"].dataType))
+            winners = merge.prevailing(stored, winners, spec.keys, _rank(spec))
         state = table.add(winners, F.expr(spec.deletes) if spec.deletes else None, commit, spec.table_type == "versions")
     for path, rows in ((spec.quarantine_path, _new_bad_lines(spark, spec, store, run, parsed)),
                        (spec.audit_path, _audit_df(spark, _audit_row(run, parsed, files)).coalesce(1))):
@@ -487,10 +506,13 @@ def _publish_version(spark, spec, store, run, fail_at) -> dict | None:
 def _tidy(spark, spec, store, run) -> None:
     """Fold changes and give up old versions and the finished run's stage, as the table's settings say."""
     table = spec.store(spark)
-    if len(table.current().changes) >= spec.compact_after:
-        table.compact()
+    if spec.keep_versions or len(table.current().changes) >= spec.compact_after:
+        with table.turn(store.store_id()):
+            if len(table.current().changes) >= spec.compact_after:
+                table.compact()
+            if spec.keep_versions:
+                table.keep_newest(spec.keep_versions)
     if spec.keep_versions:
-        table.keep_newest(spec.keep_versions)
         remove_own(spark, store.stage_path(run, "files"))
 
 
@@ -503,8 +525,9 @@ def undo_last_run(spark: SparkSession, spec: IngestSpec) -> None:
     store, table = ProgressStore(spark, spec.progress), spec.store(spark)
     run = store.last_run()
     commit = f"{store.store_id()}-{run}"
-    if commit in table.current().commits:
-        table.undo(commit)
+    with table.turn(store.store_id()):
+        if commit in table.current().commits:
+            table.undo(commit)
     if run:
         store.retract(run)
 
@@ -574,7 +597,8 @@ def run_ingest(spark: SparkSession, landing: Landing, spec: IngestSpec,
     last = store.last_run()
     run = last + 1
     if store.stage_complete(run):
-        audit = _publish(spark, spec, store, run, fail_at)
+        with spec.store(spark).turn(store.store_id()) if spec.versioned else nullcontext():
+            audit = _publish(spark, spec, store, run, fail_at)
         if audit is None:
             store.discard_stage(run)
             return run_ingest(spark, landing, spec, fail_at)
@@ -599,9 +623,19 @@ def run_ingest(spark: SparkSession, landing: Landing, spec: IngestSpec,
 def _run_batch(spark, spec, store, run, files, parsed, records, fail_at) -> RunResult:
     if spec.versioned:
         empty = records.isEmpty()
-        _stage_version(spark, spec, store, run, files, parsed, None if empty else winners(records, spec))
-        _maybe_fail(fail_at, "staged")
-        audit = _publish(spark, spec, store, run, fail_at)
+        best = None if empty else winners(records, spec).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if best is not None:
+                # Worked out now, so that other jobs don't wait for it.
+                best.count()
+            _maybe_fail(fail_at, "prepared")
+            with spec.store(spark).turn(store.store_id()):
+                _stage_version(spark, spec, store, run, files, parsed, best)
+                _maybe_fail(fail_at, "staged")
+                audit = _publish(spark, spec, store, run, fail_at)
+        finally:
+            if best is not None:
+                best.unpersist()
         store.commit(run, files, audit)
         _tidy(spark, spec, store, run)
         return RunResult(run, "empty" if empty else "written", audit)

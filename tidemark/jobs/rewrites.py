@@ -46,7 +46,7 @@ def ingest_rewritten(spark: SparkSession, landing: Landing, spec: IngestSpec) ->
     ``spec`` must be of type ``merge_on_read``.  Among all records of a key the greatest
     ordering value wins, and ties go to the later arrival.
     """
-    if spec.table_type != "merge_on_read" or spec.transform_sql or spec.deletes or spec.initial is not None:
+    if spec.table_type != "merge_on_read" or spec.resolve != "arrival" or spec.transform_sql or spec.deletes or spec.initial is not None:
         raise ValueError("rewritten files need a merge_on_read table that starts empty, without a transform or deletes")
     store, table, keys = ProgressStore(spark, spec.progress), spec.store(spark), list(spec.keys)
     run = store.last_run() + 1
@@ -82,7 +82,8 @@ def ingest_rewritten(spark: SparkSession, landing: Landing, spec: IngestSpec) ->
     best = merge.latest_per_key(pool, keys, order).drop(*_BOOKKEEPING)
     # Keys without a record left are deleted.
     changes = touched.join(best.withColumn("_held", F.lit(True)), keys, "left")
-    state = table.add(changes, F.col("_held").isNull(), f"{store.store_id()}-{run}", whole=False, drop=["_held"])
-    table.publish(state)
+    with table.turn(store.store_id()):
+        state = table.add(changes, F.col("_held").isNull(), f"{store.store_id()}-{run}", whole=False, drop=["_held"])
+        table.publish(state)
     store.commit(run, files, {"run": run})
     return True

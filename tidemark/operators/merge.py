@@ -97,6 +97,15 @@ def upsert_by_ordering(current: DataFrame, incoming: DataFrame, keys: Sequence[s
     return latest_per_key(merged, keys, [*order, F.col("_side")]).drop("_side")
 
 
+def prevailing(current: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Rows of ``incoming`` whose key is new or whose ``order`` is not below that of the stored row."""
+    rank = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
+    stored = current.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], rank.alias("_stored"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)])
+    beaten = incoming.withColumn("_rank", rank).join(stored, same & (F.col("_stored") > F.col("_rank")), "left_anti")
+    return beaten.drop("_rank")
+
+
 def moved_rows(current: DataFrame, incoming: DataFrame, keys: Sequence[str],
                partition_by: Sequence[str]) -> DataFrame:
     """Keys whose partition values change: one row per key with old and new values."""

@@ -18,13 +18,19 @@ changes without shuffling the base.  Keys must not be null there.
 
 Compaction folds the changes into a new base.  Several states can hold the same
 ``version`` of the table, which only a run with valid records raises.
+
+Each new state builds on the current one, so jobs that write to one table at the same time
+take turns (``VersionedTable.turn``).  Readers never wait.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,11 +99,48 @@ class VersionedTable:
         """The state that the catalog's view shows; without a view the last one on record."""
         states = {state.number: state for state in (states or self.states())}
         if self.spark.catalog.tableExists(self.name):
-            shown = dict(map(tuple, self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())).get("state")
+            shown = self._property(self.name, "state")
             if shown is not None:
                 return states[int(shown)]
         return states[max(states)] if states else State()
 
+    def _property(self, view: str, key: str) -> str | None:
+        return dict(map(tuple, self.spark.sql(f"SHOW TBLPROPERTIES {view}").collect())).get(key)
+
+    @contextmanager
+    def turn(self, writer: str, patience: float = 3600) -> Iterator[None]:
+        """Wait until no other job is changing the table, and keep others from it until the block ends.
+
+        A catalog creates a view of one name only once, whichever application asks, so the job
+        that creates the view ``<table>_turn`` has its turn.  A killed job leaves that view behind
+        and goes on when it is started again as the same ``writer``; of one writer, only one job may
+        run at a time.  After ``patience`` seconds the wait ends with an error.
+        """
+        view, end = f"{self.name}_turn", time.monotonic() + patience
+        tables.ensure_database(self.spark, self.name)
+        while not self._take(view, writer):
+            if time.monotonic() > end:
+                raise TimeoutError(f"another job holds {view}; if it will never be started again, drop that view")
+            time.sleep(0.5)
+        try:
+            yield
+        finally:
+            self.spark.sql(f"DROP VIEW IF EXISTS {view}")
+
+    def _take(self, view: str, writer: str) -> bool:
+        """Create the view that stands for a turn; False if another writer has it."""
+        try:
+            self.spark.sql(f"CREATE VIEW {view} TBLPROPERTIES ('writer' = '{writer}') AS SELECT 1 AS taken")
+            return True
+        except AnalysisException as error:
+            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS" and not self.spark.catalog.tableExists(view):
+                raise
+        try:
+            return self._property(view, "writer") == writer
+        except AnalysisException:
+            # Its turn has just ended.
+            return False
+
     def publish(self, state: State) -> None:
         """Make ``state`` the one that readers get."""
         self.record(state)
