@@ -96,3 +96,32 @@ def test_ingest_command_line_on_a_directory(spark, tmp_dir):
     ingest.main(args)  # nothing new: idle
     assert spark.read.parquet(target + "_audit").count() == 1
     assert spark.read.parquet(target + "_quarantine").count() == 1
+
+
+def test_micro_batches_only_append_and_are_folded_in_time(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(streaming, "FOLD_AFTER", (2, 4))
+    root, files, lookups = os.path.join(tmp_dir, "landing"), 9, []
+    for i in range(files):
+        # Made-up order versions: every file has a newer one of "same", and "first" stays as it is.
+        write(root, f"{i}.json", [f'{{"orderid":"same","ts":"{i}","priority":"P{i}"}}', f'{{"orderid":"k{i}","priority":"LOW"}}',
+                                  f'{{"orderid":"first","ts":"{9 - i}","priority":"HIGH"}}'], 1_700_000_000 + i)
+    initial = spark.createDataFrame([("first", "1", "OLD"), ("kept", "1", "OLD")], "orderid string, ts string, priority string")
+    spec = streaming.StreamSpec(table="folded_stream.orders", path=f"{tmp_dir}/t", checkpoint=f"{tmp_dir}/cp",
+                                counts_path=f"{tmp_dir}/counts", initial=initial, key_buckets=2)
+    original = streaming.merge_micro_batch
+
+    def twice(batch, batch_id, *rest):
+        # As if the job had stopped between the merge and Spark's own commit.
+        original(batch, batch_id, *rest)
+        original(batch, batch_id, *rest)
+        place = f"{spec.log_path(streaming.current_round(spark, spec))}/{spec.batch_name(batch_id)}"
+        lookups.append(spark.read.parquet(place).count())
+    monkeypatch.setattr(streaming, "merge_micro_batch", twice)
+    streaming.start(spark, root, spec, 1).awaitTermination()
+    assert lookups == [3] * files
+    expected = {"same": "P8", "first": "HIGH", "kept": "OLD"} | {f"k{i}": "LOW" for i in range(files)}
+    for rows in (streaming.current_rows(spark, spec), spark.table(spec.table)):
+        assert sorted((r["orderid"], r["priority"]) for r in rows.collect()) == sorted(expected.items())
+    counts = {r["priority"]: r["orders"] for r in streaming.priority_counts(spark, spec).collect()}
+    assert counts == {"P8": 1, "HIGH": 1, "OLD": 1, "LOW": files}
+    assert streaming.current_round(spark, spec) > 2
