@@ -125,3 +125,14 @@ def test_micro_batches_only_append_and_are_folded_in_time(spark, tmp_dir, monkey
     counts = {r["priority"]: r["orders"] for r in streaming.priority_counts(spark, spec).collect()}
     assert counts == {"P8": 1, "HIGH": 1, "OLD": 1, "LOW": files}
     assert streaming.current_round(spark, spec) > 2
+
+
+def test_a_task_looks_up_many_files(spark, tmp_dir):
+    cores, root = spark.sparkContext.defaultParallelism, os.path.join(tmp_dir, "landing")
+    for i in range(max(40, 5 * cores)):
+        write(root, f"{i}.json", [f'{{"orderid":"k{i}"}}'], 1_700_000_000 + i)
+    query = streaming.start(spark, root, streaming.StreamSpec("looked_up.orders", f"{tmp_dir}/t", f"{tmp_dir}/cp"))
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= 4 * cores
