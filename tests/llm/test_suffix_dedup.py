@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tidemark.llm.suffix_dedup import multikey_order, remove_repeats
+from tidemark.llm import suffix_dedup
+from tidemark.llm.suffix_dedup import multikey_order, remove_repeats, whole_keys
 
 
 def cut_by_hand(rows, length):
@@ -74,3 +76,19 @@ def test_multikey_order_sorts_like_tuples():
     keys = [rng.integers(0, 4, 500) for _ in range(4)]
     order = multikey_order(keys)
     assert [tuple(k[i] for k in keys) for i in order] == sorted(zip(*keys, strict=True))
+
+
+def test_ranges_grow_in_number_and_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "RANGE", 1000)
+    docs = spark.range(100).selectExpr("id AS doc_id", "repeat('x', 1000) AS text")
+    assert suffix_dedup.range_count(docs) == 100
+    assert suffix_dedup.range_count(docs.limit(0)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_rows_of_a_key_are_compared_together_and_few_keys_at_once():
+    keys = np.sort(np.random.default_rng(1).integers(-50, 50, 5000))
+    batches = [pa.record_batch({"key": keys[i:i + 30]}) for i in range(0, len(keys), 30)]
+    tables = list(whole_keys(iter(batches), 1000))
+    assert np.array_equal(np.concatenate([t["key"].to_numpy() for t in tables]), keys)
+    seen = [set(t["key"].to_pylist()) for t in tables]
+    assert sum(map(len, seen)) == len(set().union(*seen)) and len(tables) > 20

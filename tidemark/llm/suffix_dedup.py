@@ -37,6 +37,12 @@ from tidemark.llm.storage import stored
 SEED = 32
 #: Runs with one seed that one task compares at most.
 CROWD = 100_000
+#: Bytes of text whose suffixes one task sorts, on average; it needs about ten times that much memory.
+RANGE = 32 << 20
+#: Bytes of spelled-out runs that one task compares at once, or those of one seed; it needs some fifty times that much.
+COMPARED = 4 << 20
+#: Rows that a task hands back at once.
+BATCH_ROWS = 100_000
 _SUFFIX = "part int, seed long, run long, _id long, start long, windows int, settled boolean"
 
 
@@ -115,6 +121,33 @@ def with_unique_order(docs: DataFrame) -> DataFrame:
                   "numbered")
 
 
+def whole_keys(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
+    """Tables of about ``most`` bytes from rows sorted by ``key``; no two hold the same key."""
+    held, size, enough = [], 0, most
+    for batch in batches:
+        if not len(batch):
+            continue
+        held.append(batch)
+        size += batch.nbytes
+        if size < enough:
+            continue
+        table = pa.Table.from_batches(held)
+        last = int(np.searchsorted(table["key"].to_numpy(), batch["key"][-1].as_py()))
+        if last:
+            yield table.slice(0, last)
+            held = table.slice(last).to_batches()
+            size = sum(rest.nbytes for rest in held)
+        enough = max(most, 2 * size)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def range_count(docs: DataFrame) -> int:
+    """How many ranges to sort the suffixes in: Spark's shuffle partitions, or more if those would be too large."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE))
+
+
 def repeated_runs(docs: DataFrame, length: int = 100, parts: int | None = None, crowd: int | None = None) -> DataFrame:
     """Runs of windows that also start earlier: ``_id``, ``start`` and ``windows``, in bytes of the text.
 
@@ -122,8 +155,7 @@ def repeated_runs(docs: DataFrame, length: int = 100, parts: int | None = None,
     spelled out are compared in one task per seed.  If more than ``crowd`` (``CROWD``) runs
     share a seed, their windows are dealt out one by one.
     """
-    spark = docs.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or range_count(docs)
     cuts = _splitters(docs, length, parts)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +182,7 @@ def repeated_runs(docs: DataFrame, length: int = 100, parts: int | None = None,
         settled = table.filter(table["settled"])
         table = table.filter(pc.invert(table["settled"]))
         if not len(table):
-            yield from settled.select(["_id", "start", "windows", "seed", "settled"]).to_batches()
+            yield from settled.select(["_id", "start", "windows", "seed", "settled"]).to_batches(BATCH_ROWS)
             return
         seed, run, doc, start = (table[c].to_numpy() for c in ("seed", "run", "_id", "start"))
         order = multikey_order([seed, run, doc, start])
@@ -165,7 +197,7 @@ def repeated_runs(docs: DataFrame, length: int = 100, parts: int | None = None,
         rows = table.take(pa.array(order[keep]))
         for found, done in ((settled, np.ones(len(settled), bool)), (rows, ~new_run[keep])):
             yield from pa.table({"_id": found["_id"], "start": found["start"], "windows": found["windows"],
-                                "seed": found["seed"], "settled": done}).to_batches()
+                                "seed": found["seed"], "settled": done}).to_batches(BATCH_ROWS)
 
     runs = stored(docs.select("_id", "text").mapInArrow(suffixes, _SUFFIX)
                   .repartitionById(len(cuts) + 1, "part")
@@ -202,10 +234,10 @@ def repeated_runs(docs: DataFrame, length: int = 100, parts: int | None = None,
                      pa.array(content, pa.binary())], ["key", "_id", "start", "content"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = [batch for batch in batches if len(batch)]
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
+        for table in whole_keys(batches, COMPARED):
+            yield from compare_table(table)
+
+    def compare_table(table: pa.Table) -> Iterator[pa.RecordBatch]:
         data, offsets = text_buffer(table["content"])
         windows = np.diff(offsets) - length + 1
         row = np.repeat(np.arange(len(table)), windows)
@@ -221,11 +253,11 @@ def repeated_runs(docs: DataFrame, length: int = 100, parts: int | None = None,
         new[1:] = (np.diff(later) != 1) | (row[later[1:]] != row[later[:-1]])
         first = np.flatnonzero(new)
         yield from pa.table({"_id": doc[later[first]], "start": start[later[first]],
-                             "windows": pa.array(np.diff(np.append(first, len(later))), pa.int32())}).to_batches()
+                             "windows": pa.array(np.diff(np.append(first, len(later))), pa.int32())}).to_batches(BATCH_ROWS)
 
     single = (docs.select("_id", "text").join(spelled, "_id")
               .mapInArrow(spell, "key long, _id long, start long, content binary")
-              .repartition(parts, "key").mapInArrow(compare, "_id long, start long, windows int"))
+              .repartition(parts, "key").sortWithinPartitions("key").mapInArrow(compare, "_id long, start long, windows int"))
     return runs.where("settled").select("_id", "start", "windows").unionByName(single)
 
 
