@@ -95,3 +95,9 @@ def test_schema_inference_equals_spark_json_reader(spark, small_dir):
     reference = spark.read.json(spark.sparkContext.parallelize(bodies)).schema
     got = {r["field"]: r["data_type"] for r in orders.schema_inference(spark, small_dir).collect()}
     assert got == {f.name: f.dataType.simpleString() for f in reference.fields}
+
+
+def test_a_line_is_checked_once_and_not_for_each_field(spark):
+    parsed = parse_lines(spark.createDataFrame([('{"orderid":"a"}',)], "body string"))
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert plan.lower().count("jsonobjectkeys(") == 1
