@@ -25,3 +25,8 @@ def norm(v):
 
 def multiset(rows):
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
+
+
+def final_plan(df):
+    """The physical plan by which ``df`` was collected, as text."""
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

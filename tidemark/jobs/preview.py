@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.ingest import IngestSpec, new_files, parse_batch, read_current, winners
+from tidemark.jobs.ingest import IngestSpec, new_files, parsed_batch, read_current, winners
 from tidemark.jobs.progress import ProgressStore
 from tidemark.operators.merge import text_rank
 from tidemark.workspace import new_folder
@@ -22,12 +22,9 @@ def preview_batch(spark: SparkSession, landing, spec: IngestSpec, show: Sequence
     and ``new_``.  Nothing is written but scratch data.  A table laid out by key is
     read only where the batch's keys can be.
     """
-    parsed, _, records = parse_batch(spark, landing, new_files(landing, ProgressStore(spark, spec.progress)), spec)
-    place = new_folder(spark, "preview")
-    try:
+    place, files = new_folder(spark, "preview"), new_files(landing, ProgressStore(spark, spec.progress))
+    with parsed_batch(spark, landing, files, spec, place + "_lines") as (_, records):
         winners(records, spec).write.parquet(place)
-    finally:
-        parsed.unpersist()
     batch = spark.read.parquet(place)
     stored = read_current(spark, spec)
     if stored is None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.ingest import IngestSpec, parse_batch, read_current, read_quarantine
+from tidemark.jobs.ingest import IngestSpec, parsed_batch, read_current, read_quarantine
 from tidemark.operators.merge import anti_join, latest_per_key, text_rank
 from tidemark.sinks import tables
 from tidemark.sources.landing import Landing
@@ -25,12 +25,9 @@ def account_for_lines(spark: SparkSession, landing: Landing, spec: IngestSpec, r
     table or the quarantine holds another number of lines than the files.
     """
     files = landing.data_files().select("file_path", "modified_at", "landed_at")
-    parsed, _, _ = parse_batch(spark, landing, files, spec)
     place, keys = new_folder(spark, "lines"), list(spec.keys)
-    try:
+    with parsed_batch(spark, landing, files, spec, place + "_parsed") as (parsed, _):
         parsed.select("file_path", "line_no", "landed_at", "status", *dict.fromkeys([*keys, spec.ordering])).write.parquet(place)
-    finally:
-        parsed.unpersist()
     lines = spark.read.parquet(place)
     order = [text_rank(spec.ordering), F.col("landed_at"), F.col("file_path"), F.col("line_no")]
     current = latest_per_key(lines.where("status = 'valid'"), keys, order)

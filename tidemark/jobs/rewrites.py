@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.ingest import IngestSpec, parse_batch
+from tidemark.jobs.ingest import IngestSpec, parsed_batch
 from tidemark.jobs.progress import ProgressStore
 from tidemark.operators import merge
 from tidemark.sinks import tables
@@ -63,13 +63,10 @@ def ingest_rewritten(spark: SparkSession, landing: Landing, spec: IngestSpec) ->
 
     kept = spec.path.rstrip("/") + "_records"
     before = _in_force(tables.try_read_parquet(spark, kept), store)
-    parsed, _, records = parse_batch(spark, landing, files, spec)
-    try:
-        columns = [c for c in records.columns if c not in ("line_no", "body", "landed_at", "modified_at")]
+    with parsed_batch(spark, landing, files, spec, store.stage_path(run, "lines")) as (parsed, records):
+        columns = [c for c in records.columns if c not in ("line_no", "body", "landed_at")]
         records.select(*columns).write.mode("overwrite").parquet(f"{kept}/run={run}")
         quarantine_rows(parsed).write.mode("overwrite").parquet(f"{spec.quarantine_path}/run={run}")
-    finally:
-        parsed.unpersist()
     pool = spark.read.parquet(f"{kept}/run={run}")
     touched = pool.select(*keys).distinct()
     if before is not None:
