@@ -1,7 +1,25 @@
 """Costly inputs are read, parsed and shuffled once."""
 
+import os
+
 from tests.helpers import final_plan
-from tidemark.sources.landing import from_tables
+from tidemark.sources.landing import from_directory, from_tables
+
+
+def _write(root, files):
+    for name, text in files.items():
+        with open(os.path.join(root, name), "w", encoding="utf-8") as file:
+            file.write(text)
+
+
+def test_files_of_a_directory_are_opened_once(spark, tmp_dir):
+    _write(tmp_dir, {"a.json": "1\n2\n\n4", "b.json": "5\n", "c d+.json": "6"})
+    landing = from_directory(spark, tmp_dir)
+    files = spark.createDataFrame(landing.data_files().collect(), landing.files.schema)
+    lines = landing.data_lines(files).select("file_path", "line_no", "body")
+    assert sorted(map(tuple, lines.collect())) == [
+        ("a.json", 1, "1"), ("a.json", 2, "2"), ("a.json", 3, ""), ("a.json", 4, "4"), ("b.json", 1, "5"), ("c d+.json", 1, "6")]
+    assert final_plan(lines).count("FileScan text") == 1
 
 
 def test_lines_are_joined_to_a_long_inventory_without_a_sort(spark):
