@@ -3,6 +3,7 @@
 import os
 
 from tests.helpers import final_plan
+from tidemark.operators import scan
 from tidemark.sources.landing import from_directory, from_tables
 
 
@@ -34,3 +35,21 @@ def test_lines_are_joined_to_a_long_inventory_without_a_sort(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "ShuffledHashJoin" in plan and "Sort" not in plan and "RoundRobin" not in plan
+
+
+def _counted(rows, seen):
+    """``rows``, with each computed row added to ``seen``."""
+    def note(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+    return rows.mapInArrow(note, rows.schema)
+
+
+def test_rows_are_worked_out_once_to_be_numbered(spark):
+    seen = spark.sparkContext.accumulator(0)
+    rows = _counted(spark.range(300).selectExpr("id % 7 AS k", "id AS t"), seen)
+    found = scan.number_within(rows, ["k"], ["t"], "version", count_name="n", partitions=4)
+    assert {(r["k"], r["t"], r["version"], r["n"]) for r in found.collect()} == {
+        (i % 7, i, i // 7 + 1, 43 if i % 7 < 6 else 42) for i in range(300)}
+    assert seen.value == 300

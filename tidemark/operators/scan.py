@@ -14,19 +14,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidemark.workspace import scratch_root
+from tidemark.workspace import new_folder, remember, remove_own
 
 
 def _ranged(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
     """Rows range-partitioned on ``order`` and tagged with their range number.
 
+    Spark reads the rows once for the sample and once more to deal them out, so they are stored
+    first and not worked out twice.
     The tagged rows are checkpointed (written once under the session's
     checkpoint folder) so every later use sees the same range numbers: range
     bounds come from a sample, and two recomputations must not disagree.
     """
-    scratch_root(df.sparkSession)
-    tagged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    return tagged.checkpoint(eager=True)
+    spark = df.sparkSession
+    place = remember(new_folder(spark, "rows-to-range"))
+    try:
+        df.write.parquet(place)
+        rows = spark.read.schema(df.schema).parquet(place)
+        return rows.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    finally:
+        remove_own(spark, place)
 
 
 def running(df: DataFrame, order: Sequence[str], value: Column, how: str = "sum",
@@ -70,9 +77,9 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     Rows are range-partitioned on (keys, order), so a key that holds a large
     share of the rows is spread over consecutive ranges instead of one task.
-    Each range numbers its rows locally; a per-(range, key) summary (row count
-    and last row) supplies the offset and the previous value across range
-    boundaries.  ``order`` must be unique within a key.  For every column in
+    Each range numbers its rows locally.  Only the first and last key of a range can go on in
+    another one; a summary of these (row count and last row) supplies the offset and the previous
+    value across range boundaries.  ``order`` must be unique within a key.  For every column in
     ``previous`` the result has ``prev_<column>`` (null on a key's first row);
     ``count_name`` adds the key's total row count.
     """
@@ -85,7 +92,10 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(w))
     last = F.max_by(F.struct(*[F.col(c) for c in previous]) if previous else F.lit(None),
                     F.struct(*[F.col(c) for c in order]))
-    per = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"), last.alias("_last"))
+    key = F.struct(*keys)
+    ends = ranged.groupBy("_pid").agg(F.min(key).alias("_low"), F.max(key).alias("_high"))
+    at_ends = ranged.join(F.broadcast(ends), "_pid").where(key.eqNullSafe(F.col("_low")) | key.eqNullSafe(F.col("_high")))
+    per = at_ends.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"), last.alias("_last"))
     wk = Window.partitionBy(*keys).orderBy("_pid")
     per = (per.withColumn("_before", F.coalesce(
                F.sum("_n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -96,12 +106,14 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     cond = F.col("_pid") == F.col("_p")
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-    out = local.join(per, cond).withColumn(name, (F.col("_before") + F.col("_rn")).cast("int"))
+    if count_name:
+        local = local.withColumn("_here", F.count(F.lit(1)).over(Window.partitionBy("_pid", *keys)))
+    out = local.join(F.broadcast(per), cond, "left").withColumn(name, (F.coalesce("_before", F.lit(0)) + F.col("_rn")).cast("int"))
     for c in previous:
         out = out.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col(f"_prev_last.{c}"))
                              .otherwise(F.col(f"_lag_{c}")))
     if count_name:
-        out = out.withColumn(count_name, F.col("_total"))
-    drop = ["_pid", "_p", "_rn", "_before", "_prev_last", "_total", *[f"_k_{k}" for k in keys],
+        out = out.withColumn(count_name, F.coalesce("_total", "_here"))
+    drop = ["_pid", "_p", "_rn", "_here", "_before", "_prev_last", "_total", *[f"_k_{k}" for k in keys],
             *[f"_lag_{c}" for c in previous]]
     return out.drop(*drop)
