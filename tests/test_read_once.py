@@ -2,8 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from tests.helpers import final_plan
-from tidemark.operators import scan
+from tidemark.operators import merge, scan
 from tidemark.sources.landing import from_directory, from_tables
 
 
@@ -53,3 +55,19 @@ def test_rows_are_worked_out_once_to_be_numbered(spark):
     assert {(r["k"], r["t"], r["version"], r["n"]) for r in found.collect()} == {
         (i % 7, i, i // 7 + 1, 43 if i % 7 < 6 else 42) for i in range(300)}
     assert seen.value == 300
+
+
+def test_an_upsert_of_unstored_rows_works_them_out_once(spark):
+    stored = spark.createDataFrame([("a", 1), ("b", 1), ("b", 2), (None, 1), ("c", 1), ("c", 3)], "k string, v int")
+    batch = spark.createDataFrame([("b", 9), ("d", 9), (None, 9)], "k string, v int")
+    seen = spark.sparkContext.accumulator(0)
+    found = merge.upsert_reading_once(stored, _counted(batch, seen), ["k"]).collect()
+    assert seen.value == 3
+    assert sorted(map(repr, found)) == sorted(map(repr, merge.upsert(stored, batch, ["k"]).collect()))
+
+
+def test_current_orders_are_parsed_once(spark, small_dir):
+    from tidemark.plans.order_tables import current_table
+    found = current_table(spark, small_dir).groupBy("customer_id").agg(F.count(F.lit(1)))
+    found.collect()
+    assert final_plan(found).count("Generate inline") == 1

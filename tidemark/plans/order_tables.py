@@ -23,7 +23,7 @@ def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = landing_src.read_tables(spark, data_dir)
     winners = src.batch_winners(src.file_records(landing))
     snapshot = src.snapshot_as_table(src.read_snapshot(spark, data_dir))
-    return merge.upsert(snapshot, winners, src.KEY)
+    return merge.upsert_reading_once(snapshot, winners, src.KEY)
 
 
 def _stored(summary: DataFrame, label: str) -> DataFrame:
