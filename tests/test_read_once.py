@@ -71,3 +71,12 @@ def test_current_orders_are_parsed_once(spark, small_dir):
     found = current_table(spark, small_dir).groupBy("customer_id").agg(F.count(F.lit(1)))
     found.collect()
     assert final_plan(found).count("Generate inline") == 1
+
+
+def test_lines_of_other_files_are_not_shuffled(spark):
+    files = spark.range(50).selectExpr("'f' || id AS file_path", "timestamp_seconds(id) AS modified_at", "timestamp_seconds(id) AS landed_at")
+    lines = spark.range(500).selectExpr("'f' || id % 60 AS file_path", "CAST(id AS int) AS line_no", "'{}' AS body")
+    found = from_tables(files, lines).data_lines(files.where("file_path IN ('f3', 'f4')"))
+    assert {r["file_path"] for r in found.collect()} == {"f3", "f4"} and found.count() == 18
+    join, semi = (final_plan(found).find(name) for name in ("ShuffledHashJoin", "LeftSemi"))
+    assert 0 <= join < semi
