@@ -101,3 +101,11 @@ def test_a_line_is_checked_once_and_not_for_each_field(spark):
     parsed = parse_lines(spark.createDataFrame([('{"orderid":"a"}',)], "body string"))
     plan = parsed._jdf.queryExecution().executedPlan().toString()
     assert plan.lower().count("jsonobjectkeys(") == 1
+
+
+def test_a_text_is_not_taken_for_a_number_further_inside(spark):
+    bodies = ['{"orderid":"a","order_value":"5","note":{"order_value":5.0}}', '{"orderid":"b","order_value":-0}',
+              '{"orderid":"c","order_value":12345678901234567890}', '{"orderid":"d","order_value":2E+1}']
+    rows = parse_lines(spark.createDataFrame([(b,) for b in bodies], "body string"))
+    assert {r["orderid"]: r["order_value"] for r in rows.collect()} == {
+        "a": "5", "b": "-0", "c": "12345678901234567890", "d": "2E+1"}

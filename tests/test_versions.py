@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tidemark.jobs.ingest import IngestSpec, read_audit, read_quarantine, run_ingest, undo_last_run
 from tidemark.jobs.rewrites import ingest_rewritten
 from tidemark.jobs.rewrites import read_quarantine as bad_lines_now
+from tidemark.sinks.versions import VersionedTable
 from tidemark.sources.landing import Landing, from_tables
+from tests.helpers import final_plan
 
 COLUMNS = ["orderid", "ts", "order_value"]
 
@@ -161,3 +163,13 @@ def test_rewritten_files_withdraw_their_rows(spark, landing, tmp_dir):
     assert rows(spark.table(spec.table)) == rows(spark.table(fresh.table)) == [("a", -1), ("b", 1), ("c", 4), ("d", -1)]
     assert bad_lines_now(spark, spec).count() == 3
     assert not ingest_rewritten(spark, rewritten, spec)
+
+
+def test_the_changes_of_one_run_are_not_grouped_again(spark, tmp_dir):
+    table = VersionedTable(spark, "versions_single.t", f"{tmp_dir}/t", ["k"])
+    table.start(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], "k string, v int"))
+    batch = spark.createDataFrame([("b", 2), ("c", -1), (None, 2)], "k string, v int")
+    table.publish(table.add(batch, F.col("v") < 0, "run-1", False))
+    found = table.read()
+    assert {tuple(row) for row in found.collect()} == {("a", 1), ("b", 2), (None, 2)}
+    assert "Aggregate" not in final_plan(found)
