@@ -40,7 +40,7 @@ CROWD = 100_000
 #: Bytes of text whose suffixes one task sorts, on average; it needs about ten times that much memory.
 RANGE = 32 << 20
 #: Bytes of spelled-out runs that one task compares at once, or those of one seed; it needs some fifty times that much.
-COMPARED = 4 << 20
+COMPARED = 2 << 20
 #: Rows that a task hands back at once.
 BATCH_ROWS = 100_000
 _SUFFIX = "part int, seed long, run long, _id long, start long, windows int, settled boolean"
