@@ -354,3 +354,19 @@ def test_a_feed_with_its_own_key_and_ordering_fields(spark, tmp_dir):
     assert sorted(map(tuple, rows)) == [(1, 5, "old"), (2, 10, "y")]
     bad = read_quarantine(spark, spec).select("line_no", "status").collect()
     assert sorted(map(tuple, bad)) == [(4, "no_key"), (5, "no_key"), (6, "malformed")]
+
+
+def test_a_run_works_out_its_inventory_once(spark, tmp_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(path):
+        seen.add(1)
+        return path
+
+    files = spark.range(8, numPartitions=1).select(F.concat("id", F.lit(".json")).alias("name"), F.timestamp_seconds("id").alias("at"))
+    files = files.where(counted("name") != "").select(F.col("name").alias("file_path"), F.col("at").alias("modified_at"),
+                                                      F.col("at").alias("landed_at"))
+    lines = spark.createDataFrame([("3.json", 1, rec("o1", "2024-01-01T01:00:00"))], "file_path string, line_no int, body string")
+    assert run_ingest(spark, from_tables(files, lines), spec_for(tmp_dir, "counted")).audit["files"] == 8
+    assert seen.value == 8
