@@ -370,3 +370,16 @@ def test_a_run_works_out_its_inventory_once(spark, tmp_dir):
     lines = spark.createDataFrame([("3.json", 1, rec("o1", "2024-01-01T01:00:00"))], "file_path string, line_no int, body string")
     assert run_ingest(spark, from_tables(files, lines), spec_for(tmp_dir, "counted")).audit["files"] == 8
     assert seen.value == 8
+
+
+def test_changes_are_stored_once_and_show_when_their_run_is_published(spark, landing, tmp_dir):
+    from tidemark.jobs.ingest import read_changes
+    spec = spec_for(tmp_dir, "changes_once")
+    run_ingest(spark, until(landing, 2), spec)
+    first = read_changes(spark, spec).count()
+    assert first > 0 and not os.path.exists(f"{spec.progress}/staging/run=1/changes")
+    with pytest.raises(RuntimeError):
+        run_ingest(spark, landing, spec, fail_at="staged")
+    assert read_changes(spark, spec).count() == first
+    run_ingest(spark, landing, spec)
+    assert read_changes(spark, spec).count() > first
